@@ -11,7 +11,8 @@ OUTPUT_DIR_CONF = "riskloom.output.dir"
 
 
 def build_session(app_name: str = "riskloom", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs assume.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
@@ -31,6 +32,8 @@ def build_session(app_name: str = "riskloom", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
