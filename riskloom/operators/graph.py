@@ -501,3 +501,127 @@ def community_risk(membership: DataFrame, vertex_risks: DataFrame) -> DataFrame:
     cust = membership.filter(F.col("v").startswith("C:"))
     return cust.join(per, "community_id").select(
         F.expr("substring(v, 3)").alias("customer_id"), "community_id", "community_risk_score")
+
+
+# ------------------------------------------------------------------ Louvain
+
+def modularity(arcs_df: DataFrame, membership: DataFrame, resolution: float = 1.0,
+               total: float | None = None) -> float:
+    """Modularity of a partition ``(v, c)`` over arcs ``(src, dst, weight)`` (both directions).
+
+    ``Q = sum_C [ w_in(C) / S - resolution * (tot(C) / S)^2 ]`` where ``S`` is
+    the total arc weight (twice the edge weight), ``w_in`` the arc weight inside
+    ``C`` and ``tot`` the summed degrees of its vertices.
+    """
+    s = total if total is not None else arcs_df.agg(F.sum("weight")).collect()[0][0] or 0.0
+    if s == 0:
+        return 0.0
+    m = membership.select(F.col("v").alias("src"), F.col("c").alias("_cs"))
+    j = arcs_df.join(m, "src").join(membership.select(F.col("v").alias("dst"), F.col("c").alias("_cd")), "dst")
+    per = j.groupBy("_cs").agg(
+        F.sum(F.when(F.col("_cs") == F.col("_cd"), F.col("weight")).otherwise(0.0)).alias("_in"),
+        F.sum("weight").alias("_tot"))
+    row = per.agg(F.sum(F.col("_in")).alias("i"),
+                  F.sum(F.col("_tot") * F.col("_tot")).alias("t2")).collect()[0]
+    return float((row["i"] or 0.0) / s - resolution * (row["t2"] or 0.0) / (s * s))
+
+
+def _louvain_level(arcs_df: DataFrame, nodes: DataFrame, resolution: float, total: float,
+                   max_rounds: int, seed: int, patience: int = 3) -> tuple[DataFrame, float, bool]:
+    """Local moving on one level; returns membership ``(v, c)``, its modularity and
+    whether any vertex moved."""
+    deg = arcs_df.groupBy(F.col("src").alias("v")).agg(F.sum("weight").alias("k"))
+    deg = nodes.join(deg, "v", "left").fillna({"k": 0.0}).persist(StorageLevel.MEMORY_AND_DISK)
+    comm = nodes.select("v", F.col("v").alias("c")).checkpoint()
+    q = modularity(arcs_df, comm, resolution, total)
+    moved_any = False
+    misses = 0
+    for rnd in range(max_rounds):
+        tot = comm.join(deg, "v").groupBy("c").agg(F.sum("k").alias("tot"))
+        link = (arcs_df.filter(F.col("src") != F.col("dst"))
+                .join(comm.select(F.col("v").alias("dst"), F.col("c").alias("cd")), "dst")
+                .groupBy("src", "cd").agg(F.sum("weight").alias("kin")))
+        cand = (link.withColumnRenamed("src", "v")
+                .join(comm, "v").join(deg, "v").join(tot.withColumnRenamed("c", "cd"), "cd"))
+        tot_wo = F.col("tot") - F.when(F.col("cd") == F.col("c"), F.col("k")).otherwise(0.0)
+        gain = F.col("kin") - F.lit(resolution) * F.col("k") * tot_wo / F.lit(total)
+        cand = cand.withColumn("gain", gain)
+        best = cand.groupBy("v").agg(
+            F.max_by(F.struct("gain", (-F.xxhash64("cd")).alias("h"), "cd"),
+                     F.struct("gain", (-F.xxhash64("cd")).alias("h"))).alias("b"),
+            F.max(F.when(F.col("cd") == F.col("c"), F.col("gain"))).alias("own"))
+        own_alone = (F.lit(0.0) - F.lit(resolution) * F.col("k") * (F.col("tot_own") - F.col("k"))
+                     / F.lit(total))
+        own_tot = comm.join(deg, "v").join(tot, "c").select("v", F.col("tot").alias("tot_own"))
+        step = (comm.join(deg, "v").join(own_tot, "v").join(best, "v", "left")
+                .withColumn("own_gain", F.coalesce(F.col("own"), own_alone)))
+        active = F.pmod(F.xxhash64(F.col("v"), F.lit(seed + rnd)), F.lit(2)) == 0
+        move = active & F.col("b").isNotNull() & (F.col("b.gain") > F.col("own_gain") + F.lit(1e-12))
+        new = step.select("v", F.when(move, F.col("b.cd")).otherwise(F.col("c")).alias("c")).checkpoint()
+        changed = new.join(comm.withColumnRenamed("c", "_old"), "v").filter(F.col("c") != F.col("_old"))
+        if not changed.take(1):
+            misses += 1
+            if misses >= patience:
+                break
+            continue
+        q_new = modularity(arcs_df, new, resolution, total)
+        if q_new > q + 1e-12:
+            comm, q, moved_any, misses = new, q_new, True, 0
+        else:
+            misses += 1
+            if misses >= patience:
+                break
+    deg.unpersist()
+    return comm, q, moved_any
+
+
+def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0, max_levels: int = 10,
+            max_rounds: int = 30, seed: int = 42) -> tuple[DataFrame, float]:
+    """Weighted Louvain communities (Blondel et al. 2008) of every vertex, ``(v, community_id)``.
+
+    Each level repeats local moves: every vertex computes, by a join of the
+    arcs to the current membership and a grouped sum, the modularity gain of
+    joining each neighbouring community, and takes the best if it beats
+    staying. Moving all vertices at once oscillates on a bipartite graph, so a
+    hashed half of the vertices moves per round, and a round is kept only if
+    modularity rises. The level's communities are then contracted into
+    vertices (arc weights summed by a ``groupBy``) and the next level runs on
+    that smaller graph, until no vertex moves. A community is named by its
+    smallest member key. Returns the membership and its modularity.
+    """
+    spark = vertices.sparkSession
+    checkpoint_root(spark)
+    a = arcs(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    total = a.agg(F.sum("weight")).collect()[0][0] or 0.0
+    vk = vertex_keys(vertices).select("v")
+    member = vk.select("v", F.col("v").alias("c")).checkpoint()
+    if total == 0:
+        return member.select("v", F.col("c").alias("community_id")), 0.0
+    level_arcs, nodes, q = a, vk, modularity(a, member, resolution, total)
+    for level in range(max_levels):
+        comm, q_level, moved = _louvain_level(level_arcs, nodes, resolution, total, max_rounds,
+                                              seed + 1000 * level)
+        if not moved:
+            break
+        q = q_level
+        member = (member.join(comm.select(F.col("v").alias("c"), F.col("c").alias("_n")), "c")
+                  .select("v", F.col("_n").alias("c")).checkpoint())
+        cmap_s = comm.select(F.col("v").alias("src"), F.col("c").alias("_cs"))
+        cmap_d = comm.select(F.col("v").alias("dst"), F.col("c").alias("_cd"))
+        level_arcs = (level_arcs.join(cmap_s, "src").join(cmap_d, "dst")
+                      .groupBy(F.col("_cs").alias("src"), F.col("_cd").alias("dst"))
+                      .agg(F.sum("weight").alias("weight")).checkpoint())
+        nodes = comm.select(F.col("c").alias("v")).distinct().checkpoint()
+    label = member.groupBy("c").agg(F.min("v").alias("community_id"))
+    out = member.join(label, "c").select("v", "community_id")
+    a.unpersist()
+    return out, q
+
+
+def customer_communities(vertices: DataFrame, edges: DataFrame, **kw) -> DataFrame:
+    """Louvain community of each customer with the community's size and the partition's modularity."""
+    member, q = louvain(vertices, edges, **kw)
+    size = member.groupBy("community_id").agg(F.count(F.lit(1)).cast("long").alias("community_size"))
+    cust = member.filter(F.col("v").startswith("C:")).join(size, "community_id")
+    return cust.select(F.expr("substring(v, 3)").alias("customer_id"), "community_id",
+                       "community_size", F.lit(q).alias("modularity"))

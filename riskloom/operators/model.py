@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators.prepare import apply_fill, fit_medians
+from riskloom.session import checkpoint_root
 
 # Base learner a: 500 trees, learning rate 0.05, depth 6, row subsample 0.8.
 LEARNER_A = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.8}
@@ -49,7 +50,7 @@ class StackParams:
     meta_c: float = META_C
     folds: int = N_FOLDS
     seed: int = 42
-    parallelism: int = 8
+    parallelism: int = 4
 
     def key(self) -> str:
         return json.dumps({"a": self.learner_a, "b": self.learner_b, "c": self.meta_c,
@@ -95,7 +96,13 @@ def assign_folds(train: DataFrame, folds: int = N_FOLDS, label_col: str = "label
 
 
 def _gbt(params: dict, seed: int) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **params)
+    """Boosted trees that checkpoint their running predictions every 10 rounds.
+
+    Without the checkpoints the lineage of the prediction RDD grows with every
+    tree and hundreds of rounds exhaust the driver.
+    """
+    opts = {"checkpointInterval": 10, "cacheNodeIds": True, **params}
+    return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **opts)
 
 
 def fit_gbt(train: DataFrame, params: dict, seed: int) -> GBTClassificationModel:
@@ -193,6 +200,7 @@ def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParam
     learners are refit on all rows. All twelve tree fits run concurrently.
     """
     p = params or StackParams()
+    checkpoint_root(train_rows.sparkSession)
     feats = list(features)
     medians = fit_medians(train_rows, feats)
     filled = apply_fill(train_rows.select("customer_id", "event_date", "label", *feats), medians)

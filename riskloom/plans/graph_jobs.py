@@ -294,3 +294,9 @@ cm AS (SELECT community_id, avg(rk.risk) AS r FROM mem LEFT JOIN rk USING (v) GR
 SELECT substr(m.v, 3) AS customer_id, m.community_id, cm.r AS community_risk_score
 FROM mem m JOIN cm USING (community_id) WHERE m.v LIKE 'C:%'
 """
+
+
+def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted Louvain community of each customer at resolution 1."""
+    gr = CustomerMerchantGraph(spark, data_dir)
+    return g.customer_communities(gr.vertices, gr.edges, resolution=1.0)
