@@ -23,7 +23,6 @@ execution's skew-join splitting; no per-vertex group is ever collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -195,7 +195,6 @@ def isotonic_calibration(pairs: DataFrame) -> DataFrame:
     the pooled blocks) fits on those, and its prediction at each observed
     score is the fitted value there.
     """
-    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import IsotonicRegression
 
     per = (pairs.groupBy("s").agg(F.count(F.lit(1)).cast("long").alias("n"),

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       LogisticRegression, LogisticRegressionModel,
+                                       LogisticRegression,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array

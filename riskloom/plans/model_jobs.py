@@ -11,7 +11,6 @@ retraining.
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
 import os
 
