@@ -22,10 +22,11 @@ of all rows is therefore spread over as many tasks as its history has
 buckets, instead of landing in one task; smaller buckets spread it further
 at the price of more copies.
 
-Cost. Counts and flag ratios use the difference of two running totals
-(``UNBOUNDED PRECEDING`` frames, updated incrementally), so they cost O(1)
-per row and are exact. Sums, maxima, standard deviations and distinct sets
-use sliding frames.
+Cost. Counts, flag ratios, distinct counts and merchant concentration are
+differences of running totals (``UNBOUNDED PRECEDING`` frames, updated
+incrementally, plus per-merchant lag, lead and range counts), so they cost
+O(1) per row however full the frame, and are exact integers. Sums, maxima and
+standard deviations use sliding frames.
 
 Features that need the previous transaction's value (velocity changes) take
 it from the same bucket, or for a bucket's first row from the last row of the
@@ -39,6 +40,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +108,80 @@ def _upto(expr: str, c: _Cols) -> Column:
                   f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
 
 
+def _per_key(expr: str, c: _Cols, key: str, frame: str = "") -> Column:
+    """Window over one customer bucket's rows with the same value of ``key``."""
+    return F.expr(f"{expr} OVER (PARTITION BY {_q(c.customer)}, `_pb`, {_q(key)} ORDER BY `_k` {frame})")
+
+
+def _bound(w_seconds: int) -> str:
+    return f"{w_seconds * 1_000_000 - 1}.5"
+
+
+def _distinct_in_frame(c: _Cols, key: str, w_seconds: int) -> dict[str, Column]:
+    """Columns giving the number of distinct non-null ``key`` values in each frame.
+
+    Within a frame, every occurrence of a value except its last has a
+    successor in the frame, so ``distinct = n - #{p in frame: next(p) <= r}``.
+    Splitting that count by whether ``p`` left the frame before or after its
+    successor arrived turns it into running sums of per-row flags:
+    ``distinct(r) = n(r) - H(r) + D(r) + C(r)`` with ``H`` the rows up to r that
+    have a predecessor, ``D`` those whose predecessor is at least ``w``
+    earlier, and ``C`` the rows at or before ``t_r - w`` whose successor comes
+    less than ``w`` later. Each term is an incremental window, so the cost per
+    row does not grow with the frame.
+    """
+    w_us = w_seconds * 1_000_000
+    us, has = F.col("_us"), F.col(key).isNotNull()
+    prev_us = _per_key("lag(`_us`)", c, key)
+    next_us = _per_key("lead(`_us`)", c, key)
+    return {
+        f"_dh_{key}_{w_seconds}": F.when(has & prev_us.isNotNull(), 1).otherwise(0),
+        f"_dd_{key}_{w_seconds}": F.when(has & (prev_us <= us - F.lit(w_us)), 1).otherwise(0),
+        f"_dc_{key}_{w_seconds}": F.when(has & (next_us < us + F.lit(w_us)), 1).otherwise(0),
+    }
+
+
+def _distinct_count(c: _Cols, key: str, w_seconds: int) -> Column:
+    n = _frame_count(f"count({_q(key)})", c, w_seconds)
+    h = F.coalesce(_upto(f"sum(`_dh_{key}_{w_seconds}`)", c), F.lit(0))
+    d = F.coalesce(_upto(f"sum(`_dd_{key}_{w_seconds}`)", c), F.lit(0))
+    cc = F.coalesce(_before(f"sum(`_dc_{key}_{w_seconds}`)", c, w_seconds), F.lit(0))
+    return (n - h + d + cc).cast("long")
+
+
+def _square_counts_in_frame(c: _Cols, key: str, w_seconds: int) -> dict[str, Column]:
+    """Per-row terms for the sum over values of (count in frame)^2.
+
+    With ``P_m`` the rows of value ``m`` up to ``r`` and ``E_m`` those at or
+    before ``t_r - w``, the frame count is ``P_m - E_m``, so
+    ``sum_m (P_m - E_m)^2 = S1 - 2 T + S3``: ``S1`` and ``S3`` add ``2 A_i + 1``
+    (``A_i`` = earlier rows with the same value) over rows up to r and over the
+    excluded prefix; ``T = sum_m P_m E_m`` counts same-value pairs and splits
+    into per-row counts ``a_i`` (same-value rows at least ``w`` before ``i``)
+    summed up to r and ``b_e`` (same-value rows less than ``w`` after ``e``)
+    summed over the prefix. All exact integer running sums.
+    """
+    has = F.col(key).isNotNull()
+    bound = _bound(w_seconds)
+    first_sq = (2 * (_per_key("row_number()", c, key) - 1) + 1)
+    before = _per_key("count(1)", c, key, f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound} PRECEDING")
+    after = _per_key("count(1)", c, key, f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound} FOLLOWING")
+    return {
+        f"_sq_{key}_{w_seconds}": F.when(has, first_sq).otherwise(0).cast("long"),
+        f"_sa_{key}_{w_seconds}": F.when(has, before).otherwise(0).cast("long"),
+        f"_sb_{key}_{w_seconds}": F.when(has, after).otherwise(0).cast("long"),
+    }
+
+
+def _square_count_sum(c: _Cols, key: str, w_seconds: int) -> Column:
+    sq, sa, sb = (f"`_sq_{key}_{w_seconds}`", f"`_sa_{key}_{w_seconds}`", f"`_sb_{key}_{w_seconds}`")
+    s1 = F.coalesce(_upto(f"sum({sq})", c), F.lit(0))
+    s3 = F.coalesce(_before(f"sum({sq})", c, w_seconds), F.lit(0))
+    t = (F.coalesce(_upto(f"sum({sa})", c), F.lit(0))
+         + F.coalesce(_before(f"sum({sb})", c, w_seconds), F.lit(0)))
+    return (s1 - 2 * t + s3).cast("long")
+
+
 def _frame_count(expr: str, c: _Cols, w_seconds: int) -> Column:
     """Exact count or integer sum over the frame, as a difference of running totals."""
     return (F.coalesce(_upto(expr, c), F.lit(0))
@@ -182,18 +258,18 @@ def _carry_previous(df: DataFrame, c: _Cols, cols: Sequence[str]) -> DataFrame:
     return out.drop("_lag_seen", "_carry", *[f"_lag_{x}" for x in cols])
 
 
-def _with_customer_stats(df: DataFrame, base: DataFrame, bucket_us: int, c: _Cols) -> DataFrame:
+def _with_customer_stats(df: DataFrame, own_rows: DataFrame, c: _Cols) -> DataFrame:
     """Join whole-history mean and sample std of amount per customer.
 
-    Statistics come from a partially aggregated ``groupBy(customer)``. They
-    reach the rows through the (customer, bucket) keys the rows are already
-    partitioned by, so a hot customer is never gathered into one task.
+    Statistics come from a partially aggregated ``groupBy(customer)`` over the
+    bucketed rows, which are already partitioned by (customer, bucket), so no
+    second scan of the transactions is needed. They reach the rows through the
+    (customer, bucket) keys, so a hot customer is never gathered into one task.
     """
-    stats = (base.groupBy(c.customer)
+    stats = (own_rows.groupBy(c.customer)
              .agg(F.avg(c.amount).alias("_hist_mean"),
                   F.stddev_samp(c.amount).alias("_hist_std")))
-    keys = (base.select(c.customer, F.floor(epoch_micros(c.time) / F.lit(bucket_us))
-                        .cast("long").alias("_pb")).distinct())
+    keys = own_rows.select(c.customer, "_pb").distinct()
     keyed = keys.join(stats, c.customer, "inner")
     return df.join(keyed, [c.customer, "_pb"], "left")
 
@@ -283,14 +359,19 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
             if s >= pattern_min_seconds:
                 cols[f"_wkn_{name}"] = _frame_count("sum(`_wk`)", c, s)
                 cols[f"_ntn_{name}"] = _frame_count("sum(`_nt`)", c, s)
+    helpers: dict[str, Column] = {}
     for name, s in merch_w:
-        cols[f"unique_merchants_{name}"] = F.size(
-            _sliding(f"collect_set({_q(merchant_col)})", c, s)).cast("long")
+        helpers.update(_distinct_in_frame(c, merchant_col, s))
+        cols[f"unique_merchants_{name}"] = _distinct_count(c, merchant_col, s)
     for name, s in cat_w:
-        cols[f"unique_categories_{name}"] = F.size(
-            _sliding(f"collect_set({_q(category_col)})", c, s)).cast("long")
+        helpers.update(_distinct_in_frame(c, category_col, s))
+        cols[f"unique_categories_{name}"] = _distinct_count(c, category_col, s)
     for name, s in conc_w:
-        cols[f"_mlist_{name}"] = _sliding(f"collect_list({_q(merchant_col)})", c, s)
+        helpers.update(_square_counts_in_frame(c, merchant_col, s))
+        cols[f"_msq_{name}"] = _square_count_sum(c, merchant_col, s)
+        cols[f"_mn_{name}"] = _frame_count(f"count({_q(merchant_col)})", c, s)
+    if helpers:
+        df = df.withColumns(helpers)
     df = df.withColumns(cols)
     own = df.filter(F.col("_own"))
 
@@ -331,22 +412,8 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
         out_cols[f"unique_categories_{name}"] = F.col(f"unique_categories_{name}")
         feats.append(f"unique_categories_{name}")
     for name, _ in conc_w:
-        lst = F.col(f"_mlist_{name}")
-        # Sum of squared per-merchant counts from one pass over the sorted list:
-        # each repeat of the previous id adds 2 * run + 1 to the running total.
-        sq = F.aggregate(
-            F.array_sort(lst),
-            F.struct(F.lit(None).cast("string").alias("p"), F.lit(0).cast("long").alias("r"),
-                     F.lit(0).cast("long").alias("s")),
-            lambda acc, x: F.when(
-                acc["p"] == x,
-                F.struct(x.alias("p"), (acc["r"] + 1).alias("r"),
-                         (acc["s"] + 2 * acc["r"] + 1).alias("s")))
-            .otherwise(F.struct(x.alias("p"), F.lit(1).cast("long").alias("r"),
-                                (acc["s"] + 1).alias("s"))),
-            lambda acc: acc["s"])
-        n = F.size(lst)
-        hhi = F.when(n > 0, sq / (n * n))
+        n = F.col(f"_mn_{name}")
+        hhi = F.when(n > 0, F.col(f"_msq_{name}") / (n * n))
         out_cols[f"merchant_concentration_{name}"] = hhi
         out_cols["merchant_diversity_score" if len(conc_w) == 1
                  else f"merchant_diversity_score_{name}"] = F.lit(1.0) - hhi
@@ -360,6 +427,11 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
     own = own.withColumns(out_cols)
 
     carry: list[str] = []
+    if fams & {"velocity", "zscore", "amount_velocity"}:
+        # The previous-row and whole-history steps branch off the windowed rows;
+        # keeping them (memory, spilling to disk) stops each branch from
+        # re-reading and re-windowing the transactions.
+        own = own.persist(StorageLevel.MEMORY_AND_DISK)
     if "velocity" in fams:
         carry += [f"_n_{name}" for name, _ in wins]
     if amv_w:
@@ -381,8 +453,7 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
             feats.append(f"amount_velocity_change_{name}")
         own = own.withColumns(vel)
     if "zscore" in fams:
-        bucket_us = int(bucket_seconds or max_w) * 1_000_000
-        own = _with_customer_stats(own, base, bucket_us, c)
+        own = _with_customer_stats(own, own.select(c.customer, "_pb", amount_col), c)
         sd = F.when(F.col("_hist_std").isNull() | (F.col("_hist_std") == 0), F.lit(1.0)) \
             .otherwise(F.col("_hist_std"))
         z = (F.col(amount_col) - F.col("_hist_mean")) / sd
