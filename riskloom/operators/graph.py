@@ -504,6 +504,19 @@ def community_risk(membership: DataFrame, vertex_risks: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ Louvain
 
+def _modularity_frame(arcs_df: DataFrame, membership: DataFrame, resolution: float,
+                      total: float) -> DataFrame:
+    """One-row frame with the modularity of ``membership`` as column ``q``."""
+    m = membership.select(F.col("v").alias("src"), F.col("c").alias("_cs"))
+    j = arcs_df.join(m, "src").join(membership.select(F.col("v").alias("dst"), F.col("c").alias("_cd")), "dst")
+    per = j.groupBy("_cs").agg(
+        F.sum(F.when(F.col("_cs") == F.col("_cd"), F.col("weight")).otherwise(0.0)).alias("_in"),
+        F.sum("weight").alias("_tot"))
+    return per.agg((F.coalesce(F.sum("_in"), F.lit(0.0)) / F.lit(total)
+                    - F.lit(resolution) * F.coalesce(F.sum(F.col("_tot") * F.col("_tot")), F.lit(0.0))
+                    / F.lit(total * total)).alias("q"))
+
+
 def modularity(arcs_df: DataFrame, membership: DataFrame, resolution: float = 1.0,
                total: float | None = None) -> float:
     """Modularity of a partition ``(v, c)`` over arcs ``(src, dst, weight)`` (both directions).
@@ -515,20 +528,16 @@ def modularity(arcs_df: DataFrame, membership: DataFrame, resolution: float = 1.
     s = total if total is not None else arcs_df.agg(F.sum("weight")).collect()[0][0] or 0.0
     if s == 0:
         return 0.0
-    m = membership.select(F.col("v").alias("src"), F.col("c").alias("_cs"))
-    j = arcs_df.join(m, "src").join(membership.select(F.col("v").alias("dst"), F.col("c").alias("_cd")), "dst")
-    per = j.groupBy("_cs").agg(
-        F.sum(F.when(F.col("_cs") == F.col("_cd"), F.col("weight")).otherwise(0.0)).alias("_in"),
-        F.sum("weight").alias("_tot"))
-    row = per.agg(F.sum(F.col("_in")).alias("i"),
-                  F.sum(F.col("_tot") * F.col("_tot")).alias("t2")).collect()[0]
-    return float((row["i"] or 0.0) / s - resolution * (row["t2"] or 0.0) / (s * s))
+    return float(_modularity_frame(arcs_df, membership, resolution, s).collect()[0]["q"])
 
 
 def _louvain_level(arcs_df: DataFrame, nodes: DataFrame, resolution: float, total: float,
-                   max_rounds: int, seed: int, patience: int = 3) -> tuple[DataFrame, float, bool]:
+                   max_rounds: int, seed: int, min_gain: float = 1e-7,
+                   patience: int = 2) -> tuple[DataFrame, float, bool]:
     """Local moving on one level; returns membership ``(v, c)``, its modularity and
-    whether any vertex moved."""
+    whether any vertex moved. Each round costs two jobs: the new membership
+    (checkpointed) and one aggregate giving both its modularity and the number
+    of moved vertices."""
     deg = arcs_df.groupBy(F.col("src").alias("v")).agg(F.sum("weight").alias("k"))
     deg = nodes.join(deg, "v", "left").fillna({"k": 0.0}).persist(StorageLevel.MEMORY_AND_DISK)
     comm = nodes.select("v", F.col("v").alias("c")).checkpoint()
@@ -536,46 +545,46 @@ def _louvain_level(arcs_df: DataFrame, nodes: DataFrame, resolution: float, tota
     moved_any = False
     misses = 0
     for rnd in range(max_rounds):
-        tot = comm.join(deg, "v").groupBy("c").agg(F.sum("k").alias("tot"))
+        cd = comm.join(deg, "v")
+        tot = cd.groupBy("c").agg(F.sum("k").alias("tot"))
         link = (arcs_df.filter(F.col("src") != F.col("dst"))
                 .join(comm.select(F.col("v").alias("dst"), F.col("c").alias("cd")), "dst")
-                .groupBy("src", "cd").agg(F.sum("weight").alias("kin")))
-        cand = (link.withColumnRenamed("src", "v")
-                .join(comm, "v").join(deg, "v").join(tot.withColumnRenamed("c", "cd"), "cd"))
+                .groupBy(F.col("src").alias("v"), "cd").agg(F.sum("weight").alias("kin")))
+        cand = link.join(cd, "v").join(tot.withColumnRenamed("c", "cd"), "cd")
         tot_wo = F.col("tot") - F.when(F.col("cd") == F.col("c"), F.col("k")).otherwise(0.0)
-        gain = F.col("kin") - F.lit(resolution) * F.col("k") * tot_wo / F.lit(total)
-        cand = cand.withColumn("gain", gain)
+        cand = cand.withColumn("gain", F.col("kin") - F.lit(resolution) * F.col("k") * tot_wo
+                               / F.lit(total))
+        order = F.struct("gain", (-F.xxhash64("cd")).alias("h"))
         best = cand.groupBy("v").agg(
-            F.max_by(F.struct("gain", (-F.xxhash64("cd")).alias("h"), "cd"),
-                     F.struct("gain", (-F.xxhash64("cd")).alias("h"))).alias("b"),
+            F.max_by(F.struct("gain", "cd"), order).alias("b"),
             F.max(F.when(F.col("cd") == F.col("c"), F.col("gain"))).alias("own"))
-        own_alone = (F.lit(0.0) - F.lit(resolution) * F.col("k") * (F.col("tot_own") - F.col("k"))
-                     / F.lit(total))
-        own_tot = comm.join(deg, "v").join(tot, "c").select("v", F.col("tot").alias("tot_own"))
-        step = (comm.join(deg, "v").join(own_tot, "v").join(best, "v", "left")
-                .withColumn("own_gain", F.coalesce(F.col("own"), own_alone)))
+        step = cd.join(tot, "c").join(best, "v", "left")
+        alone = F.lit(0.0) - F.lit(resolution) * F.col("k") * (F.col("tot") - F.col("k")) / F.lit(total)
+        own_gain = F.coalesce(F.col("own"), alone)
         active = F.pmod(F.xxhash64(F.col("v"), F.lit(seed + rnd)), F.lit(2)) == 0
-        move = active & F.col("b").isNotNull() & (F.col("b.gain") > F.col("own_gain") + F.lit(1e-12))
-        new = step.select("v", F.when(move, F.col("b.cd")).otherwise(F.col("c")).alias("c")).checkpoint()
-        changed = new.join(comm.withColumnRenamed("c", "_old"), "v").filter(F.col("c") != F.col("_old"))
-        if not changed.take(1):
-            misses += 1
-            if misses >= patience:
-                break
-            continue
-        q_new = modularity(arcs_df, new, resolution, total)
-        if q_new > q + 1e-12:
-            comm, q, moved_any, misses = new, q_new, True, 0
+        move = active & F.col("b").isNotNull() & (F.col("b.gain") > own_gain + F.lit(1e-12))
+        new = step.select("v", F.when(move, F.col("b.cd")).otherwise(F.col("c")).alias("c"),
+                          move.alias("_moved")).checkpoint()
+        stats = (_modularity_frame(arcs_df, new.select("v", "c"), resolution, total)
+                 .withColumn("n", F.lit(0).cast("long"))
+                 .unionByName(new.agg(F.lit(None).cast("double").alias("q"),
+                                      F.sum(F.col("_moved").cast("long")).alias("n")))
+                 .agg(F.max("q").alias("q"), F.max("n").alias("n")).collect()[0])
+        q_new, n_moved = float(stats["q"]), int(stats["n"] or 0)
+        if n_moved > 0 and q_new > q + 1e-12:
+            gained = q_new - q
+            comm, q, moved_any = new.select("v", "c"), q_new, True
+            misses = misses + 1 if gained < min_gain else 0
         else:
             misses += 1
-            if misses >= patience:
-                break
+        if misses >= patience:
+            break
     deg.unpersist()
     return comm, q, moved_any
 
 
-def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0, max_levels: int = 10,
-            max_rounds: int = 30, seed: int = 42) -> tuple[DataFrame, float]:
+def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0, max_levels: int = 4,
+            max_rounds: int = 8, seed: int = 42) -> tuple[DataFrame, float]:
     """Weighted Louvain communities (Blondel et al. 2008) of every vertex, ``(v, community_id)``.
 
     Each level repeats local moves: every vertex computes, by a join of the
@@ -596,7 +605,8 @@ def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0, max_
     member = vk.select("v", F.col("v").alias("c")).checkpoint()
     if total == 0:
         return member.select("v", F.col("c").alias("community_id")), 0.0
-    level_arcs, nodes, q = a, vk, modularity(a, member, resolution, total)
+    level_arcs, nodes = a, vk
+    q = modularity(a, member, resolution, total)
     for level in range(max_levels):
         comm, q_level, moved = _louvain_level(level_arcs, nodes, resolution, total, max_rounds,
                                               seed + 1000 * level)
