@@ -91,15 +91,19 @@ def screen(groups: DataFrame, filters: DataFrame, n_shards: int) -> DataFrame:
 
 
 def _same_bytes(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The digests whose documents, one of each batch, have equal bytes after folding."""
-    wanted = stored(pairs.select("digest", F.explode(F.array("newest", "known_newest")).alias("wanted_id"))
+    """The digests whose documents, one of each batch, have equal bytes after folding.
+
+    The join carries ids alone: while those are few, Spark sends them to the texts
+    instead of shuffling the texts.
+    """
+    wanted = stored(pairs.select(F.explode(F.array("newest", "known_newest")).alias("wanted_id"))
                     .distinct(), "byte_checks")
     texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     return (texts.join(wanted, F.col("doc_id") == F.col("wanted_id"))
-            .select("digest", folded.alias("text"))
-            .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
-            .groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+            .select(folded.alias("text"))
+            .groupBy(F.unhex(F.sha2("text", 256)).alias("digest"))
+            .agg(F.min("text").alias("low"), F.max("text").alias("high"))
             .where("low = high").select("digest"))
 
 

@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from riskloom.llm.byte_bpe import decode_documents, encode_documents
 from riskloom.llm.exact_dedup import exact_duplicates
+from riskloom.llm.jaccard_join import near_duplicates
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.quality import STATISTICS, quality_verdicts
+from riskloom.llm.quality_classifier import is_held_out, score_quality, train_classifier
+from riskloom.llm.repeated_spans import remove_repeated_spans
 from riskloom.llm.secrets import BASE_RULES, find_secrets
 from riskloom.llm.tables import read_documents
+from riskloom.llm.token_counts import document_token_counts
+from riskloom.sources.tables import read_table
 
 
 def tokenizer_path(name: str) -> str:
@@ -18,6 +24,38 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents that were labelled as good, as reference texts."""
+    good = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where("quality = 1").select("doc_id")
+    return read_documents(spark, data_dir).join(good, "doc_id", "left_semi")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics, perplexity and verdict of every document."""
+    verdicts = quality_verdicts(read_documents(spark, data_dir), good_documents(spark, data_dir))
+    return verdicts.select("doc_id", *STATISTICS, "base_failed", "kept", "perplexity")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document from a classifier that never saw the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"])
+    weights = train_classifier(docs, labels.where(~is_held_out(labels["doc_id"])))
+    return score_quality(docs, weights).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return document_token_counts(read_documents(spark, data_dir), tokenizer_path("piece_bpe_32k.model"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document whose four-word shingles overlap by 85 % or more."""
+    return near_duplicates(read_documents(spark, data_dir), words_each=4, percent=85)
+
+
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents have equal texts, and which of them stay."""
     return exact_duplicates(read_documents(spark, data_dir)).select(
@@ -38,6 +76,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
+    return remove_repeated_spans(read_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each document: counts by kind, a checksum of the basic kinds' spans, all spans."""
     docs = read_documents(spark, data_dir)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ class WordEncoder:
     changes the time taken, never the ids.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 250_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         from tokenizers import Tokenizer
 
@@ -89,6 +90,12 @@ class WordEncoder:
         return b"".join(map(self.ids.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per Python process, so that tasks after the first find common words encoded."""
+    return WordEncoder(tokenizer_file)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_id",
                    text_col: str = "text", capacity: int = 4096, end_id: int = 1,
                    open_sequences: int = 512) -> DataFrame:
@@ -113,7 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, id_col: str = "doc_i
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_file)
+        encode = word_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 32)
         step = capacity * ID_BYTES
