@@ -281,7 +281,7 @@ def ego_network(edges: DataFrame, customer_id: str, depth: int = 2) -> DataFrame
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, max_iter: int = 300,
-             tol: float = 1e-11, rounds_per_check: int = 10) -> DataFrame:
+             tol: float = 1e-6, rounds_per_check: int = 10) -> DataFrame:
     """Weighted PageRank of every vertex on the undirected graph, ``(v, pagerank_score)``.
 
     The unique ``r`` summing to 1 with
@@ -299,9 +299,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, max_i
     factor ``d`` per round and flip sign every round (eigenvalues ``+d`` and
     ``-d``). Both cancel exactly in ``(x_{k+2} - d^2 x_k) / (1 - d^2)``, so each
     block ends with that extrapolation, which roughly halves the rounds needed
-    (Kamvar et al. 2003 accelerate PageRank the same way). The L1 change of
-    the extrapolated vector between blocks, relative to its total, decides
-    convergence; the result is normalised to sum 1.
+    (Kamvar et al. 2003 accelerate PageRank the same way). The largest relative
+    change of any vertex between blocks decides convergence; without it after
+    ``max_iter`` rounds an error is raised. The result is normalised to sum 1.
     """
     spark = vertices.sparkSession
     checkpoint_root(spark)
@@ -339,10 +339,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, max_i
              .select("v", ((F.col("x") - F.lit(d2) * F.col("_a")) / F.lit(1.0 - d2)).alias("x"))
              .checkpoint())
         stats = (x.join(prev.select("v", F.col("x").alias("_old")), "v")
-                 .agg(F.sum(F.abs(F.col("x") - F.col("_old"))).alias("diff"),
-                      F.sum("x").alias("total")).collect()[0])
-        if stats["total"] and stats["diff"] / stats["total"] < tol:
+                 .agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("change")).collect()[0])
+        if stats["change"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {done} rounds")
     total = x.agg(F.sum("x")).collect()[0][0]
     trans.unpersist()
     base.unpersist()

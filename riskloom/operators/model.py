@@ -101,12 +101,31 @@ def _gbt(params: dict, seed: int) -> GBTClassifier:
     Without the checkpoints the lineage of the prediction RDD grows with every
     tree and hundreds of rounds exhaust the driver.
     """
-    opts = {"checkpointInterval": 10, "cacheNodeIds": True, **params}
+    opts = {"checkpointInterval": 10, **params}
     return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **opts)
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def fit_gbt(train: DataFrame, params: dict, seed: int) -> GBTClassificationModel:
-    return _gbt(params, seed).fit(train)
+    """Fit on as few partitions as the rows need: every tree level is a Spark job over all of them."""
+    parts = 1 + train.count() // ROWS_PER_PARTITION
+    large = parts > 1
+    return _gbt({"cacheNodeIds": large, **params}, seed).fit(train.repartition(parts) if large else train.coalesce(1))
+
+
+def fit_base_learner(train_rows: DataFrame, features: Sequence[str], params: StackParams,
+                     name: str) -> GBTClassificationModel:
+    """Base learner ``a`` or ``b`` on all training rows, missing features filled with medians."""
+    checkpoint_root(train_rows.sparkSession)
+    filled = apply_fill(train_rows.select("customer_id", "event_date", "label", *features),
+                        fit_medians(train_rows, list(features)))
+    data = assemble(filled, features).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_gbt(data, {"a": params.learner_a, "b": params.learner_b}[name], params.seed)
+    finally:
+        data.unpersist()
 
 
 def meta_regression(n_rows: int, c: float = META_C) -> LogisticRegression:
@@ -121,7 +140,7 @@ def meta_regression(n_rows: int, c: float = META_C) -> LogisticRegression:
                               standardization=False, fitIntercept=True, maxIter=200, tol=1e-10)
 
 
-def _score_with(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
+def score_with(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
     scored = model.transform(df.drop("rawPrediction", "probability", "prediction"))
     return scored.withColumn(out, positive_probability()).drop("rawPrediction", "probability",
                                                                "prediction")
@@ -149,7 +168,7 @@ class StackedModel:
 
     def base_scores(self, rows: DataFrame, prepared: bool = False) -> DataFrame:
         df = rows if prepared else self.prepare(rows)
-        return _score_with(self.base_b, _score_with(self.base_a, df, "p_a"), "p_b")
+        return score_with(self.base_b, score_with(self.base_a, df, "p_a"), "p_b")
 
     def predict(self, rows: DataFrame, prepared: bool = False) -> DataFrame:
         """Adds ``p_a``, ``p_b`` and ``risk_score``, the meta-learner's default probability."""
@@ -226,8 +245,8 @@ def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParam
     parts = []
     for k in range(p.folds):
         held = data.filter(F.col("fold") == k)
-        s = _score_with(fitted[(k, "a")], held, "oof_a")
-        s = _score_with(fitted[(k, "b")], s, "oof_b")
+        s = score_with(fitted[(k, "a")], held, "oof_a")
+        s = score_with(fitted[(k, "b")], s, "oof_b")
         parts.append(s.select("customer_id", "event_date", "label", "fold", "oof_a", "oof_b"))
     oof = parts[0]
     for part in parts[1:]:

@@ -105,8 +105,8 @@ def psi(values: DataFrame, group_col: str = "feature_name") -> DataFrame:
     bins = edges.select(group_col, F.explode(F.sequence(F.lit(0), F.size("cuts"))).alias("bin"))
     full = (bins.join(counts, [group_col, "bin"], "left").fillna({"_b": 0, "_c": 0})
             .join(totals, group_col))
-    b = F.greatest(F.col("_b") / F.col("_nb"), F.lit(PSI_FLOOR))
-    c = F.greatest(F.col("_c") / F.col("_nc"), F.lit(PSI_FLOOR))
+    b = F.greatest(F.try_divide("_b", "_nb"), F.lit(PSI_FLOOR))
+    c = F.greatest(F.try_divide("_c", "_nc"), F.lit(PSI_FLOOR))
     per = full.withColumn("_t", (c - b) * F.log(c / b))
     out = per.groupBy(group_col).agg(F.sum("_t").alias("psi"), F.first("_nb").alias("_nb"),
                                      F.first("_nc").alias("_nc"))
@@ -141,8 +141,8 @@ def ks_distance(values: DataFrame, group_col: str = "feature_name",
            .withColumn("_oc", F.coalesce(F.sum("_rc").over(ow), F.lit(0))).drop("_rb", "_rc"))
     iw = Window.partitionBy(g, "_r").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     cum = (per.join(off, [g, "_r"])
-           .withColumn("_fb", (F.sum("_b").over(iw) + F.col("_ob")) / F.col("_nb"))
-           .withColumn("_fc", (F.sum("_c").over(iw) + F.col("_oc")) / F.col("_nc")))
+           .withColumn("_fb", F.try_divide(F.sum("_b").over(iw) + F.col("_ob"), F.col("_nb")))
+           .withColumn("_fc", F.try_divide(F.sum("_c").over(iw) + F.col("_oc"), F.col("_nc"))))
     out = cum.groupBy(g).agg(F.max(F.abs(F.col("_fb") - F.col("_fc"))).alias("ks_statistic"),
                              F.first("_nb").alias("_nb"), F.first("_nc").alias("_nc"))
     ok = (F.col("_nb") > 0) & (F.col("_nc") > 0)
@@ -257,8 +257,11 @@ def approx_feature_quantiles(latest: DataFrame, features: Sequence[str] = FEATUR
     return out.select("feature_name", "n_values", "p25", "p50", "p75", "p99")
 
 
-def approx_unique_merchants(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per customer: exact transaction count and a HyperLogLog++ estimate of distinct merchants."""
+def approx_unique_merchants(txns: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per customer: exact transaction count and a HyperLogLog estimate of distinct merchants.
+
+    Small sketches list their values, so small counts are exact.
+    """
     return txns.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_txn"),
-        F.approx_count_distinct("merchant_id", rsd).cast("double").alias("approx_unique_merchants"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("merchant_id", log_size)).cast("double").alias("approx_unique_merchants"))

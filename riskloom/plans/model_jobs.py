@@ -13,16 +13,19 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.columns import confidence, risk_level, sha256_hex
 from riskloom.operators import explain, metrics, prepare
-from riskloom.operators.model import StackedModel, StackParams, fit_neural, fit_stack
-from riskloom.session import fresh_path, output_root
+from riskloom.operators.model import (StackedModel, StackParams, assemble, fit_base_learner, fit_neural,
+                                      fit_stack, score_with)
+from riskloom.session import fresh_path, job_path, output_root
 from riskloom.sources import feature_store as fs
 from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, read_table, table_path
 
@@ -78,6 +81,16 @@ class ModelRun:
                 self._model = StackedModel.load(self.spark, self.registry, self.version)
         return self._model
 
+    def base_learner(self, name: str) -> GBTClassificationModel:
+        """One base learner, ``a`` or ``b``, fitted on all training rows and registered on first use."""
+        path = explain.saved_model_path(self.registry, self.version, f"base_{name}")
+        try:
+            self.spark.read.text(f"{path}/metadata").first()
+        except AnalysisException:
+            prepare.require_rows(self.train, "training rows")
+            fit_base_learner(self.train, FEATURES, self.params, name).write().overwrite().save(path)
+        return GBTClassificationModel.load(path)
+
     def oof(self) -> DataFrame:
         self.model()
         return self.spark.read.parquet(f"{self.model_root}/oof")
@@ -86,8 +99,7 @@ class ModelRun:
         return self.model().predict(self.test)
 
     def filled_test(self) -> DataFrame:
-        m = self.model()
-        return prepare.apply_fill(self.test, {f: m.medians.get(f) for f in FEATURES})
+        return prepare.apply_fill(self.test, prepare.fit_medians(self.train, FEATURES))
 
 
 def _pairs(scored: DataFrame) -> DataFrame:
@@ -133,7 +145,11 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with both base learners' default probabilities."""
     run = ModelRun(spark, data_dir)
-    return run.model().base_scores(run.test).select(
+    scored = assemble(run.filled_test(), FEATURES)
+    with ThreadPoolExecutor(2) as pool:
+        for name, learner in zip("ab", pool.map(run.base_learner, "ab")):
+            scored = score_with(learner, scored, f"p_{name}")
+    return scored.select(
         "customer_id", "event_date", F.col("label").cast("int").alias("label"), "p_a", "p_b")
 
 
@@ -183,7 +199,7 @@ def neural_base_learner(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the first booster's share of split gain."""
     run = ModelRun(spark, data_dir)
-    run.model()
+    run.base_learner("a")
     return explain.split_importance(spark, explain.saved_model_path(run.registry, run.version),
                                     FEATURES)
 
@@ -191,10 +207,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree Shapley values of the first booster's log-odds for each test row and feature."""
     run = ModelRun(spark, data_dir)
-    model = run.model()
+    learner = run.base_learner("a")
     return explain.shap_long(run.filled_test(), FEATURES,
                              explain.saved_model_path(run.registry, run.version),
-                             explain.gbt_tree_weights(model.base_a))
+                             explain.gbt_tree_weights(learner))
 
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +281,8 @@ def append_prediction_log(spark: SparkSession, rows: DataFrame, log_path: str) -
 
 
 def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer's newest row and append it to a fresh prediction log."""
+    """Score every customer's newest row and append it to the prediction log."""
     run = ModelRun(spark, data_dir)
     rows = prediction_log_rows(run, latest_model_inputs(spark, data_dir))
-    return append_prediction_log(spark, rows, fresh_path(spark, "prediction_log")).select(
+    return append_prediction_log(spark, rows, job_path(spark, data_dir, "prediction_log")).select(
         *PREDICTION_LOG_COLUMNS)

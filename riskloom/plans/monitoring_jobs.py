@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import monitoring as mon
 from riskloom.plans.temporal_jobs import load_transactions
-from riskloom.session import fresh_path
+from riskloom.session import job_path
 from riskloom.sources import feature_store as fs
 from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, SCORE_LOG, read_table
 
@@ -61,7 +61,7 @@ def write_drift_report(spark: SparkSession, rows: DataFrame, path: str, metric_d
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature drift table for 2024-07-01, written to a fresh folder."""
-    return write_drift_report(spark, _rows(spark, data_dir), fresh_path(spark, "feature_drift"),
+    return write_drift_report(spark, _rows(spark, data_dir), job_path(spark, data_dir, "feature_drift"),
                               REPORT_DATE)
 
 

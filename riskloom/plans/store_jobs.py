@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import prepare
-from riskloom.session import fresh_path
+from riskloom.session import fresh_path, job_path
 from riskloom.sources import feature_store as fs
 from riskloom.sources.tables import (CARD_TXNS, DEFAULT_EVENTS, FEATURE_ROWS, read_table)
 from riskloom.sources.transactions import TXN_COLUMNS, ingest_transactions as _ingest
@@ -69,8 +69,12 @@ def _requested_ids(spark, data_dir) -> DataFrame:
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest rows of the customers labelled on 2024-06-01, plus one unknown id."""
-    found, _ = fs.feature_lookup(_rows(spark, data_dir), _requested_ids(spark, data_dir))
+    """Latest rows of the customers labelled on 2024-06-01, plus one unknown id.
+
+    Requested ids without a feature row are written to the table ``feature_lookup_missing``.
+    """
+    found, missing = fs.feature_lookup(_rows(spark, data_dir), _requested_ids(spark, data_dir))
+    missing.write.mode("overwrite").parquet(job_path(spark, data_dir, "feature_lookup_missing"))
     return found
 
 
@@ -127,10 +131,11 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with missing features filled by their medians."""
+    """Training rows with missing features filled by their medians, which are kept beside the models."""
     rows = training_rows(spark, data_dir)
     filled, fills = prepare.impute(rows, fs.MODEL_FEATURES, "median")
-    log.info("fitted medians: %s", fills)
+    (spark.createDataFrame(list(fills.items()), "feature_name string, median double")
+     .write.mode("overwrite").parquet(job_path(spark, data_dir, "models/medians")))
     return filled
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,12 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/riskloom"
 
 
+def job_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder of a job's table for one data folder: the same one on every run."""
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{name}/{key}"
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job (never reused, never removed)."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
