@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.parity_sketch import SizeBands, block_keys, folded_sketch, may_be_similar, shingle_set
+from riskloom.llm.parity_sketch import (SizeBands, aligned_sketches, block_keys, may_be_similar, shingle_set,
+                                         sketch_of_set)
 from riskloom.llm.tables import id_and_bytes, stored
 
 SETS_PER_BLOCK = 1024
@@ -31,7 +32,7 @@ def _set_summaries(rows: DataFrame, words_each: int) -> DataFrame:
     """(doc_id, n_shingles, set_hash, sketch) of every text."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            sets = ((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), folded_sketch(own))
+            sets = ((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), sketch_of_set(own))
                     for own in (shingle_set(text.as_py(), words_each) for text in batch.column(1)))
             size, digest, sketch = zip(*sets) if batch.num_rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -157,9 +158,11 @@ def _ruled_by_sketches(pairs: DataFrame, sketches: DataFrame, percent: int) -> D
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                    for i in (4, 5))
-            keep = pa.array(may_be_similar(batch.column(2).to_numpy(), a, batch.column(3).to_numpy(), b, percent))
+            keep = []
+            for a_size, b_size, *both in zip(*(column.to_pylist() for column in batch.columns[2:])):
+                a, b = aligned_sketches(both)
+                keep.append(bool(may_be_similar(a_size, a, b_size, b, percent)))
+            keep = pa.array(keep)
             yield pa.RecordBatch.from_arrays([column.filter(keep) for column in batch.columns[:2]], names=["a", "b"])
 
     a = sketches.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_size"), F.col("sketch").alias("a_sketch"))
@@ -184,11 +187,12 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, components: DataFrame, p
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for table in _complete_groups(batches, 3):
             key, low, high, block, doc_id, component, size = (table.column(i).to_numpy() for i in range(7))
-            sketch = np.frombuffer(b"".join(table.column(7).to_pylist()), np.uint64).reshape(len(key), -1)
+            sketches = table.column(7).to_pylist()
             new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
             edges = [0, *(np.flatnonzero(new) + 1), len(key)]
             found = []
             for first, last in zip(edges, edges[1:]):
+                sketch = aligned_sketches(sketches[first:last])
                 for i in range(first, last):
                     # within one block each pair once; between two, the first block's sets against the second's
                     if low[i] == high[i]:
@@ -198,7 +202,7 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, components: DataFrame, p
                     else:
                         break
                     near = (component[rest] != component[i]) & may_be_similar(
-                        size[i], sketch[i], size[rest], sketch[rest], percent)
+                        size[i], sketch[i - first], size[rest], sketch[rest.start - first:], percent)
                     found += [(max(doc_id[i], other), min(doc_id[i], other)) for other in doc_id[rest][near]]
             a, b = zip(*set(found)) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])

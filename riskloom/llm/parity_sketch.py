@@ -89,14 +89,21 @@ def block_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def folded_sketch(shingles: np.ndarray, n_words: int = 16) -> bytes:
-    """A sketch of fixed length, to rule out pairs before their sets are compared."""
+def sketch_of_set(shingles: np.ndarray) -> bytes:
+    """One sketch of the whole set, two to four bits a shingle, to rule out pairs before sets are compared."""
+    n_words = 1 << max(2, floor(log(max(len(shingles), 1) / 16, 2)))
     blocks = np.zeros(n_words, np.uint64)
-    np.bitwise_xor.at(blocks, (shingles >> np.uint64(8)).astype(np.int64) % n_words,
+    np.bitwise_xor.at(blocks, (shingles >> np.uint64(8)).astype(np.int64) & (n_words - 1),
                       np.uint64(1) << (shingles & np.uint64(63)))
     return blocks.tobytes()
 
 
+def aligned_sketches(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of the shortest one's length; halves of longer ones are XORed together."""
+    n_words = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, n_words)) for sketch in sketches])
+
+
 def may_be_similar(a_size: np.ndarray, a_sketch: np.ndarray, b_size: np.ndarray, b_sketch: np.ndarray,
                    percent: int) -> np.ndarray:
     """False where the sketches differ in more bits than similar sets of these sizes could."""
