@@ -4,8 +4,9 @@ Suffixes are ordered only as far as the threshold length, in passes from a coars
 digit to a fine one. The first digit of a suffix is the smallest hash among the short
 byte n-grams within its first ``length`` bytes; neighbouring suffixes mostly share it,
 so one row stands for many of them. Suffixes whose digit occurs in one document alone
-drop out. The second pass sorts the others by a fingerprint of all ``length`` bytes:
-equal groups are exactly the repeated windows.
+drop out. The second pass sorts the rows by their bytes, which settles runs of suffixes
+that equal an earlier document's. The last pass sorts what is still open by a
+fingerprint of all ``length`` bytes: equal groups are exactly the repeated windows.
 """
 
 from __future__ import annotations
@@ -83,22 +84,81 @@ def _shared_digits(rows: DataFrame, length: int) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _repeated_windows(rows: DataFrame, length: int) -> DataFrame:
-    """(doc_id, at): every window that also starts in a document with a smaller id."""
+def _runs(rows: DataFrame, length: int) -> DataFrame:
+    """Neighbouring windows with one shared digit: (digit, content, doc_id, at, n), ``n`` windows from ``at``."""
     shared = rows.sparkSession.sparkContext.broadcast(_shared_digits(rows, length))
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         windows, bitmap = Windows(length), shared.value
         for batch in batches:
             for i in range(batch.num_rows):
-                for first, digit, fingerprint in windows.segments(batch.column(1)[i].as_py()):
-                    slot = digit & np.uint64(SLOTS - 1)
-                    at = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1)
-                    if len(at):
+                text = batch.column(1)[i].as_py()
+                for first, digit, _ in windows.segments(text):
+                    start = np.flatnonzero(np.append(True, digit[1:] != digit[:-1]))
+                    n = np.diff(np.append(start, len(digit)))
+                    slot = digit[start] & np.uint64(SLOTS - 1)
+                    left = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (7 - (slot & np.uint64(7))).astype(np.uint8) & 1)
+                    if len(left):
+                        at, n = start[left] + first, n[left]
+                        content = [text[a:b] for a, b in zip(at.tolist(), (at + n + length - 1).tolist())]
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(fingerprint[at].view(np.int64)),
-                             batch.column(0).take(pa.array(np.full(len(at), i))), pa.array(at + first)],
-                            names=["fingerprint", "doc_id", "at"])
+                            [pa.array(digit[start[left]].view(np.int64)), pa.array(content, pa.binary()),
+                             batch.column(0).take(pa.array(np.full(len(at), i))), pa.array(at), pa.array(n)],
+                            names=["digit", "content", "doc_id", "at", "n"])
+
+    return rows.mapInArrow(remaining, "digit long, content binary, doc_id long, at long, n long")
+
+
+def _settled_and_open(runs: DataFrame) -> DataFrame:
+    """Runs that equal one of an earlier document are settled: their ``content`` becomes null.
+
+    Of the others, those whose digit has no different content occur nowhere else and are
+    dropped. The rest stay open, with their content.
+    """
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        digit = content = smallest = None
+        waiting: list[tuple] = []  # runs of one document, while their digit has one content
+        mixed = False
+        for batch in batches:
+            out = []
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if row[0] != digit:
+                    digit, content, smallest, waiting, mixed = row[0], row[1], row[2], [], False
+                elif row[1] != content:
+                    content, smallest, mixed = row[1], row[2], True
+                    out += waiting
+                    waiting = []
+                if row[2] != smallest:
+                    out.append((None, *row[2:]))
+                else:
+                    (out if mixed else waiting).append(row[1:])
+            columns = zip(*out) if out else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, [pa.binary(), *[pa.int64()] * 3])],
+                names=["content", "doc_id", "at", "n"])
+
+    return (runs.repartition("digit").sortWithinPartitions("digit", "content", "doc_id")
+            .mapInArrow(settle, "content binary, doc_id long, at long, n long"))
+
+
+def _repeated_windows(rows: DataFrame, length: int) -> DataFrame:
+    """(doc_id, at, n): runs of windows that also start in a document with a smaller id."""
+    runs = stored(_settled_and_open(_runs(rows, length)), "suffix_runs")
+
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        windows = Windows(length)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2000):
+                part = batch.slice(first, 2000)
+                at, n = part.column(2).to_numpy(), part.column(3).to_numpy()
+                sizes = n + length - 1
+                begin = np.cumsum(sizes) - sizes
+                found = [own for _, _, own in windows.segments(b"".join(part.column(0).to_pylist()))]
+                row = np.repeat(np.arange(len(n)), n)
+                step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found)[begin[row] + step].view(np.int64)),
+                     part.column(1).take(pa.array(row)), pa.array(at[row] + step)], names=["fingerprint", "doc_id", "at"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         group, smallest = None, None
@@ -114,18 +174,22 @@ def _repeated_windows(rows: DataFrame, length: int) -> DataFrame:
             keep = pa.array(doc_id > least)
             yield pa.RecordBatch.from_arrays([column.filter(keep) for column in batch.columns[1:]], names=["doc_id", "at"])
 
-    return (rows.mapInArrow(remaining, "fingerprint long, doc_id long, at long")
-            .repartition("fingerprint").sortWithinPartitions("fingerprint", "doc_id")
-            .mapInArrow(later, "doc_id long, at long"))
+    windows = (runs.where("content is not null").mapInArrow(fingerprints, "fingerprint long, doc_id long, at long")
+               .repartition("fingerprint").sortWithinPartitions("fingerprint", "doc_id")
+               .mapInArrow(later, "doc_id long, at long"))
+    return (runs.where("content is null").select("doc_id", "at", "n")
+            .unionByName(windows.withColumn("n", F.lit(1).cast("long"))))
 
 
 def _spans(repeated: DataFrame, length: int) -> DataFrame:
     """Merge windows into maximal spans, one row per document: (span_id, starts, ends)."""
     def merge(table: pa.Table) -> pa.Table:
-        at = np.unique(table.column("at").to_numpy())
-        cut = np.flatnonzero(np.diff(at) > length)
+        at, n = table.column("at").to_numpy(), table.column("n").to_numpy()
+        order = np.argsort(at)
+        starts, ends = at[order], np.maximum.accumulate((at + n + length - 1)[order])
+        cut = np.flatnonzero(starts[1:] > ends[:-1])
         return pa.table({"span_id": table.column("doc_id").slice(0, 1),
-                         "starts": [at[np.append(0, cut + 1)]], "ends": [at[np.append(cut, len(at) - 1)] + length]})
+                         "starts": [starts[np.append(0, cut + 1)]], "ends": [ends[np.append(cut, len(at) - 1)]]})
 
     return repeated.groupBy("doc_id").applyInArrow(merge, "span_id long, starts array<long>, ends array<long>")
 
