@@ -14,7 +14,6 @@ they are submitted concurrently from a thread pool and share the cluster.
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from collections.abc import Sequence
@@ -32,10 +31,13 @@ from pyspark.sql.utils import AnalysisException
 from riskloom.operators.prepare import apply_fill, fit_medians
 from riskloom.session import checkpoint_root
 
+# Defaults are rare, so a leaf needs this many rows before its mean says anything.
+MIN_LEAF_ROWS = 20
 # Base learner a: 500 trees, learning rate 0.05, depth 6, row subsample 0.8.
-LEARNER_A = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.8}
+LEARNER_A = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.8,
+             "minInstancesPerNode": MIN_LEAF_ROWS}
 # Base learner b: 500 trees, learning rate 0.05, depth 8.
-LEARNER_B = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 8}
+LEARNER_B = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 8, "minInstancesPerNode": MIN_LEAF_ROWS}
 # Meta-learner: logistic regression, L2 with inverse strength C = 1, intercept not penalised.
 META_C = 1.0
 N_FOLDS = 5
@@ -50,7 +52,7 @@ class StackParams:
     meta_c: float = META_C
     folds: int = N_FOLDS
     seed: int = 42
-    parallelism: int = 4
+    parallelism: int = 12
 
     def key(self) -> str:
         return json.dumps({"a": self.learner_a, "b": self.learner_b, "c": self.meta_c,
@@ -108,24 +110,47 @@ def _gbt(params: dict, seed: int) -> GBTClassifier:
 ROWS_PER_PARTITION = 50_000
 
 
-def fit_gbt(train: DataFrame, params: dict, seed: int) -> GBTClassificationModel:
-    """Fit on as few partitions as the rows need: every tree level is a Spark job over all of them."""
-    parts = 1 + train.count() // ROWS_PER_PARTITION
-    large = parts > 1
-    return _gbt({"cacheNodeIds": large, **params}, seed).fit(train.repartition(parts) if large else train.coalesce(1))
+def boosting_input(data: DataFrame) -> DataFrame:
+    """Training rows on as few partitions as they need, cut off from the plan that made them.
+
+    Every tree level is a Spark job over all partitions, and each task carries the
+    lineage of its rows, so both are kept small.
+    """
+    parts = 1 + data.count() // ROWS_PER_PARTITION
+    return (data.repartition(parts) if parts > 1 else data.coalesce(1)).checkpoint()
+
+
+def fit_gbt(train: DataFrame, params: dict, seed: int, saved_at: str | None = None) -> GBTClassificationModel:
+    """Fit boosted trees on rows from ``boosting_input``.
+
+    With ``saved_at`` the fitted learner is written there at once, and a learner
+    already written there is loaded instead of fitted: training that was
+    interrupted goes on with the learners it still lacks.
+    """
+    if saved_at and is_saved(train.sparkSession, saved_at):
+        return GBTClassificationModel.load(saved_at)
+    model = _gbt({"cacheNodeIds": train.rdd.getNumPartitions() > 1, **params}, seed).fit(train)
+    if saved_at:
+        model.write().overwrite().save(saved_at)
+    return model
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a learner was written completely; its trees are written last."""
+    try:
+        return bool(spark.read.parquet(f"{path}/data").columns)
+    except AnalysisException:
+        return False
 
 
 def fit_base_learner(train_rows: DataFrame, features: Sequence[str], params: StackParams,
-                     name: str) -> GBTClassificationModel:
+                     name: str, saved_at: str | None = None) -> GBTClassificationModel:
     """Base learner ``a`` or ``b`` on all training rows, missing features filled with medians."""
     checkpoint_root(train_rows.sparkSession)
     filled = apply_fill(train_rows.select("customer_id", "event_date", "label", *features),
                         fit_medians(train_rows, list(features)))
-    data = assemble(filled, features).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return fit_gbt(data, {"a": params.learner_a, "b": params.learner_b}[name], params.seed)
-    finally:
-        data.unpersist()
+    data = boosting_input(assemble(filled, features).select("label", "features"))
+    return fit_gbt(data, {"a": params.learner_a, "b": params.learner_b}[name], params.seed, saved_at)
 
 
 def meta_regression(n_rows: int, c: float = META_C) -> LogisticRegression:
@@ -211,12 +236,14 @@ class StackFit:
 
 
 def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParams | None = None,
-              version: str = "v0") -> StackFit:
+              version: str = "v0", saved_at: str | None = None) -> StackFit:
     """Fit the stack on training rows ``(customer_id, event_date, label, *features)``.
 
     Medians come from these rows. Out-of-fold probabilities come from learners
     fit on the other folds; the meta-learner is fit on them, and the base
-    learners are refit on all rows. All twelve tree fits run concurrently.
+    learners are refit on all rows. All twelve tree fits run concurrently, since
+    each one spends most of its time between small jobs. ``saved_at`` is a folder
+    for the single learners; see ``fit_gbt``.
     """
     p = params or StackParams()
     checkpoint_root(train_rows.sparkSession)
@@ -225,8 +252,7 @@ def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParam
     filled = apply_fill(train_rows.select("customer_id", "event_date", "label", *feats), medians)
     folded = assign_folds(filled, p.folds)
     data = assemble(folded, feats).select("customer_id", "event_date", "label", "fold", "features")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
+    data = boosting_input(data)
 
     jobs = []
     for k in range(p.folds):
@@ -237,7 +263,8 @@ def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParam
     def run(job):
         k, name, prm = job
         rows = data if k is None else data.filter(F.col("fold") != k)
-        return job, fit_gbt(rows, prm, p.seed)
+        path = saved_at and f"{saved_at}/base_{name}" + ("" if k is None else f"_without_fold_{k}")
+        return job, fit_gbt(rows, prm, p.seed, path)
 
     with ThreadPoolExecutor(max_workers=max(1, p.parallelism)) as pool:
         fitted = dict(((k, name), m) for (k, name, _), m in pool.map(run, jobs))
@@ -258,7 +285,6 @@ def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParam
     coef = lr.coefficients.toArray()
     model = StackedModel(feats, medians, fitted[(None, "a")], fitted[(None, "b")],
                          float(lr.intercept), float(coef[0]), float(coef[1]), version)
-    data.unpersist()
     return StackFit(model, oof)
 
 
@@ -284,7 +310,3 @@ def fit_neural(train: DataFrame, features: Sequence[str], hidden: Sequence[int]
             "rawPrediction", "probability", "prediction", "features", "raw_features")
 
     return score
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

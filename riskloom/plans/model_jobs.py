@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -25,9 +24,9 @@ from riskloom.functions.columns import confidence, risk_level, sha256_hex
 from riskloom.operators import explain, metrics, prepare
 from riskloom.operators.model import (StackedModel, StackParams, assemble, fit_base_learner, fit_neural,
                                       fit_stack, score_with)
-from riskloom.session import fresh_path, job_path, output_root
+from riskloom.session import job_path, output_root
 from riskloom.sources import feature_store as fs
-from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, read_table, table_path
+from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +35,11 @@ TRAIN_START, TRAIN_END = "2024-03-01", "2024-06-01"
 FEATURES = fs.MODEL_FEATURES
 
 
-def _fingerprint(data_dir: str, params: StackParams) -> str:
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir, params.key()]
-    for name in (DEFAULT_EVENTS, FEATURE_ROWS):
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+def _registry_key(labelled: DataFrame, params: StackParams) -> str:
+    """Changes with the parameters and with any labelled row, wherever the rows are stored."""
+    row_hash = F.xxhash64(*[F.col(c) for c in sorted(labelled.columns)])
+    seen = labelled.agg(F.count(F.lit(1)), F.bit_xor(row_hash)).first()
+    return hashlib.sha256(f"{params.key()}|{seen[0]}|{seen[1]}".encode()).hexdigest()[:16]
 
 
 class ModelRun:
@@ -54,12 +50,12 @@ class ModelRun:
         self.spark, self.data_dir = spark, data_dir
         self.params = params or StackParams()
         self.version = version
-        self.registry = f"{output_root(spark)}/models/{_fingerprint(data_dir, self.params)}"
         rows = prepare.training_rows(read_table(spark, data_dir, DEFAULT_EVENTS),
                                      read_table(spark, data_dir, FEATURE_ROWS),
                                      TRAIN_START, TRAIN_END)
         split = prepare.holdout_split(rows)
         self.labelled = prepare.as_double_features(split, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+        self.registry = f"{output_root(spark)}/models/{_registry_key(self.labelled, self.params)}"
         self.train = self.labelled.filter(F.col("split") == "train").drop("split")
         self.test = self.labelled.filter(F.col("split") == "test").drop("split")
         self._model: StackedModel | None = None
@@ -69,27 +65,31 @@ class ModelRun:
         return f"{self.registry}/{self.version}"
 
     def model(self) -> StackedModel:
-        """Load the registered stack, fitting and registering it on first use."""
+        """Load the registered stack, fitting and registering it on first use.
+
+        The fitted stack scores the test rows before it is saved, so that a loaded
+        copy can be held against it.
+        """
         if self._model is None:
             try:
                 self._model = StackedModel.load(self.spark, self.registry, self.version)
             except FileNotFoundError:
                 prepare.require_rows(self.train, "training rows")
-                fit = fit_stack(self.train, FEATURES, self.params, self.version)
+                fit = fit_stack(self.train, FEATURES, self.params, self.version, f"{self.registry}/learners")
                 fit.oof.write.mode("overwrite").parquet(f"{self.model_root}/oof")
+                (fit.model.predict(self.test).select("customer_id", "event_date", "risk_score")
+                 .write.mode("overwrite").parquet(f"{self.model_root}/fitted_scores"))
                 fit.model.save(self.spark, self.registry, self.version)
                 self._model = StackedModel.load(self.spark, self.registry, self.version)
         return self._model
 
     def base_learner(self, name: str) -> GBTClassificationModel:
         """One base learner, ``a`` or ``b``, fitted on all training rows and registered on first use."""
-        path = explain.saved_model_path(self.registry, self.version, f"base_{name}")
-        try:
-            self.spark.read.text(f"{path}/metadata").first()
-        except AnalysisException:
-            prepare.require_rows(self.train, "training rows")
-            fit_base_learner(self.train, FEATURES, self.params, name).write().overwrite().save(path)
-        return GBTClassificationModel.load(path)
+        prepare.require_rows(self.train, "training rows")
+        return fit_base_learner(self.train, FEATURES, self.params, name, self.learner_path(name))
+
+    def learner_path(self, name: str) -> str:
+        return f"{self.registry}/learners/base_{name}"
 
     def oof(self) -> DataFrame:
         self.model()
@@ -175,14 +175,11 @@ def ensemble_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the fitted stack and of a saved-and-loaded copy, side by side."""
+    """Scores that the stack gave right after fitting and those of its saved copy, side by side."""
     run = ModelRun(spark, data_dir)
-    model = run.model()
-    folder = fresh_path(spark, "model_round_trip")
-    model.save(spark, folder, MODEL_VERSION)
-    loaded = StackedModel.load(spark, folder, MODEL_VERSION)
-    before = model.predict(run.test).select("customer_id", "event_date",
-                                            F.col("risk_score").alias("score_before"))
+    run.model()
+    loaded = StackedModel.load(spark, run.registry, run.version)
+    before = spark.read.parquet(f"{run.model_root}/fitted_scores").withColumnRenamed("risk_score", "score_before")
     after = loaded.predict(run.test).select("customer_id", "event_date",
                                             F.col("risk_score").alias("score_after"))
     return before.join(after, ["customer_id", "event_date"])
@@ -200,8 +197,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the first booster's share of split gain."""
     run = ModelRun(spark, data_dir)
     run.base_learner("a")
-    return explain.split_importance(spark, explain.saved_model_path(run.registry, run.version),
-                                    FEATURES)
+    return explain.split_importance(spark, run.learner_path("a"), FEATURES)
 
 
 def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +205,7 @@ def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     learner = run.base_learner("a")
     return explain.shap_long(run.filled_test(), FEATURES,
-                             explain.saved_model_path(run.registry, run.version),
-                             explain.gbt_tree_weights(learner))
+                             run.learner_path("a"), explain.gbt_tree_weights(learner))
 
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.operators import explain, metrics
-from riskloom.operators.model import StackedModel, StackParams, assign_folds, fit_stack
+from riskloom.operators.model import StackedModel, StackParams, assign_folds, fit_base_learner, fit_stack
 
 FEATS = [f"feature_{i}" for i in range(6)]
 
@@ -93,3 +93,17 @@ def test_split_importance_sums_to_one(spark, fitted):
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, abs_tol=1e-9)
     top = min(imp, key=lambda r: r["rank"])
     assert top["feature_name"] in ("feature_0", "feature_1")
+
+
+def test_interrupted_training_goes_on_with_saved_learners(spark, fitted, scratch_dir):
+    df, _, _ = fitted
+    params = StackParams(learner_a={"maxIter": 3, "maxDepth": 2})
+    path = f"{scratch_dir}/base_a"
+    first = fit_base_learner(df, FEATS, params, "a", path)
+    # Other parameters would give another learner; the saved one is taken up instead.
+    again = fit_base_learner(df, FEATS, StackParams(learner_a={"maxIter": 5, "maxDepth": 2}), "a", path)
+    assert first.getNumTrees == again.getNumTrees == 3
+    # A learner without its trees was not written completely and is fitted anew.
+    partial = f"{scratch_dir}/partial"
+    spark.createDataFrame([("{}",)], "value string").write.text(f"{partial}/metadata")
+    assert fit_base_learner(df, FEATS, params, "a", partial).getNumTrees == 3
