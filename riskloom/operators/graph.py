@@ -23,16 +23,14 @@ execution's skew-join splitting; no per-vertex group is ever collected.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
-from riskloom.session import checkpoint_root
+from riskloom.session import checkpoint_root, stored
 
 CUSTOMER, MERCHANT = "customer", "merchant"
 HIGH_RISK_ABOVE = 0.5
-EXACT_BETWEENNESS_MAX_VERTICES = 5000
 SAMPLED_BETWEENNESS_SOURCES = 500
 
 
@@ -446,11 +444,13 @@ def sample_sources(vertices: DataFrame, k: int = SAMPLED_BETWEENNESS_SOURCES, se
     return vk.orderBy(F.xxhash64(F.col("v"), F.lit(seed)), "v").limit(k)
 
 
-def customer_betweenness(vertices: DataFrame, edges: DataFrame, exact: bool | None = None,
+def customer_betweenness(vertices: DataFrame, edges: DataFrame, exact: bool = False,
                          k: int = SAMPLED_BETWEENNESS_SOURCES, seed: int = 42) -> DataFrame:
-    """Customer betweenness: exact up to 5,000 vertices, else from ``k`` sampled sources."""
-    if exact is None:
-        exact = vertex_count(vertices) <= EXACT_BETWEENNESS_MAX_VERTICES
+    """Customer betweenness from ``k`` sampled sources, or exact.
+
+    The exact form searches from every vertex, so its work grows with the square
+    of the graph: use it for small graphs only.
+    """
     srcs = None if exact else sample_sources(vertices, k, seed)
     bc = betweenness(vertices, edges, srcs)
     return (bc.filter(F.col("v").startswith("C:"))
@@ -532,100 +532,95 @@ def modularity(arcs_df: DataFrame, membership: DataFrame, resolution: float = 1.
     return float(_modularity_frame(arcs_df, membership, resolution, s).collect()[0]["q"])
 
 
-def _louvain_level(arcs_df: DataFrame, nodes: DataFrame, resolution: float, total: float,
-                   max_rounds: int, seed: int, min_gain: float = 1e-7,
-                   patience: int = 2) -> tuple[DataFrame, float, bool]:
-    """Local moving on one level; returns membership ``(v, c)``, its modularity and
-    whether any vertex moved. Each round costs two jobs: the new membership
-    (checkpointed) and one aggregate giving both its modularity and the number
-    of moved vertices."""
-    deg = arcs_df.groupBy(F.col("src").alias("v")).agg(F.sum("weight").alias("k"))
-    deg = nodes.join(deg, "v", "left").fillna({"k": 0.0}).persist(StorageLevel.MEMORY_AND_DISK)
-    comm = nodes.select("v", F.col("v").alias("c")).checkpoint()
-    q = modularity(arcs_df, comm, resolution, total)
-    moved_any = False
-    misses = 0
-    for rnd in range(max_rounds):
-        cd = comm.join(deg, "v")
-        tot = cd.groupBy("c").agg(F.sum("k").alias("tot"))
-        link = (arcs_df.filter(F.col("src") != F.col("dst"))
-                .join(comm.select(F.col("v").alias("dst"), F.col("c").alias("cd")), "dst")
-                .groupBy(F.col("src").alias("v"), "cd").agg(F.sum("weight").alias("kin")))
-        cand = link.join(cd, "v").join(tot.withColumnRenamed("c", "cd"), "cd")
-        tot_wo = F.col("tot") - F.when(F.col("cd") == F.col("c"), F.col("k")).otherwise(0.0)
-        cand = cand.withColumn("gain", F.col("kin") - F.lit(resolution) * F.col("k") * tot_wo
-                               / F.lit(total))
-        order = F.struct("gain", (-F.xxhash64("cd")).alias("h"))
-        best = cand.groupBy("v").agg(
-            F.max_by(F.struct("gain", "cd"), order).alias("b"),
-            F.max(F.when(F.col("cd") == F.col("c"), F.col("gain"))).alias("own"))
-        step = cd.join(tot, "c").join(best, "v", "left")
-        alone = F.lit(0.0) - F.lit(resolution) * F.col("k") * (F.col("tot") - F.col("k")) / F.lit(total)
-        own_gain = F.coalesce(F.col("own"), alone)
-        active = F.pmod(F.xxhash64(F.col("v"), F.lit(seed + rnd)), F.lit(2)) == 0
-        move = active & F.col("b").isNotNull() & (F.col("b.gain") > own_gain + F.lit(1e-12))
-        new = step.select("v", F.when(move, F.col("b.cd")).otherwise(F.col("c")).alias("c"),
-                          move.alias("_moved")).checkpoint()
-        stats = (_modularity_frame(arcs_df, new.select("v", "c"), resolution, total)
-                 .withColumn("n", F.lit(0).cast("long"))
-                 .unionByName(new.agg(F.lit(None).cast("double").alias("q"),
-                                      F.sum(F.col("_moved").cast("long")).alias("n")))
-                 .agg(F.max("q").alias("q"), F.max("n").alias("n")).collect()[0])
-        q_new, n_moved = float(stats["q"]), int(stats["n"] or 0)
-        if n_moved > 0 and q_new > q + 1e-12:
-            gained = q_new - q
-            comm, q, moved_any = new.select("v", "c"), q_new, True
-            misses = misses + 1 if gained < min_gain else 0
+def _best_moves(arcs_df: DataFrame, member: DataFrame, resolution: float, total: float,
+                turn: Column) -> DataFrame:
+    """One round of local moves over a membership ``(v, c, k)``, ``k`` being the degree.
+
+    Each vertex in ``turn`` joins the neighbouring community that raises modularity
+    most (ties: by hash), or stays. Returns the new membership and who ``moved``.
+    """
+    size = member.groupBy("c").agg(F.sum("k").alias("tot"))
+    links = (arcs_df.filter(F.col("src") != F.col("dst")).filter(turn)
+             .join(member.select(F.col("v").alias("dst"), F.col("c").alias("to")), "dst")
+             .groupBy(F.col("src").alias("v"), "to").agg(F.sum("weight").alias("w")))
+    share = F.lit(resolution / total)
+    options = links.join(member, "v").join(size.withColumnRenamed("c", "to"), "to")
+    others = F.col("tot") - F.when(F.col("to") == F.col("c"), F.col("k")).otherwise(0.0)
+    options = options.select("v", "to", (F.col("to") == F.col("c")).alias("stays"),
+                             (F.col("w") - share * F.col("k") * others).alias("gain"))
+    best = options.groupBy("v").agg(
+        F.max(F.struct("gain", F.xxhash64("to").alias("tie"), "to")).alias("best"),
+        F.max(F.when(F.col("stays"), F.col("gain"))).alias("own"))
+    alone = -share * F.col("k") * (F.col("tot") - F.col("k"))
+    moved = F.coalesce(F.col("best.gain") > F.coalesce(F.col("own"), alone) + 1e-9, F.lit(False))
+    return (member.join(size, "c").join(best, "v", "left")
+            .select("v", F.when(moved, F.col("best.to")).otherwise(F.col("c")).alias("c"), "k",
+                    moved.alias("moved")))
+
+
+def _settle(arcs_df: DataFrame, nodes: DataFrame, resolution: float, total: float, bipartite: bool,
+            min_gain: float) -> tuple[DataFrame, float, bool]:
+    """Repeat local moves on one level until modularity no longer rises.
+
+    Returns the membership ``(v, c)``, its modularity and whether any vertex moved.
+    """
+    degree = arcs_df.groupBy(F.col("src").alias("v")).agg(F.sum("weight").alias("k"))
+    member = stored(nodes.join(degree, "v", "left")
+                    .select("v", F.col("v").alias("c"), F.coalesce("k", F.lit(0.0)).alias("k")), "louvain")
+    q = modularity(arcs_df, member, resolution, total)
+    moved, idle, rnd = False, 0, 0
+    while idle < 2:
+        half = (F.col("src").startswith("CM"[rnd % 2] + ":") if bipartite
+                else F.pmod(F.xxhash64("src", F.lit(rnd // 2)), F.lit(2)) == rnd % 2)
+        new = stored(_best_moves(arcs_df, member, resolution, total, half), "louvain")
+        q_new = modularity(arcs_df, new, resolution, total)
+        if q_new > q + min_gain:
+            member, q, moved, idle = new.drop("moved"), q_new, True, 0
         else:
-            misses += 1
-        if misses >= patience:
-            break
-    deg.unpersist()
-    return comm, q, moved_any
+            idle += 1
+        rnd += 1
+    return member.select("v", "c"), q, moved
 
 
-def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0, max_levels: int = 4,
-            max_rounds: int = 8, seed: int = 42) -> tuple[DataFrame, float]:
+def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0,
+            min_gain: float = 1e-4) -> tuple[DataFrame, float]:
     """Weighted Louvain communities (Blondel et al. 2008) of every vertex, ``(v, community_id)``.
 
     Each level repeats local moves: every vertex computes, by a join of the
     arcs to the current membership and a grouped sum, the modularity gain of
     joining each neighbouring community, and takes the best if it beats
-    staying. Moving all vertices at once oscillates on a bipartite graph, so a
-    hashed half of the vertices moves per round, and a round is kept only if
-    modularity rises. The level's communities are then contracted into
-    vertices (arc weights summed by a ``groupBy``) and the next level runs on
-    that smaller graph, until no vertex moves. A community is named by its
-    smallest member key. Returns the membership and its modularity.
+    staying. Customers move in one round and merchants in the next, so that
+    neighbours never move together. The communities are then contracted into
+    vertices (arc weights summed by a ``groupBy``), and the same is done to that
+    smaller graph, which is no longer bipartite: there, hashed halves take turns.
+
+    A round counts only if it raises modularity by more than ``min_gain``; a
+    level ends after both halves fail to, and the search when a level moves
+    nothing. Modularity is at most 1, so this always ends. A community is named
+    by its smallest member key. Returns the membership and its modularity.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    a = arcs(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    total = a.agg(F.sum("weight")).collect()[0][0] or 0.0
-    vk = vertex_keys(vertices).select("v")
-    member = vk.select("v", F.col("v").alias("c")).checkpoint()
+    arcs_df = stored(arcs(edges), "louvain")
+    nodes = stored(vertex_keys(vertices).select("v"), "louvain")
+    member = nodes.select("v", F.col("v").alias("c"))
+    total = arcs_df.agg(F.sum("weight")).first()[0] or 0.0
     if total == 0:
-        return member.select("v", F.col("c").alias("community_id")), 0.0
-    level_arcs, nodes = a, vk
-    q = modularity(a, member, resolution, total)
-    for level in range(max_levels):
-        comm, q_level, moved = _louvain_level(level_arcs, nodes, resolution, total, max_rounds,
-                                              seed + 1000 * level)
+        return member.withColumnRenamed("c", "community_id"), 0.0
+    bipartite = True
+    while True:
+        merged, q, moved = _settle(arcs_df, nodes, resolution, total, bipartite, min_gain)
         if not moved:
             break
-        q = q_level
-        member = (member.join(comm.select(F.col("v").alias("c"), F.col("c").alias("_n")), "c")
-                  .select("v", F.col("_n").alias("c")).checkpoint())
-        cmap_s = comm.select(F.col("v").alias("src"), F.col("c").alias("_cs"))
-        cmap_d = comm.select(F.col("v").alias("dst"), F.col("c").alias("_cd"))
-        level_arcs = (level_arcs.join(cmap_s, "src").join(cmap_d, "dst")
-                      .groupBy(F.col("_cs").alias("src"), F.col("_cd").alias("dst"))
-                      .agg(F.sum("weight").alias("weight")).checkpoint())
-        nodes = comm.select(F.col("c").alias("v")).distinct().checkpoint()
-    label = member.groupBy("c").agg(F.min("v").alias("community_id"))
-    out = member.join(label, "c").select("v", "community_id")
-    a.unpersist()
-    return out, q
+        member = stored(member.join(merged.select(F.col("v").alias("c"), F.col("c").alias("into")), "c")
+                        .select("v", F.col("into").alias("c")), "louvain")
+        arcs_df = stored(
+            arcs_df.join(merged.select(F.col("v").alias("src"), F.col("c").alias("from")), "src")
+            .join(merged.select(F.col("v").alias("dst"), F.col("c").alias("to")), "dst")
+            .groupBy(F.col("from").alias("src"), F.col("to").alias("dst"))
+            .agg(F.sum("weight").alias("weight")), "louvain")
+        nodes = merged.select(F.col("c").alias("v")).distinct()
+        bipartite = False
+    names = member.groupBy("c").agg(F.min("v").alias("community_id"))
+    return member.join(names, "c").select("v", "community_id"), q
 
 
 def customer_communities(vertices: DataFrame, edges: DataFrame, **kw) -> DataFrame:

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import risk_level
+from riskloom.functions.columns import risk_level, trim_ws
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.sources.feature_store import labels_once
 
 SCORE_RANGES = 1024
@@ -130,8 +131,8 @@ def auc_pr(pairs: DataFrame) -> DataFrame:
 
 def score_quantile(pairs: DataFrame, q: float, score_col: str = "s") -> float | None:
     """Exact quantile with linear interpolation at position q (n - 1); a scalar."""
-    row = pairs.agg(F.percentile(F.col(score_col), F.lit(q)).alias("q")).collect()[0]
-    return None if row["q"] is None else float(row["q"])
+    row = exact_quantiles(pairs.withColumn("everyone", F.lit(0)), ["everyone"], score_col, [q]).first()
+    return row["quantiles"][0] if row else None
 
 
 def precision_at(pairs: DataFrame, q: float = 0.9) -> DataFrame:
@@ -261,3 +262,36 @@ def segment_default_rates(events: DataFrame, borrowers: DataFrame, scores: DataF
     cond = (lab["region"].eqNullSafe(sc["region"])) & (lab["income_band"].eqNullSafe(sc["income_band"]))
     return lab.join(sc, cond, "left").select(lab["region"], lab["income_band"], "n_labels",
                                              "n_customers", "default_rate", "mean_score")
+
+
+FLAGGED_FROM = 0.5
+BIAS_ATTRIBUTES = ["age_band", "income_band", "region"]
+
+
+def bias_report(pairs: DataFrame, borrowers: DataFrame, attributes: Sequence[str] = BIAS_ATTRIBUTES,
+                flagged_from: float = FLAGGED_FROM) -> DataFrame:
+    """How often each borrower group is flagged, and how often wrongly, per model version.
+
+    A pair is flagged from a score of ``flagged_from``. Attributes are trimmed and
+    lower-cased; a missing one, or an unregistered customer, counts as 'unknown'.
+    ``flagged_ratio`` compares a group with all pairs of its model version.
+    Shares of nothing are null.
+    """
+    groups = ["model_version", "attribute", "group_value"]
+    traits = borrowers.select("customer_id", *[F.lower(trim_ws(a)).alias(a) for a in attributes])
+    known = [F.when(F.col(a) != "", F.col(a)).alias(a) for a in attributes]
+    long = (pairs.join(traits, "customer_id", "left").select("model_version", "s", "y", *known)
+            .unpivot(["model_version", "s", "y"], list(attributes), "attribute", "group_value")
+            .fillna("unknown", ["group_value"]))
+    flagged = (F.col("s") >= flagged_from).cast("double")
+    shares = long.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg("y").alias("default_rate"),
+        F.avg(flagged).alias("flagged_rate"), F.sum(flagged).alias("n_flagged"),
+        F.avg(F.when(F.col("y") == 0, flagged)).alias("false_positive_rate"),
+        F.avg(F.when(F.col("y") == 1, flagged)).alias("true_positive_rate"))
+    everyone = Window.partitionBy("model_version", "attribute")
+    overall = F.sum("n_flagged").over(everyone) / F.sum("n_scored").over(everyone)
+    return (shares.withColumn("flagged_ratio", F.try_divide("flagged_rate", overall))
+            .join(rank_metrics(long, groups).select(*groups, "auc_roc"), groups)
+            .select(*groups, "n_scored", "default_rate", "flagged_rate", "false_positive_rate",
+                    "true_positive_rate", "auc_roc", "flagged_ratio"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import nan_to_null, sha256_hex
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.sources.feature_store import FEATURE_COLUMNS, latest_per_key
 
 PSI_FLOOR = 1e-4
@@ -39,18 +40,20 @@ def long_features(rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS,
     return long.filter(F.col("value").isNotNull())
 
 
-def summary_aggs(value: str = "value", quantiles: Sequence[float] = SUMMARY_QUANTILES) -> list[Column]:
-    v = F.col(value)
-    q = F.percentile(v, F.array(*[F.lit(x) for x in quantiles]))
-    names = [f"p{int(round(x * 100))}" for x in quantiles]
-    return [F.count(v).cast("long").alias("n_values"), F.avg(v).alias("mean_value"),
-            F.stddev_samp(v).alias("std_value"), F.min(v).alias("min_value"),
-            F.max(v).alias("max_value"), q.alias("_q"), F.lit(names).alias("_qn")]
+def summarise(long: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Count, mean, standard deviation, extremes and exact quantiles of ``value`` per group."""
+    v = F.col("value")
+    out = long.groupBy(*groups).agg(
+        F.count(v).cast("long").alias("n_values"), F.avg(v).alias("mean_value"),
+        F.stddev_samp(v).alias("std_value"), F.min(v).alias("min_value"), F.max(v).alias("max_value"))
+    return _expand_quantiles(out.join(exact_quantiles(long, groups, "value", SUMMARY_QUANTILES),
+                                      list(groups), "left"))
 
 
-def _expand_quantiles(df: DataFrame, quantiles: Sequence[float] = SUMMARY_QUANTILES) -> DataFrame:
-    names = [f"p{int(round(x * 100))}" for x in quantiles]
-    return df.withColumns({n: F.col("_q")[i] for i, n in enumerate(names)}).drop("_q", "_qn")
+def _expand_quantiles(df: DataFrame) -> DataFrame:
+    """One column per summary quantile from the array ``quantiles``."""
+    names = [f"p{int(round(x * 100))}" for x in SUMMARY_QUANTILES]
+    return df.withColumns({n: F.col("quantiles")[i] for i, n in enumerate(names)}).drop("quantiles")
 
 
 def feature_distribution(rows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -59,8 +62,7 @@ def feature_distribution(rows: DataFrame, features: Sequence[str] = FEATURE_COLU
     deduped = dedup_rows(rows).withColumn("metric_date", F.to_date("feature_timestamp"))
     wide = deduped.select("metric_date", *[nan_to_null(f).alias(f) for f in features])
     long = wide.unpivot(["metric_date"], list(features), "feature_name", "value")
-    out = long.groupBy("feature_name", "metric_date").agg(*summary_aggs())
-    return _expand_quantiles(out).select(
+    return summarise(long, ["feature_name", "metric_date"]).select(
         "feature_name", "metric_date", "n_values", "mean_value", "std_value", "min_value",
         "max_value", "p25", "p50", "p75", "p99")
 
@@ -81,9 +83,8 @@ def period_values(rows: DataFrame, baseline: tuple[str, str], current: tuple[str
 def decile_edges(values: DataFrame, group_col: str = "feature_name") -> DataFrame:
     """Distinct baseline deciles per group, ``(group, cuts array<double>)`` (one row per group)."""
     base = values.filter(F.col("period") == "baseline")
-    q = base.groupBy(group_col).agg(
-        F.percentile("value", F.array(*[F.lit(x) for x in DECILES])).alias("_q"))
-    return q.select(group_col, F.array_sort(F.array_distinct("_q")).alias("cuts"))
+    q = exact_quantiles(base, [group_col], "value", DECILES)
+    return q.select(group_col, F.array_sort(F.array_distinct("quantiles")).alias("cuts"))
 
 
 def psi(values: DataFrame, group_col: str = "feature_name") -> DataFrame:
@@ -233,8 +234,7 @@ def drift_report(rows: DataFrame, baseline: tuple[str, str], current: tuple[str,
                  metric_date: str, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Per feature: current-period summary, PSI and KS against the baseline, drift flag."""
     vals = period_values(dedup_rows(rows), baseline, current, features).persist()
-    cur = vals.filter(F.col("period") == "current").groupBy("feature_name").agg(*summary_aggs())
-    cur = _expand_quantiles(cur)
+    cur = summarise(vals.filter(F.col("period") == "current"), ["feature_name"])
     out = (with_all_features(cur, features).join(psi(vals), "feature_name", "left")
            .join(ks_distance(vals), "feature_name", "left"))
     return out.select(
@@ -251,7 +251,7 @@ def approx_feature_quantiles(latest: DataFrame, features: Sequence[str] = FEATUR
     long = long_features(latest, features)
     qs = F.percentile_approx("value", F.array(*[F.lit(x) for x in SUMMARY_QUANTILES]), accuracy)
     out = long.groupBy("feature_name").agg(F.count("value").cast("long").alias("n_values"),
-                                           qs.alias("_q"))
+                                           qs.alias("quantiles"))
     out = _expand_quantiles(out)
     out = with_all_features(out, features, {"n_values": 0})
     return out.select("feature_name", "n_values", "p25", "p50", "p75", "p99")

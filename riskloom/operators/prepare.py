@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import hash_bucket_100, nan_to_null
+from riskloom.operators.quantiles import exact_quantiles
 from riskloom.sources.feature_store import MODEL_FEATURES, labels_once, point_in_time_join
 
 # Named groups of stored features, in the order models consume them.
@@ -70,12 +71,11 @@ def as_double_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def fit_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each feature's non-missing values (mean of the middle two).
 
-    One aggregation computes all medians; only the small result reaches the
-    driver.
+    Only one value per feature reaches the driver.
     """
-    aggs = [F.median(nan_to_null(f)).alias(f) for f in features]
-    row = df.agg(*aggs).collect()[0]
-    return {f: (None if row[f] is None else float(row[f])) for f in features}
+    long = df.select(*[nan_to_null(f).alias(f) for f in features]).unpivot([], list(features), "name", "value")
+    found = {r["name"]: r["quantiles"][0] for r in exact_quantiles(long, ["name"], "value", [0.5]).collect()}
+    return {f: found.get(f) for f in features}
 
 
 def fit_means(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:

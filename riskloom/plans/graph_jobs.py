@@ -143,8 +143,9 @@ def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_feature_table(gr: CustomerMerchantGraph) -> DataFrame:
+    """Every graph feature of each customer, with Louvain communities and sampled betweenness."""
     v, e = gr.vertices, gr.edges
-    mem = g.strongest_merchant_membership(v, e)
+    mem, _ = g.louvain(v, e)
     parts = [
         g.customer_pagerank(v, e),
         g.degree_centrality(v, e, gr.n),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "riskloom.output.dir"
 
@@ -83,3 +83,14 @@ def job_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job (never reused, never removed)."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read again.
+
+    What follows starts from files, so plans stay small in loops and a lost
+    executor costs no earlier step.
+    """
+    path = fresh_path(df.sparkSession, f"intermediate/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
