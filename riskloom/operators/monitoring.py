@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import nan_to_null, sha256_hex
+from riskloom.functions.columns import clean_id, epoch_micros, nan_to_null, sha256_hex
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.session import stored
 from riskloom.sources.feature_store import FEATURE_COLUMNS, latest_per_key
+from riskloom.sources.transactions import valid_time
 
 PSI_FLOOR = 1e-4
 PSI_DRIFT_ABOVE = 0.2
@@ -265,3 +267,67 @@ def approx_unique_merchants(txns: DataFrame, log_size: int = 14) -> DataFrame:
     return txns.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_txn"),
         F.hll_sketch_estimate(F.hll_sketch_agg("merchant_id", log_size)).cast("double").alias("approx_unique_merchants"))
+
+
+LATE_AFTER_HOURS = 24
+
+
+def landing_quality(raw: DataFrame, merchants: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Daily volume, repeats, corrections, missing fields, unknown parties and lag of landed transactions.
+
+    Rows equal in ``transaction_id`` and ``ingested_at`` are copies: only
+    ``n_rows`` and ``n_repeats`` see them. A correction is a later landing of a
+    transaction, on any date. Lags are measured where the card event has a
+    valid time, and are null on days without one.
+    """
+    landings = (raw.repartition("transaction_id").groupBy("transaction_id", "ingested_at")
+                .agg(F.count(F.lit(1)).alias("copies"),
+                     *[F.first(c).alias(c) for c in ("customer_id", "merchant_id", "txn_time", "amount")]))
+    first_landing = F.min("ingested_at").over(Window.partitionBy("transaction_id"))
+    lag = (epoch_micros("ingested_at") - epoch_micros("txn_time")) / 3.6e9
+    known_customers = borrowers.select(F.col("customer_id").alias("known_customer"))
+    known_merchants = merchants.select(F.col("merchant_id").alias("known_merchant"))
+    checked = stored(
+        landings.withColumn("correction", F.col("ingested_at") > first_landing)
+        .withColumns({"customer_id": clean_id("customer_id"), "merchant_id": clean_id("merchant_id")})
+        .join(known_customers, F.col("customer_id") == F.col("known_customer"), "left")
+        .join(known_merchants, F.col("merchant_id") == F.col("known_merchant"), "left")
+        .select(F.to_date("ingested_at").alias("landing_date"), "copies", "correction",
+                F.col("customer_id").isNull().alias("missing_customer"),
+                (~valid_time()).alias("missing_time"),
+                nan_to_null("amount").isNull().alias("missing_amount"),
+                (F.col("customer_id").isNotNull() & F.col("known_customer").isNull()).alias("unknown_customer"),
+                (F.col("merchant_id").isNotNull() & F.col("known_merchant").isNull()).alias("unknown_merchant"),
+                F.when(valid_time(), lag).alias("lag")), "landings")
+    flags = ["missing_customer", "missing_time", "missing_amount", "unknown_customer", "unknown_merchant"]
+    daily = checked.groupBy("landing_date").agg(
+        F.sum("copies").alias("n_rows"), F.sum(F.col("copies") - 1).alias("n_repeats"),
+        F.count_if("correction").alias("n_corrections"),
+        *[F.count_if(f).alias(f"n_{f}") for f in flags],
+        F.avg((F.col("lag") > LATE_AFTER_HOURS).cast("double")).alias("late_share"))
+    lags = exact_quantiles(checked, ["landing_date"], "lag", [0.5, 0.95])
+    return daily.join(lags, "landing_date", "left").select(
+        "landing_date", "n_rows", "n_repeats", "n_corrections", *[f"n_{f}" for f in flags],
+        F.col("quantiles")[0].alias("p50_lag_hours"), F.col("quantiles")[1].alias("p95_lag_hours"), "late_share")
+
+
+def merchant_default_exposure(txns: DataFrame, events: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Share of each merchant's card spend that comes from customers who default, on any date.
+
+    Spend sums the positive amounts. It is first summed per merchant and
+    customer, so a merchant with very many transactions stays cheap.
+    """
+    defaulters = (events.where("is_default").select(F.col("customer_id").alias("defaulter")).distinct())
+    spend = F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0.0))
+    by_customer = (txns.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id", "customer_id")
+                   .agg(spend.alias("spend"))
+                   .join(defaulters, F.col("customer_id") == F.col("defaulter"), "left"))
+    defaults = F.col("defaulter").isNotNull()
+    exposure = by_customer.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("n_customers"), F.count_if(defaults).alias("n_defaulting_customers"),
+        F.sum("spend").alias("total_spend"),
+        F.sum(F.when(defaults, F.col("spend")).otherwise(0.0)).alias("defaulter_spend"))
+    return exposure.join(merchants, "merchant_id", "left").select(
+        "merchant_id", "merchant_name", "merchant_category", "risk_score", "n_customers",
+        "n_defaulting_customers", "total_spend", "defaulter_spend",
+        F.try_divide("defaulter_spend", "total_spend").alias("defaulter_spend_share"))

@@ -118,6 +118,11 @@ def segment_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _scores(spark, data_dir))
 
 
+def model_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each age, income and region group is flagged, and how often wrongly."""
+    return m.bias_report(pairs(spark, data_dir), read_table(spark, data_dir, BORROWERS))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Brute-force statements over all positive-negative pairs, independent of the
 # cumulative tables the jobs use.
@@ -270,3 +275,28 @@ SELECT lab.region, lab.income_band, n_labels, n_customers, default_rate, mean_sc
 FROM lab LEFT JOIN sc ON lab.region IS NOT DISTINCT FROM sc.region
   AND lab.income_band IS NOT DISTINCT FROM sc.income_band
 """
+
+MODEL_BIAS_REPORT_SQL = PAIRS_SQL + r"""
+, long AS (
+  SELECT sp.model_version, s, y, a.attribute,
+    coalesce(NULLIF(lower(regexp_replace(
+      CASE a.attribute WHEN 'age_band' THEN age_band WHEN 'income_band' THEN income_band ELSE region END,
+      '^\s+|\s+$', '', 'g')), ''), 'unknown') AS group_value
+  FROM sp LEFT JOIN borrowers USING (customer_id)
+  CROSS JOIN (VALUES ('age_band'), ('income_band'), ('region')) a(attribute)),
+overall AS (SELECT model_version, avg((s >= 0.5)::INTEGER) AS rate FROM sp GROUP BY 1),
+auc AS (
+  SELECT p.model_version, p.attribute, p.group_value,
+         avg(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0.0 END) AS auc_roc
+  FROM long p JOIN long n ON p.model_version = n.model_version AND p.attribute = n.attribute
+   AND p.group_value = n.group_value AND p.y = 1 AND n.y = 0
+  GROUP BY 1, 2, 3),
+shares AS (
+  SELECT model_version, attribute, group_value, count(*) AS n_scored, avg(y) AS default_rate,
+    avg((s >= 0.5)::INTEGER) AS flagged_rate,
+    avg((s >= 0.5)::INTEGER) FILTER (WHERE y = 0) AS false_positive_rate,
+    avg((s >= 0.5)::INTEGER) FILTER (WHERE y = 1) AS true_positive_rate
+  FROM long GROUP BY 1, 2, 3)
+SELECT shares.*, auc_roc, flagged_rate / NULLIF(rate, 0) AS flagged_ratio
+FROM shares LEFT JOIN auc USING (model_version, attribute, group_value) JOIN overall USING (model_version)
+"""

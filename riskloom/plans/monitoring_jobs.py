@@ -8,7 +8,9 @@ from riskloom.operators import monitoring as mon
 from riskloom.plans.temporal_jobs import load_transactions
 from riskloom.session import job_path
 from riskloom.sources import feature_store as fs
-from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, SCORE_LOG, read_table
+from riskloom.sources.tables import (BORROWERS, CARD_TXNS, DEFAULT_EVENTS, FEATURE_ROWS, MERCHANTS, SCORE_LOG,
+                                     read_table)
+from riskloom.sources.transactions import CLEAN_TXNS_SQL
 
 FEATURE_BASELINE = ("2024-02-01", "2024-03-31")
 FEATURE_CURRENT = ("2024-06-01", "2024-07-01")
@@ -60,7 +62,7 @@ def write_drift_report(spark: SparkSession, rows: DataFrame, path: str, metric_d
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature drift table for 2024-07-01, written to a fresh folder."""
+    """Feature drift table for 2024-07-01; a rerun replaces it."""
     return write_drift_report(spark, _rows(spark, data_dir), job_path(spark, data_dir, "feature_drift"),
                               REPORT_DATE)
 
@@ -76,6 +78,20 @@ def approx_unique_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.approx_unique_merchants(txns)
 
 
+def landing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily health of the landed transactions, to catch a broken feed."""
+    raw = read_table(spark, data_dir, CARD_TXNS, ["transaction_id", "ingested_at", "customer_id", "merchant_id",
+                                                  "txn_time", "amount"])
+    return mon.landing_quality(raw, read_table(spark, data_dir, MERCHANTS), read_table(spark, data_dir, BORROWERS))
+
+
+def merchant_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure of each merchant to customers who default."""
+    txns = load_transactions(spark, data_dir, ["customer_id", "merchant_id", "amount", "txn_time"])
+    return mon.merchant_default_exposure(txns, read_table(spark, data_dir, DEFAULT_EVENTS),
+                                         read_table(spark, data_dir, MERCHANTS))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DEDUP = """
@@ -174,3 +190,45 @@ scored AS (SELECT * FROM pv WHERE period IS NOT NULL)
 SELECT nb.b AS n_baseline, nb.c AS n_current, ps.psi, coalesce(ps.psi > 0.2, false) AS drift_detected
 FROM nb LEFT JOIN ps USING (feature_name)
 """
+
+LANDING_QUALITY_REPORT_SQL = r"""
+WITH rows_per_day AS (
+  SELECT ingested_at::DATE AS landing_date, count(*) AS n_rows,
+         count(*) - count(DISTINCT (transaction_id, ingested_at)) AS n_repeats
+  FROM card_txns GROUP BY 1),
+landing AS (
+  SELECT DISTINCT ON (transaction_id, ingested_at) transaction_id, ingested_at, txn_time, amount,
+         NULLIF(upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g')), '') AS customer,
+         NULLIF(upper(regexp_replace(merchant_id, '^\s+|\s+$', '', 'g')), '') AS merchant
+  FROM card_txns),
+lagged AS (
+  SELECT *, ingested_at::DATE AS landing_date,
+         CASE WHEN txn_time >= TIMESTAMP '2000-01-01' THEN epoch_us(ingested_at - txn_time) / 3.6e9 END AS lag
+  FROM landing)
+SELECT landing_date, any_value(n_rows) AS n_rows, any_value(n_repeats) AS n_repeats,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM landing e WHERE e.transaction_id = l.transaction_id
+                                 AND e.ingested_at < l.ingested_at)) AS n_corrections,
+  count(*) FILTER (WHERE customer IS NULL) AS n_missing_customer,
+  count(*) FILTER (WHERE txn_time IS NULL OR txn_time < TIMESTAMP '2000-01-01') AS n_missing_time,
+  count(*) FILTER (WHERE amount IS NULL OR isnan(amount)) AS n_missing_amount,
+  count(*) FILTER (WHERE customer IS NOT NULL AND customer NOT IN (SELECT customer_id FROM borrowers)) AS n_unknown_customer,
+  count(*) FILTER (WHERE merchant IS NOT NULL AND merchant NOT IN (SELECT merchant_id FROM merchants)) AS n_unknown_merchant,
+  quantile_cont(lag, 0.5) AS p50_lag_hours, quantile_cont(lag, 0.95) AS p95_lag_hours,
+  avg((lag > 24)::INTEGER) AS late_share
+FROM lagged l JOIN rows_per_day USING (landing_date) GROUP BY 1
+"""
+
+MERCHANT_RISK_ROLLUP_SQL = CLEAN_TXNS_SQL + """
+, spent AS (
+  SELECT merchant_id, customer_id, CASE WHEN amount > 0 THEN amount ELSE 0 END AS spend,
+         customer_id IN (SELECT customer_id FROM default_events WHERE is_default) AS defaults
+  FROM tx WHERE merchant_id IS NOT NULL),
+r AS (
+  SELECT merchant_id, count(DISTINCT customer_id) AS n_customers,
+    count(DISTINCT customer_id) FILTER (WHERE defaults) AS n_defaulting_customers,
+    sum(spend) AS total_spend, coalesce(sum(spend) FILTER (WHERE defaults), 0) AS defaulter_spend
+  FROM spent GROUP BY 1)
+SELECT r.merchant_id, merchant_name, merchant_category, risk_score, n_customers, n_defaulting_customers,
+  total_spend, defaulter_spend, defaulter_spend / NULLIF(total_spend, 0) AS defaulter_spend_share
+FROM r LEFT JOIN merchants m ON m.merchant_id = r.merchant_id
+"""
