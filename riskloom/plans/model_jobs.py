@@ -24,7 +24,7 @@ from riskloom.functions.columns import confidence, risk_level, sha256_hex
 from riskloom.operators import explain, metrics, prepare
 from riskloom.operators.model import (StackedModel, StackParams, assemble, fit_base_learner, fit_neural,
                                       fit_stack, score_with)
-from riskloom.session import job_path, output_root
+from riskloom.session import job_path, output_root, stored
 from riskloom.sources import feature_store as fs
 from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, read_table
 
@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 MODEL_VERSION = "v1.1.0"
 TRAIN_START, TRAIN_END = "2024-03-01", "2024-06-01"
+BACK_TEST_AS_OF = "2024-06-15 00:00:00"
 FEATURES = fs.MODEL_FEATURES
 
 
@@ -237,6 +238,32 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         "prediction_timestamp")
 
 
+def score_as_of(run: ModelRun, rows: DataFrame, events: DataFrame, as_of: str) -> DataFrame:
+    """Every customer's score from the feature rows known at ``as_of``, and the outcome that followed.
+
+    A row is known once it is both dated and written, so later restatements
+    are not used. The outcome is the customer's earliest label dated after that
+    day, null if there is none.
+    """
+    until = F.lit(as_of).cast("timestamp_ntz")
+    known = rows.where((F.col("feature_timestamp") <= until) & (F.col("created_at") <= until))
+    scored = score_latest(run, prepare.as_double_features(fs.latest_features(known), FEATURES))
+    outcomes = (fs.labels_once(events).where(F.col("event_date") > F.to_date(until)).groupBy("customer_id")
+                .agg(F.min("event_date").alias("outcome_date"), F.min_by("is_default", "event_date").alias("is_default")))
+    return scored.join(outcomes, "customer_id", "left").select(
+        "customer_id", "feature_timestamp", "risk_score", "risk_level", "confidence", "model_version",
+        "outcome_date", "is_default")
+
+
+def score_customers_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test of the default model as of 2024-06-15; logs AUC, KS and Gini of the known outcomes."""
+    scored = stored(score_as_of(ModelRun(spark, data_dir), read_table(spark, data_dir, FEATURE_ROWS),
+                                read_table(spark, data_dir, DEFAULT_EVENTS), BACK_TEST_AS_OF), "back_test")
+    with_outcome = scored.where("is_default IS NOT NULL").withColumn("label", F.col("is_default").cast("int"))
+    log.info("back-test as of %s: %s", BACK_TEST_AS_OF, evaluate(with_outcome))
+    return scored
+
+
 PREDICTION_LOG_COLUMNS = (["prediction_id", "customer_id", "prediction_timestamp", "risk_score",
                            "risk_level", "model_version", "feature_version"]
                           + [c for k in range(1, 6)
