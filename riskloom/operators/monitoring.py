@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.columns import clean_id, epoch_micros, nan_to_null, sha256_hex
-from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.quantiles import VALUE_RANGES, exact_quantiles, with_value_range
 from riskloom.session import stored
 from riskloom.sources.feature_store import FEATURE_COLUMNS, latest_per_key
 from riskloom.sources.transactions import valid_time
@@ -26,7 +26,6 @@ PSI_FLOOR = 1e-4
 PSI_DRIFT_ABOVE = 0.2
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 SUMMARY_QUANTILES = [0.25, 0.5, 0.75, 0.99]
-VALUE_RANGES = 1024
 
 
 def dedup_rows(rows: DataFrame) -> DataFrame:
@@ -123,21 +122,15 @@ def ks_distance(values: DataFrame, group_col: str = "feature_name",
 
     The empirical distribution functions are compared at every distinct
     value. Running counts are built per group without one task per group:
-    values are cut into ``ranges`` equal-width ranges between the group's
-    minimum and maximum, range totals give offsets (at most ``ranges`` rows per
-    group), and running sums are taken within each range.
+    values are cut into ``ranges`` of about equal size, range totals give offsets
+    (at most ``ranges`` rows per group), and running sums are taken within each range.
     """
     g = group_col
     per = values.groupBy(g, "value").agg(
         F.sum(F.when(F.col("period") == "baseline", 1).otherwise(0)).alias("_b"),
         F.sum(F.when(F.col("period") == "current", 1).otherwise(0)).alias("_c"))
-    span = per.groupBy(g).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                              F.sum("_b").alias("_nb"), F.sum("_c").alias("_nc"))
-    per = per.join(F.broadcast(span), g)
-    width = F.col("_hi") - F.col("_lo")
-    rng = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * ranges),
-                                    F.lit(ranges - 1))).otherwise(F.lit(0)).cast("int")
-    per = per.withColumn("_r", rng)
+    sizes = per.groupBy(g).agg(F.sum("_b").alias("_nb"), F.sum("_c").alias("_nc"))
+    per = with_value_range(per, [g], ranges).withColumnRenamed("range", "_r").join(sizes, g)
     tot = per.groupBy(g, "_r").agg(F.sum("_b").alias("_rb"), F.sum("_c").alias("_rc"))
     ow = Window.partitionBy(g).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     off = (tot.withColumn("_ob", F.coalesce(F.sum("_rb").over(ow), F.lit(0)))
