@@ -154,17 +154,6 @@ def point_in_time_join(labels: DataFrame, rows: DataFrame,
                       *[F.col(f"_asof.{c}").alias(c) for c in feature_cols])
 
 
-def merge_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into a latest-row table keyed by customer_id.
-
-    An incoming row replaces the stored row when its (feature_timestamp,
-    created_at) is greater; otherwise it is ignored. The merge is idempotent
-    and order-free: merging the same rows again, or in another grouping,
-    gives the same table.
-    """
-    return latest_features(table.unionByName(batch))
-
-
 def _read_state(spark: SparkSession, state_path: str) -> str | None:
     try:
         rows = spark.read.json(state_path).collect()
