@@ -1,134 +1,241 @@
 """Quality rules: simple text statistics and language-model perplexity.
 
-The language model predicts each character from the three before it, with
-characters folded to 64 symbols. Spark counts the n-grams of reference texts per
-language. Interpolated modified Kneser-Ney smoothing turns the counts into one
-sorted array of n-gram hashes per order, with a log probability for each; a
-language has at most 64**4 n-grams, which bounds what is broadcast. A document is
-rejected when its perplexity lies outside its language's band.
+The language model predicts each word from the two before it, with interpolated
+modified Kneser-Ney smoothing. Spark counts the n-grams of the reference texts per
+language and computes the model as a table, which grows with the reference and is
+never held in one place. In back-off form, the log probability of a text is a sum of
+one value per n-gram, with 0 for n-grams that the model lacks. So texts send the
+hashes of their n-grams to the hash range that holds the values, sorted by hash, and
+only sums per text come back.
+
+Each text is judged by a model of the other half of the reference texts (halves are
+dealt by a hash of the text), so no text is judged by a model that has seen it. A
+document is rejected when its perplexity lies outside its language's band.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from riskloom.llm.tables import stored
 
-ORDER = 4
-BITS = 6
+ORDER = 3
 SLICE_BYTES = 1 << 21
+RANGE_ROWS = 1 << 21
 NOISE_SYMBOLS = b"#*$%&|<>"
+#: Letters of scripts written without spaces; each counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+TEXT_START, TEXT_END = np.uint64(1), np.uint64(2)
+PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
+                                 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
+WORDS = [f"w{k}" for k in range(ORDER)]
+
+
+def chained_hash(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of one more long column, after columns that hash to ``seed``."""
+    def turned(x, bits):
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    h = (seed + PRIMES[4] + np.uint64(8)) ^ (turned(values * PRIMES[1], 31) * PRIMES[0])
+    h = turned(h, 27) * PRIMES[0] + PRIMES[3]
+    h = (h ^ (h >> np.uint64(33))) * PRIMES[1]
+    h = (h ^ (h >> np.uint64(29))) * PRIMES[2]
+    return h ^ (h >> np.uint64(32))
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and the number of words of each text."""
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, f"({UNSPACED})", r" \1 ")
+    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
+    coded = words.flatten().dictionary_encode()
+    names = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(names, categorize=False)[coded.indices.to_numpy()] if len(names) else np.zeros(0, np.uint64)
+    filled = coded.indices.to_numpy() != (coded.dictionary.index("").as_py() if len(names) else -1)
+    lengths = np.diff(words.offsets.to_numpy())
+    of_text = np.repeat(np.arange(len(texts)), lengths)
+    return hashes[filled], np.bincount(of_text[filled], minlength=len(texts))
+
+
+class Grams:
+    """The n-grams of some texts: ``keys[k]`` has the hash of the k + 1 words up to each position.
+
+    Each text stands between ``ORDER - 1`` start marks and an end mark. ``text`` and
+    ``place`` tell which text a position belongs to and where in it.
+    """
 
-
-def _symbol_table() -> np.ndarray:
-    """Symbol of each code point: a-z, capitals, digits, white space, common marks, others by hash."""
-    points = np.arange(0x110000)
-    table = (40 + points % 23).astype(np.uint8)
-    table[ord("a"):ord("z") + 1] = np.arange(1, 27)
-    table[[i for i in range(0x3000) if chr(i).isupper()]] = 27
-    table[ord("0"):ord("9") + 1] = 28
-    table[[9, 10, 11, 12, 13]], table[32] = 29, 30
-    for k, mark in enumerate(".,;:'\"-!?"):
-        table[ord(mark)] = 31 + k
-    return table
-
-
-SYMBOLS = _symbol_table()
-
-
-def grams(text: bytes) -> np.ndarray:
-    """The n-gram that ends at each character, as an integer; texts start with padding."""
-    points = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int64), SYMBOLS[points].astype(np.int64)])
-    n = len(points)
-    return sum(symbols[k:k + n] << BITS * (ORDER - 1 - k) for k in range(ORDER))
-
-
-def count_grams(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """Occurrences of each n-gram in each language: ``lang``, ``gram``, ``n``."""
-    rows = docs.select(F.coalesce(docs[lang_col], F.lit("")).alias("lang"),
-                       F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text"))
+    def __init__(self, texts: pa.Array, models: np.ndarray):
+        words, self.lengths = split_words(texts)
+        sizes = self.lengths + ORDER
+        first = np.cumsum(sizes) - sizes
+        self.text = np.repeat(np.arange(len(texts)), sizes)
+        self.place = np.arange(len(self.text)) - first[self.text]
+        self.words = np.full(len(self.text), TEXT_START)
+        self.words[self.place == sizes[self.text] - 1] = TEXT_END
+        self.words[(self.place >= ORDER - 1) & (self.place < sizes[self.text] - 1)] = words
+        seed = chained_hash(models.view(np.uint64), np.full(len(models), 42, np.uint64))[self.text]
+        self.keys = [chained_hash(self.words, seed)]
+        for _ in range(ORDER - 1):
+            self.keys.append(chained_hash(self.words, np.concatenate([seed[:1], self.keys[-1][:-1]])))
+
+
+def in_slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have about SLICE_BYTES together."""
+    ends = np.cumsum(pc.binary_length(batch.column(text_at)).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def count_grams(rows: DataFrame) -> DataFrame:
+    """Occurrences of each longest n-gram in the texts of each model: ``model``, its words, ``n``."""
+    names = ["model", *WORDS, "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        def counted(lang, waiting):
-            gram, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n)],
-                names=["lang", "gram", "n"])
-
         for batch in batches:
-            waiting: dict[str, list[np.ndarray]] = {}
-            sizes: dict[str, int] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = grams(text.as_py())
-                waiting.setdefault(lang, []).append(own)
-                sizes[lang] = sizes.get(lang, 0) + len(own)
-                if sizes[lang] > SLICE_BYTES:
-                    yield counted(lang, waiting.pop(lang))
-                    sizes.pop(lang)
-            for lang, rest in waiting.items():
-                yield counted(lang, rest)
-
-    return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class KneserNey:
-    """Sorted n-gram arrays from the longest order down, their log probabilities, and back-off weights."""
-
-    keys: list[np.ndarray]
-    log_p: list[np.ndarray]
-    contexts: list[np.ndarray]
-    log_backoff: list[np.ndarray]
-
-    def log_probability(self, gram: np.ndarray) -> np.ndarray:
-        result = np.zeros(len(gram))
-        open_ = np.arange(len(gram))
-        for level, (keys, log_p) in enumerate(zip(self.keys, self.log_p)):
-            own = gram[open_] & ((1 << BITS * (ORDER - level)) - 1)
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            found = keys[at] == own
-            result[open_[found]] += log_p[at[found]]
-            open_, own = open_[~found], own[~found]
-            if not len(open_):
-                return result
-            context = own >> BITS
-            at = np.minimum(np.searchsorted(self.contexts[level], context), len(self.contexts[level]) - 1)
-            known = self.contexts[level][at] == context
-            result[open_[known]] += self.log_backoff[level][at[known]]
-        result[open_] -= np.log(1 << BITS)
-        return result
-
-
-def fit_kneser_ney(gram: np.ndarray, n: np.ndarray) -> KneserNey:
-    """Interpolated modified Kneser-Ney estimates from the counts of the longest n-grams."""
-    levels = []
-    order = np.argsort(gram)
-    keys, counts = gram[order], n[order]
-    for length in range(ORDER, 0, -1):
-        levels.append((keys, counts))
-        if length > 1:  # shorter n-grams count the different characters seen before them
-            keys, counts = np.unique(keys & ((1 << BITS * (length - 1)) - 1), return_counts=True)
-    lower_keys, lower_p = np.zeros(1, np.int64), np.full(1, 1.0 / (1 << BITS))
-    out = []
-    for keys, counts in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [1, 1, 2, 3])
-        discount = np.minimum(discounts[np.minimum(counts, 3)], counts * 0.95)
-        contexts, member = np.unique(keys >> BITS, return_inverse=True)
-        total = np.bincount(member, counts)
-        backoff = np.bincount(member, discount) / total
-        lower = keys & ((1 << BITS * len(out)) - 1) if out else np.zeros(len(keys), np.int64)
-        p = (counts - discount) / total[member] + backoff[member] * lower_p[np.searchsorted(lower_keys, lower)]
-        out.append((keys, np.log(p), contexts, np.log(backoff)))
-        lower_keys, lower_p = keys, p
-    return KneserNey(*(list(column) for column in zip(*reversed(out))))
+            for part in in_slices(batch, 1):
+                models = part.column(0).to_numpy()
+                grams = Grams(part.column(1), models)
+                ends = np.flatnonzero((grams.place >= ORDER - 1) & (grams.lengths[grams.text] > 0))
+                _, at, n = np.unique(grams.keys[-1][ends], return_index=True, return_counts=True)
+                at = ends[at]
+                words = [grams.words[at - back].view(np.int64) for back in range(ORDER - 1, -1, -1)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (models[grams.text[at]], *words, n))), names=names)
+
+    return (rows.select("model", "text").mapInArrow(count, ", ".join(f"{name} long" for name in names))
+            .groupBy("model", *WORDS).agg(F.sum("n").alias("n")))
+
+
+def fit_kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Interpolated modified Kneser-Ney estimates from the counts of the longest n-grams.
+
+    Returns (``key``, ``value``) and (``model``, ``log_unknown``). An n-gram's key is the
+    ``xxhash64`` of its model and words. Its values add up to the log of how much more
+    likely its last word is after the others than by backing off, plus the log of its
+    weight when longer n-grams back off to it. ``log_unknown`` is for any word.
+    """
+    levels = [stored(counts, "ngram_counts")]
+    for length in range(ORDER - 1, 0, -1):  # shorter n-grams count the different words seen before them
+        levels.append(stored(levels[-1].groupBy("model", *WORDS[-length:]).agg(F.count(F.lit(1)).alias("n")),
+                             "ngram_counts"))
+    values, lower, unknown = [], None, None
+    for level in reversed(levels):
+        words = [name for name in level.columns if name in WORDS]
+        seen = [F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)]
+        y = F.expr("n1 / (n1 + 2 * n2)")
+        steps = [F.least(F.greatest(k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}"), F.lit(0.05)), F.lit(0.95 * k))
+                 .alias(f"d{k}") for k in (1, 2, 3)]
+        discounts = stored(level.groupBy("model").agg(*seen).select("model", *steps), "discounts")
+        level = level.join(F.broadcast(discounts), "model").select(
+            "model", *words, "n", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2"))
+            .otherwise(F.col("d3")).alias("discount"))
+        context = stored(level.groupBy("model", *words[:-1]).agg(
+            F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight"),
+            F.count(F.lit(1)).alias("n_words")), "ngram_contexts")
+        if lower is None:
+            unknown = context.select("model", F.log(F.col("weight") / (F.col("n_words") + 1)).alias("log_unknown"))
+            level = level.join(F.broadcast(context), "model").withColumn("p_lower", 1 / (F.col("n_words") + 1))
+        else:
+            values.append(context.select(F.xxhash64("model", *words[:-1]).alias("key"), F.log("weight").alias("value")))
+            level = level.join(context, ["model", *words[:-1]]).join(lower, ["model", *words[1:]])
+        own, rest = (F.col("n") - F.col("discount")) / F.col("total"), F.col("weight") * F.col("p_lower")
+        level = level.select("model", *words, (own + rest).alias("p"), F.log1p(own / rest).alias("value"))
+        if len(words) < ORDER:
+            level = stored(level, "ngram_values")
+            lower = level.select("model", *words, F.col("p").alias("p_lower"))
+        values.append(level.select(F.xxhash64("model", *words).alias("key"), "value"))
+    table = values[0]
+    for more in values[1:]:
+        table = table.unionByName(more)
+    return stored(table, "language_models"), unknown
+
+
+def log_likelihoods(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Per ``text_key``: the summed values of its n-grams (``gain``), and its words and end marks (``n``).
+
+    Texts without words are left out. Equal texts are summed together, in both columns.
+    """
+    spark = rows.sparkSession
+    n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), values.count() // RANGE_ROWS + 1)
+    bounds = np.array([(k << 64) // n_ranges for k in range(1, n_ranges)], np.uint64)
+    names = ["part", "is_text", "keys", "items", "text_keys"]
+    schema = "part int, is_text int, keys binary, items binary, text_keys binary"
+
+    def dealt(keys, items, text_keys):
+        """One row for each hash range, with its keys in order."""
+        order = np.argsort(keys)
+        keys, items = keys[order], items[order]
+        cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
+        filled = [k for k in range(n_ranges) if cuts[k] < cuts[k + 1]]
+        n = len(filled)
+        return pa.RecordBatch.from_arrays([
+            pa.array(filled, pa.int32()), pa.array([int(text_keys is not None)] * n, pa.int32()),
+            pa.array([keys[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()),
+            pa.array([items[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()),
+            pa.array([text_keys] * n, pa.binary())], names=names)
+
+    def model_rows(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            size += len(batch)
+            if size > SLICE_BYTES:
+                yield dealt(*map(np.concatenate, zip(*waiting)), None)
+                waiting, size = [], 0
+        if waiting:
+            yield dealt(*map(np.concatenate, zip(*waiting)), None)
+
+    def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_slices(batch, 1):
+                grams = Grams(part.column(1), part.column(0).to_numpy())
+                filled = grams.lengths[grams.text] > 0
+                # Shorter n-grams also count where only start marks end, as they begin the first word's context.
+                at = [np.flatnonzero(filled & (grams.place >= ORDER - 1 - (k < ORDER - 1))) for k in range(ORDER)]
+                items = [2 * grams.text[own] for own in at]
+                items[0] += grams.place[at[0]] >= ORDER - 1  # odd: counts as a predicted word
+                yield dealt(np.concatenate([keys[own] for keys, own in zip(grams.keys, at)]),
+                            np.concatenate(items).astype(np.int32),
+                            part.column(2).to_numpy().tobytes())
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        current, waiting, keys, sums = None, [], None, None
+        for batch in batches:
+            for part, is_text, own, items, text_keys in zip(*batch.columns):
+                if part.as_py() != current:
+                    current, waiting, keys = part.as_py(), [], None
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                if not is_text.as_py():
+                    waiting.append((own, np.frombuffer(items.as_buffer(), np.float64)))
+                    continue
+                if keys is None:
+                    known, value = map(np.concatenate, zip(*waiting)) if waiting else (np.zeros(1, np.uint64), np.zeros(1))
+                    order, waiting = np.argsort(known), []
+                    keys, first = np.unique(known[order], return_index=True)
+                    sums = np.add.reduceat(value[order], first)
+                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                texts = np.frombuffer(text_keys.as_buffer(), np.int64)
+                items = np.frombuffer(items.as_buffer(), np.int32)
+                gain = np.bincount(items >> 1, np.where(keys[at] == own, sums[at], 0.0), len(texts))
+                n = np.bincount(items[items % 2 == 1] >> 1, minlength=len(texts))
+                hit = np.flatnonzero((gain != 0) | (n > 0))
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (texts[hit], gain[hit], n[hit]))),
+                                                 names=["text_key", "gain", "n"])
+
+    dealt_rows = (values.mapInArrow(model_rows, schema)
+                  .unionByName(rows.select("model", "text", "text_key").mapInArrow(text_rows, schema))
+                  .repartitionById(n_ranges, F.col("part")).sortWithinPartitions("part", "is_text"))
+    return (dealt_rows.mapInArrow(look_up, "text_key long, gain double, n long")
+            .groupBy("text_key").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n")))
 
 
 def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
@@ -161,49 +268,53 @@ def quality_verdicts(docs: DataFrame, reference: DataFrame, *, id_col: str = "do
     """Judge every whole text by statistics and by its perplexity.
 
     ``reference`` holds trusted texts with the same columns; all of them are counted.
-    A language's band runs from the ``tail`` quantile of its reference perplexities,
-    divided by ``slack``, to the matching upper quantile times ``slack``. Result, one
+    A language's band runs from the ``tail`` quantile of the perplexities of its reference
+    texts of ``min_words`` or more, divided by ``slack``, to the matching upper quantile times ``slack``. Result, one
     row per input row: ``doc_id``, the statistics, ``base_failed``, ``perplexity``
     and ``kept``.
 
-    Null and empty texts have no words and fail. A language without reference texts,
-    or a null one, has a band only if the reference has such rows; otherwise the
-    statistics alone decide. Repeated rows are judged alike; other columns are ignored.
+    Null and empty texts have no words and fail. A null language is one of its own.
+    Where a language has no reference texts in the other half, perplexity is null and
+    the statistics alone decide. Repeated rows are judged alike; other columns are ignored.
     """
-    spark = docs.sparkSession
-    counts = count_grams(reference, lang_col, text_col).toPandas()  # at most 64**4 rows a language
-    models = spark.sparkContext.broadcast({
-        lang: fit_kneser_ney(own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in counts.groupby("lang")})
-
-    def scored(table: DataFrame, *, statistics: bool) -> DataFrame:
-        rows = table.select(table[id_col].alias("doc_id"), F.coalesce(table[lang_col], F.lit("")).alias("lang"),
-                            F.coalesce(table[text_col], F.lit("")).cast("binary").alias("text"))
-        extra = STATISTICS if statistics else ()
-        schema = T.StructType([rows.schema["doc_id"], rows.schema["lang"],
-                               *[T.StructField(name, T.LongType()) for name in extra],
-                               T.StructField("perplexity", T.DoubleType())])
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            for batch in batches:
-                found, perplexity = [], []
-                for lang, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                    text = text.as_py()
-                    model = models.value.get(lang)
-                    perplexity.append(float(np.exp(-model.log_probability(grams(text)).mean()))
-                                      if model and text else None)
-                    if statistics:
-                        found.append(text_statistics(text))
-                columns = [pa.array(column, pa.int64()) for column in zip(*found)] if found else [
-                    pa.array([], pa.int64()) for _ in extra]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns,
-                                                  pa.array(perplexity, pa.float64())], names=schema.names)
-
-        return rows.mapInArrow(score, schema)
-
-    bands = (scored(reference, statistics=False).groupBy("lang")
+    def keyed(table: DataFrame, *more, other_half: bool = False) -> DataFrame:
+        text = F.make_valid_utf8(F.coalesce(table[text_col], F.lit("")))
+        rows = table.select(*more, F.coalesce(table[lang_col], F.lit("")).alias("lang"), text.alias("text"))
+        rows = rows.withColumn("text_key", F.xxhash64("lang", "text"))
+        return rows.withColumn("model", F.xxhash64("lang", F.pmod(F.col("text_key") + int(other_half), F.lit(2))))
+
+    rows, trusted = keyed(docs, docs[id_col].alias("doc_id")), keyed(reference)
+    values, unknown = fit_kneser_ney(count_grams(keyed(reference, other_half=True)))
+    names = ["model", "text", "text_key"]
+    judged = rows.select(names)
+    if not trusted.join(rows.select("text_key"), "text_key", "left_anti").select("text_key").isEmpty():
+        judged = judged.unionByName(trusted.select(names))
+    likelihoods = stored(log_likelihoods(judged, values), "log_likelihoods")
+    unknown = F.broadcast(stored(unknown, "unknown_words"))
+    perplexity = F.exp(-(F.col("log_unknown") + F.col("gain") / F.col("n"))).alias("perplexity")
+
+    def with_perplexity(table: DataFrame) -> DataFrame:
+        return (table.join(likelihoods, "text_key", "left").join(unknown, "model", "left")
+                .select(*[name for name in table.columns if name not in ("text_key", "model")], perplexity))
+
+    schema = T.StructType([*(rows.schema[name] for name in ("doc_id", "lang", "text_key", "model")),
+                           *[T.StructField(name, T.LongType()) for name in STATISTICS]])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            found = [text_statistics(text.as_py()) for text in batch.column(4)]
+            columns = [pa.array(column, pa.int64()) for column in zip(*found)] if found else [
+                pa.array([], pa.int64()) for _ in STATISTICS]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], names=schema.names)
+
+    # Shorter texts fail anyway, and their averages scatter too widely to set a band.
+    long_enough = likelihoods.where(F.col("n") > min_words).select("text_key")
+    bands = (with_perplexity(trusted.select("lang", "text_key", "model").join(long_enough, "text_key", "left_semi"))
+             .groupBy("lang")
              .agg((F.percentile_approx("perplexity", tail, 10_000) / slack).alias("low"),
                   (F.percentile_approx("perplexity", 1 - tail, 10_000) * slack).alias("high")))
+    measured = rows.select("doc_id", "lang", "text_key", "model", F.col("text").cast("binary")).mapInArrow(measure, schema)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     inside = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
-    return (scored(docs, statistics=True).join(stored(bands, "perplexity_bands"), "lang", "left")
+    return (with_perplexity(measured).join(stored(bands, "perplexity_bands"), "lang", "left")
             .select("doc_id", *STATISTICS, failed.alias("base_failed"), (~failed & inside).alias("kept"), "perplexity"))
