@@ -9,7 +9,7 @@ from riskloom.llm.jaccard_join import near_duplicates
 from riskloom.llm.jobs import good_documents, tokenizer_path
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality import quality_verdicts
-from riskloom.llm.secrets import find_secrets
+from riskloom.llm.secrets import mask_secrets
 from riskloom.llm.tables import read_documents, stored
 
 
@@ -37,8 +37,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a password, key or token."""
-    return _without(docs, find_secrets(docs).select(F.col("doc_id").alias("dropped_id")))
+    """Mask passwords, keys and tokens; the rest of each text stays."""
+    return mask_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

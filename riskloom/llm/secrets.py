@@ -160,3 +160,31 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, *,
             .where(F.col("value_length") >= minimum[F.col("kind")])
             .select("doc_id", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
             .distinct())
+
+
+def mask_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES, *, text_col: str = "text",
+                 mask: str = "[secret]") -> DataFrame:
+    """The same rows with every secret in their texts replaced by ``mask``; overlapping ones share a mask.
+
+    Secrets are matched to rows by a digest of the text, so ids may be null or repeated.
+    """
+    digest = F.sha2(F.col(text_col).cast("binary"), 256)
+    spans = (find_secrets(docs.select(digest.alias("digest"), text_col), rules, id_col="digest", text_col=text_col)
+             .groupBy(F.col("doc_id").alias("secret_digest"))
+             .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("secret_spans")))
+    text = F.col(text_col)
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(done: Column, span: Column) -> Column:
+        at, start, end = done["at"], span["start"].cast("long"), span["end"].cast("long")
+        clear = F.substring(text, (at + 1).cast("int"), (start - at).cast("int"))
+        fresh = (start >= at) & (end > at)
+        return F.struct(F.greatest(at, end).alias("at"),
+                        F.when(fresh, F.concat(done["parts"], F.array(clear, F.lit(mask)))).otherwise(done["parts"]).alias("parts"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(F.array_join(done["parts"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
+
+    masked = F.when(F.col("secret_spans").isNull(), text).otherwise(F.aggregate("secret_spans", begin, add, finish))
+    return (docs.join(stored(spans, "secret_spans"), digest == F.col("secret_digest"), "left")
+            .select(*[masked.alias(name) if name == text_col else docs[name] for name in docs.columns]))
