@@ -1,142 +1,64 @@
 """Trailing-window features per event on the transaction stream.
 
-Analytic windows are not available on streams, so each customer's recent
-events are kept in state by ``applyInPandasWithState``. Events wait in state
-until the watermark passes their time; then no earlier event can still
-arrive, and each is emitted with the same frame semantics as the batch
-operator (``riskloom.operators.temporal``): the customer's events with time
-in ``(t - w, t]`` and ``(time, id)`` not after the event's. State keeps the
-events of the longest window before the last emitted one, plus the window
-counts of the last emitted event for the velocity features. The whole-history
-z-score needs future events and is not computed on the stream.
+A late event changes the features of its customer's later events. So transactions
+are kept in a table, and each micro-batch computes the customers that it touches
+again, from the earliest touched time on, with the batch operator
+(``riskloom.operators.temporal``). The whole-history z-score would change every row
+of a customer with each event and is not computed on the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from riskloom.operators.temporal import DAY_SECONDS, parse_windows
-from riskloom.streaming.messages import ntz_of, with_event_ts
-
-STATE_SCHEMA = ("t array<long>, id array<string>, amt array<double>, done array<boolean>, "
-                "prev_n array<long>")
-
-
-def output_schema(windows: Sequence[tuple[str, int]]) -> str:
-    cols = ["transaction_id string", "customer_id string", "event_ts timestamp"]
-    for name, s in windows:
-        cols += [f"txn_count_{name} long", f"txn_velocity_change_{name} double",
-                 f"avg_amount_{name} double", f"max_amount_{name} double",
-                 f"std_amount_{name} double", f"total_amount_{name} double",
-                 f"spending_cv_{name} double"]
-        if s >= DAY_SECONDS:
-            cols += [f"weekend_ratio_{name} double", f"night_ratio_{name} double"]
-    cols += ["hour_of_day int", "day_of_week int", "day_of_month int", "is_weekend int",
-             "is_night int", "is_business_hours int"]
-    return ", ".join(cols)
-
-
-def _calendar(us: np.ndarray) -> dict[str, np.ndarray]:
-    ts = pd.to_datetime(us, unit="us")
-    hour = ts.hour.to_numpy()
-    dow = ts.dayofweek.to_numpy()
-    return {"hour_of_day": hour, "day_of_week": dow, "day_of_month": ts.day.to_numpy(),
-            "is_weekend": (dow >= 5).astype(int), "is_night": ((hour >= 22) | (hour <= 5)).astype(int),
-            "is_business_hours": ((hour >= 9) & (hour <= 17)).astype(int)}
-
-
-def make_state_fn(windows: Sequence[tuple[str, int]]):
-    wins = list(windows)
-    max_us = max(s for _, s in wins) * 1_000_000
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            t, ids, amt, done, prev_n = state.get
-            t, ids, amt, done = list(t), list(ids), list(amt), list(done)
-            prev_n = list(prev_n) if prev_n is not None else None
-        else:
-            t, ids, amt, done, prev_n = [], [], [], [], None
-        for pdf in batches:
-            t += [int(x) for x in pdf["_us"]]
-            ids += [str(x) for x in pdf["transaction_id"]]
-            amt += [float(x) if x == x else float("nan") for x in pdf["amount"]]
-            done += [False] * len(pdf)
-        if not t:
-            return
-        order = sorted(range(len(t)), key=lambda i: (t[i], ids[i]))
-        t = np.array([t[i] for i in order], dtype=np.int64)
-        ids = [ids[i] for i in order]
-        amt = np.array([amt[i] for i in order], dtype=float)
-        done = np.array([done[i] for i in order], dtype=bool)
-        wm = state.getCurrentWatermarkMs() * 1000
-        ready = (~done) & (t <= wm)
-        cal_all = _calendar(t)
-        wk_all, nt_all = cal_all["is_weekend"], cal_all["is_night"]
-        rows = []
-        for r in np.nonzero(ready)[0]:
-            row = {"transaction_id": ids[r], "customer_id": key[0],
-                   "event_ts": pd.Timestamp(int(t[r]), unit="us")}
-            n_now = []
-            for (name, s) in wins:
-                lo = t[r] - s * 1_000_000
-                sel = np.arange(0, r + 1)
-                sel = sel[t[sel] > lo]
-                n = len(sel)
-                n_now.append(n)
-                vals = amt[sel]
-                vals = vals[~np.isnan(vals)]
-                total = float(vals.sum()) if len(vals) else None
-                mean = float(vals.mean()) if len(vals) else None
-                std = float(vals.std(ddof=1)) if len(vals) >= 2 else 0.0
-                row[f"txn_count_{name}"] = n
-                row[f"avg_amount_{name}"] = mean
-                row[f"max_amount_{name}"] = float(vals.max()) if len(vals) else None
-                row[f"std_amount_{name}"] = std
-                row[f"total_amount_{name}"] = total
-                row[f"spending_cv_{name}"] = (0.0 if mean is None else 1.0 if mean == 0
-                                              else std / mean)
-                if s >= DAY_SECONDS:
-                    row[f"weekend_ratio_{name}"] = float(wk_all[sel].mean())
-                    row[f"night_ratio_{name}"] = float(nt_all[sel].mean())
-            for i, (name, _) in enumerate(wins):
-                prev = prev_n[i] if prev_n is not None else 1
-                row[f"txn_velocity_change_{name}"] = (n_now[i] - prev) / prev
-            prev_n = n_now
-            for c in ("hour_of_day", "day_of_week", "day_of_month", "is_weekend", "is_night",
-                      "is_business_hours"):
-                row[c] = int(cal_all[c][r])
-            rows.append(row)
-            done[r] = True
-        last_done = t[done].max() if done.any() else None
-        keep = np.ones(len(t), dtype=bool)
-        if last_done is not None:
-            keep = (~done) | (t > last_done - max_us)
-        t, amt, done = t[keep], amt[keep], done[keep]
-        ids = [i for i, k in zip(ids, keep) if k]
-        state.update((t.tolist(), ids, amt.tolist(), done.tolist(), prev_n))
-        pending = t[~done]
-        if len(pending):
-            state.setTimeoutTimestamp(int(pending.min() // 1000))
-        if rows:
-            yield pd.DataFrame(rows)
-
-    return fn
-
-
-def stream_trailing_features(valid_txns: DataFrame, windows=None, delay: str = "7 days"
-                             ) -> DataFrame:
-    """Per-event trailing features of a stream of valid, parsed transactions."""
-    wins = parse_windows(windows)
-    df = with_event_ts(valid_txns).withColumn("_us", F.unix_micros("event_ts"))
-    df = (df.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["transaction_id"])
-          .select("customer_id", "transaction_id", "amount", "_us", "event_ts"))
-    out = df.groupBy("customer_id").applyInPandasWithState(
-        make_state_fn(wins), output_schema(wins), STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    return out.withColumn("txn_time", ntz_of(F.col("event_ts"))).drop("event_ts")
+from pyspark.sql.streaming import StreamingQuery
+
+from riskloom.operators.temporal import trailing_features
+from riskloom.session import checkpoint_root
+from riskloom.sources.feature_store import latest_per_key
+from riskloom.streaming.messages import CLEAN_COLUMNS, MESSAGE_ORDER, merge_into_buckets, parse_messages
+
+FAMILIES = ("count", "velocity", "amount", "volatility", "calendar", "pattern")
+
+
+def start_trailing_features(spark: SparkSession, messages: DataFrame, table_path: str, checkpoint_path: str,
+                            windows: Iterable[str | tuple[str, int]] | None = None, n_buckets: int = 16,
+                            available_now: bool = True) -> StreamingQuery:
+    """Trailing features of every valid transaction of the topic, however late it comes.
+
+    All copies of a transaction are kept beside the result (``table_path`` +
+    ``_transactions``); the one with the smallest (kafka_partition, msg_offset) counts.
+    When it replaces another copy, that copy's customer is computed again too.
+    Replays change nothing.
+    """
+    checkpoint_root(spark)
+    copies_path = table_path.rstrip("/") + "_transactions"
+    order = [F.col(c).asc() for c in MESSAGE_ORDER]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            merge_into_buckets(spark, batch, copies_path, ["transaction_id", *MESSAGE_ORDER], order, n_buckets)
+            copies = spark.read.parquet(copies_path)
+            touched = (copies.join(batch.select("transaction_id"), "transaction_id", "left_semi")
+                       .groupBy("customer_id").agg(F.min("txn_time").alias("_from")))
+            txns = latest_per_key(copies, ["transaction_id"], order).join(touched, "customer_id")
+            features = (trailing_features(txns, windows, FAMILIES, keep_columns=["_from"])
+                        .where(F.col("txn_time") >= F.col("_from")).drop("_from")
+                        .withColumn("_batch", F.lit(batch_id).cast("long")))
+            merge_into_buckets(spark, features, table_path, ["transaction_id"], [F.col("_batch").desc()], n_buckets)
+        finally:
+            batch.unpersist()
+
+    valid = parse_messages(messages).filter(F.col("valid")).select(*CLEAN_COLUMNS, *MESSAGE_ORDER)
+    writer = valid.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def features_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).drop("_bucket", "_batch")
