@@ -13,27 +13,36 @@ from riskloom.llm.secrets import mask_secrets
 from riskloom.llm.tables import read_documents, stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones (a column ``dropped_id``)."""
-    dropped = stored(dropped.distinct(), "dropped_documents")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key``: their id or, where that is null, a negative number made from the text."""
+    made = F.xxhash64("lang", "text").bitwiseOR(F.lit(-2**63))
+    return docs.withColumn("row_key", F.coalesce("doc_id", made))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose key is not among the dropped ones (a column ``doc_id``)."""
+    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_key")).distinct(), "dropped_documents")
+    return keyed.join(dropped, keyed["row_key"] == dropped["dropped_key"], "left_anti").drop("row_key")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the text statistics or read unlike good texts of their language."""
-    verdicts = quality_verdicts(docs, good_documents(spark, sf_dir))
-    return _without(docs, verdicts.where("not kept").select(F.col("doc_id").alias("dropped_id")))
+    keyed = _keyed(docs)
+    return _without(keyed, quality_verdicts(keyed, good_documents(spark, sf_dir), id_col="row_key").where("not kept"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the newest document."""
-    return _without(docs, exact_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")))
+    keyed = _keyed(docs)
+    # Copies without an id share their key, so one of them is taken first.
+    keyed = keyed.where("doc_id is not null").unionByName(keyed.where("doc_id is null").dropDuplicates(["row_key"]))
+    return _without(keyed, exact_duplicates(keyed, id_col="row_key").where("not kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")))
+    keyed = _keyed(docs)
+    return _without(keyed, near_duplicates(keyed, id_col="row_key").where("doc_id != component_id"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
