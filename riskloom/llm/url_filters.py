@@ -27,7 +27,7 @@ def url_keys(url: Column, max_depth: int) -> Column:
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.regexp_extract(F.trim(url), r"^[^/]*//[^/?#]*/([^?#]*)", 1)
-    parts = F.filter(F.split(path, "/", max_depth + 1), lambda part: part != "")
+    parts = F.filter(F.split(path, "/"), lambda part: part != "")
     paths = F.transform(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(max_depth))),
                         lambda i: F.concat_ws("/", host, F.slice(parts, 1, i)))
     return F.when(host.isNotNull(), F.array_distinct(F.concat(domains, paths)))
