@@ -583,7 +583,7 @@ def _settle(arcs_df: DataFrame, nodes: DataFrame, resolution: float, total: floa
 
 
 def louvain(vertices: DataFrame, edges: DataFrame, resolution: float = 1.0,
-            min_gain: float = 1e-4) -> tuple[DataFrame, float]:
+            min_gain: float = 1e-7) -> tuple[DataFrame, float]:
     """Weighted Louvain communities (Blondel et al. 2008) of every vertex, ``(v, community_id)``.
 
     Each level repeats local moves: every vertex computes, by a join of the

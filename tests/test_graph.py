@@ -123,6 +123,16 @@ def test_louvain_finds_planted_blocks(spark):
     assert q > singletons
 
 
+def test_louvain_makes_moves_of_small_communities(spark):
+    # Made-up graph: one edge holds nearly all weight, so joining the other three vertices gains about 1e-5.
+    rows = [("C1", "M1", 1e5), ("C2", "M2", 1.0), ("C2", "M3", 1.0)]
+    edges = spark.createDataFrame(rows, "customer_id string, merchant_id string, weight double")
+    verts = spark.createDataFrame([("customer", r[0]) for r in rows] + [("merchant", r[1]) for r in rows],
+                                  "node_type string, id string").distinct()
+    found = {r["v"]: r["community_id"] for r in g.louvain(verts, edges)[0].collect()}
+    assert found["C:C2"] == found["M:M2"] == found["M:M3"] != found["C:C1"] == found["M:M1"]
+
+
 def test_community_stats_of_strongest_merchant(six):
     verts, edges, _, _ = six
     mem = g.strongest_merchant_membership(verts, edges)
