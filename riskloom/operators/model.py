@@ -1,62 +1,55 @@
-"""The stacked default-risk model on Spark ML.
+"""The stacked default-risk model.
 
-Two gradient-boosted tree classifiers are the base learners. Their
-out-of-fold probabilities (5 folds, dealt in turn within each label class)
-train a logistic meta-learner with an L2 penalty; the base learners are then
-refit on all training rows. Missing features are filled with training
-medians, which are saved with the model together with the feature order.
+Two boosted-tree learners are the base. Their out-of-fold probabilities (5 folds,
+dealt in turn within each label class) train a logistic meta-learner with an L2
+penalty; the base learners are also fit on all training rows. Missing features are
+filled with training medians, which are saved with the model together with the feature
+order.
 
-Fitting happens on the cluster (MLlib); only the fitted models, the medians
-and a handful of scalars reach the driver. The fold fits are independent, so
-they are submitted concurrently from a thread pool and share the cluster.
+All twelve learners are fit in one job on the cluster (``operators/boosting``); only
+their trees, the medians and a handful of scalars reach the driver.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       LogisticRegression,
-                                       MultilayerPerceptronClassifier)
+from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from riskloom.operators.boosting import BoosterParams, Forest, fit_boosters, probability, without_fold
 from riskloom.operators.prepare import apply_fill, fit_medians
-from riskloom.session import checkpoint_root
-
-# Defaults are rare, so a leaf needs this many rows before its mean says anything.
-MIN_LEAF_ROWS = 20
-# Base learner a: 500 trees, learning rate 0.05, depth 6, row subsample 0.8.
-LEARNER_A = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 6, "subsamplingRate": 0.8,
-             "minInstancesPerNode": MIN_LEAF_ROWS}
-# Base learner b: 500 trees, learning rate 0.05, depth 8.
-LEARNER_B = {"maxIter": 500, "stepSize": 0.05, "maxDepth": 8, "minInstancesPerNode": MIN_LEAF_ROWS}
+from riskloom.session import stored
+
+# Defaults are rare and the features weak, so leaves are large and each tree sees few features. These values gave the
+# best out-of-fold AUC on the training rows; held-out rows played no part.
+LEARNER_A = BoosterParams(trees=500, rate=0.05, depth=6, row_share=0.8, feature_share=0.4, min_rows=40, l2=10.0)
+LEARNER_B = BoosterParams(trees=500, rate=0.05, depth=8, feature_share=0.4, min_rows=40, l2=10.0)
 # Meta-learner: logistic regression, L2 with inverse strength C = 1, intercept not penalised.
 META_C = 1.0
 N_FOLDS = 5
 # Optional neural base learner: hidden layers of 128, 64 and 32 units.
 NEURAL_HIDDEN = [128, 64, 32]
+NEURAL_ROUNDS = (5, 10, 20, 40, 80)
 
 
-@dataclass
+@dataclass(frozen=True)
 class StackParams:
-    learner_a: dict = field(default_factory=lambda: dict(LEARNER_A))
-    learner_b: dict = field(default_factory=lambda: dict(LEARNER_B))
+    learner_a: BoosterParams = LEARNER_A
+    learner_b: BoosterParams = LEARNER_B
     meta_c: float = META_C
     folds: int = N_FOLDS
-    seed: int = 42
-    parallelism: int = 12
 
     def key(self) -> str:
-        return json.dumps({"a": self.learner_a, "b": self.learner_b, "c": self.meta_c,
-                           "k": self.folds, "s": self.seed}, sort_keys=True)
+        return json.dumps(asdict(self), sort_keys=True)
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -77,9 +70,8 @@ def positions_within(df: DataFrame, group_col: str, order_cols: Sequence[str],
     holds a whole group.
     """
     parts = n_parts or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(parts, group_col, *order_cols)
-              .withColumn("_part", F.spark_partition_id()))
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = stored(df.repartitionByRange(parts, group_col, *order_cols)
+                    .withColumn("_part", F.spark_partition_id()), "ranged_rows")
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_part", group_col).orderBy(*order_cols)) - 1)
     counts = ranged.groupBy("_part", group_col).agg(F.count(F.lit(1)).alias("_n"))
@@ -97,62 +89,6 @@ def assign_folds(train: DataFrame, folds: int = N_FOLDS, label_col: str = "label
     return pos.withColumn("fold", F.pmod(F.col("_pos"), F.lit(folds)).cast("int")).drop("_pos")
 
 
-def _gbt(params: dict, seed: int) -> GBTClassifier:
-    """Boosted trees that checkpoint their running predictions every 10 rounds.
-
-    Without the checkpoints the lineage of the prediction RDD grows with every
-    tree and hundreds of rounds exhaust the driver.
-    """
-    opts = {"checkpointInterval": 10, **params}
-    return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **opts)
-
-
-ROWS_PER_PARTITION = 50_000
-
-
-def boosting_input(data: DataFrame) -> DataFrame:
-    """Training rows on as few partitions as they need, cut off from the plan that made them.
-
-    Every tree level is a Spark job over all partitions, and each task carries the
-    lineage of its rows, so both are kept small.
-    """
-    parts = 1 + data.count() // ROWS_PER_PARTITION
-    return (data.repartition(parts) if parts > 1 else data.coalesce(1)).checkpoint()
-
-
-def fit_gbt(train: DataFrame, params: dict, seed: int, saved_at: str | None = None) -> GBTClassificationModel:
-    """Fit boosted trees on rows from ``boosting_input``.
-
-    With ``saved_at`` the fitted learner is written there at once, and a learner
-    already written there is loaded instead of fitted: training that was
-    interrupted goes on with the learners it still lacks.
-    """
-    if saved_at and is_saved(train.sparkSession, saved_at):
-        return GBTClassificationModel.load(saved_at)
-    model = _gbt({"cacheNodeIds": train.rdd.getNumPartitions() > 1, **params}, seed).fit(train)
-    if saved_at:
-        model.write().overwrite().save(saved_at)
-    return model
-
-
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a learner was written completely; its trees are written last."""
-    try:
-        return bool(spark.read.parquet(f"{path}/data").columns)
-    except AnalysisException:
-        return False
-
-
-def fit_base_learner(train_rows: DataFrame, features: Sequence[str], params: StackParams,
-                     name: str, saved_at: str | None = None) -> GBTClassificationModel:
-    """Base learner ``a`` or ``b`` on all training rows, missing features filled with medians."""
-    checkpoint_root(train_rows.sparkSession)
-    filled = apply_fill(train_rows.select("customer_id", "event_date", "label", *features),
-                        fit_medians(train_rows, list(features)))
-    data = boosting_input(assemble(filled, features).select("label", "features"))
-    return fit_gbt(data, {"a": params.learner_a, "b": params.learner_b}[name], params.seed, saved_at)
-
-
 def meta_regression(n_rows: int, c: float = META_C) -> LogisticRegression:
     """L2 logistic regression equal to minimising ``0.5 |w|^2 + C sum(logloss)``.
 
@@ -165,49 +101,40 @@ def meta_regression(n_rows: int, c: float = META_C) -> LogisticRegression:
                               standardization=False, fitIntercept=True, maxIter=200, tol=1e-10)
 
 
-def score_with(model: GBTClassificationModel, df: DataFrame, out: str) -> DataFrame:
-    scored = model.transform(df.drop("rawPrediction", "probability", "prediction"))
-    return scored.withColumn(out, positive_probability()).drop("rawPrediction", "probability",
-                                                               "prediction")
-
-
 @dataclass
 class StackedModel:
     """Fitted stack: base learners, meta-learner coefficients, feature order and medians."""
     features: list[str]
     medians: dict[str, float | None]
-    base_a: GBTClassificationModel
-    base_b: GBTClassificationModel
+    base_a: Forest
+    base_b: Forest
     intercept: float
     coef_a: float
     coef_b: float
     version: str = "v0"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Fill missing features with the saved medians and assemble them in model order."""
+        """Fill missing features with the saved medians."""
         missing = [f for f in self.features if f not in rows.columns]
         if missing:
             raise ValueError(f"feature columns missing: {missing}")
-        return assemble(apply_fill(rows, {f: self.medians.get(f) for f in self.features}),
-                        self.features)
+        return apply_fill(rows, {f: self.medians.get(f) for f in self.features})
 
-    def base_scores(self, rows: DataFrame, prepared: bool = False) -> DataFrame:
-        df = rows if prepared else self.prepare(rows)
-        return score_with(self.base_b, score_with(self.base_a, df, "p_a"), "p_b")
-
-    def predict(self, rows: DataFrame, prepared: bool = False) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Adds ``p_a``, ``p_b`` and ``risk_score``, the meta-learner's default probability."""
-        df = self.base_scores(rows, prepared)
+        filled = self.prepare(rows)
+        scored = filled.withColumns({"p_a": probability(self.base_a, self.features),
+                                     "p_b": probability(self.base_b, self.features)})
         z = F.lit(self.intercept) + F.lit(self.coef_a) * F.col("p_a") + F.lit(self.coef_b) * F.col("p_b")
-        return df.withColumn("risk_score", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+        return scored.withColumn("risk_score", F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
 
     # persistence ------------------------------------------------------------
     def save(self, spark: SparkSession, model_dir: str, version: str | None = None) -> str:
         """Write the stack under ``model_dir/version``; the metadata file is written last."""
         v = version or self.version
         root = f"{model_dir.rstrip('/')}/{v}"
-        self.base_a.write().overwrite().save(f"{root}/base_a")
-        self.base_b.write().overwrite().save(f"{root}/base_b")
+        nodes = pd.concat([self.base_a.nodes.assign(learner="base_a"), self.base_b.nodes.assign(learner="base_b")])
+        spark.createDataFrame(nodes).coalesce(1).write.mode("overwrite").parquet(f"{root}/learners")
         meta = {"version": v, "features": self.features, "medians": self.medians,
                 "intercept": self.intercept, "coef_a": self.coef_a, "coef_b": self.coef_b}
         (spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1)
@@ -223,8 +150,8 @@ class StackedModel:
         except (AnalysisException, IndexError) as err:
             raise FileNotFoundError(f"no saved model version {version!r} in {model_dir}") from err
         return StackedModel(features=list(meta["features"]), medians=meta["medians"],
-                            base_a=GBTClassificationModel.load(f"{root}/base_a"),
-                            base_b=GBTClassificationModel.load(f"{root}/base_b"),
+                            base_a=Forest.load(spark, f"{root}/learners", "base_a"),
+                            base_b=Forest.load(spark, f"{root}/learners", "base_b"),
                             intercept=float(meta["intercept"]), coef_a=float(meta["coef_a"]),
                             coef_b=float(meta["coef_b"]), version=meta["version"])
 
@@ -235,78 +162,74 @@ class StackFit:
     oof: DataFrame
 
 
+def fit_base_learners(train_rows: DataFrame, features: Sequence[str], params: StackParams) -> DataFrame:
+    """Node table of the learners ``base_a`` and ``base_b``, fit on all training rows."""
+    filled = apply_fill(train_rows, fit_medians(train_rows, features))
+    return fit_boosters(filled, features, {"base_a": params.learner_a, "base_b": params.learner_b})
+
+
 def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParams | None = None,
-              version: str = "v0", saved_at: str | None = None) -> StackFit:
+              version: str = "v0") -> StackFit:
     """Fit the stack on training rows ``(customer_id, event_date, label, *features)``.
 
-    Medians come from these rows. Out-of-fold probabilities come from learners
-    fit on the other folds; the meta-learner is fit on them, and the base
-    learners are refit on all rows. All twelve tree fits run concurrently, since
-    each one spends most of its time between small jobs. ``saved_at`` is a folder
-    for the single learners; see ``fit_gbt``.
+    Medians come from these rows. Out-of-fold probabilities come from learners fit on
+    the other folds, and the meta-learner is fit on them.
     """
     p = params or StackParams()
-    checkpoint_root(train_rows.sparkSession)
     feats = list(features)
     medians = fit_medians(train_rows, feats)
     filled = apply_fill(train_rows.select("customer_id", "event_date", "label", *feats), medians)
-    folded = assign_folds(filled, p.folds)
-    data = assemble(folded, feats).select("customer_id", "event_date", "label", "fold", "features")
-    data = boosting_input(data)
-
-    jobs = []
-    for k in range(p.folds):
-        for name, prm in (("a", p.learner_a), ("b", p.learner_b)):
-            jobs.append((k, name, prm))
-    jobs += [(None, "a", p.learner_a), (None, "b", p.learner_b)]
-
-    def run(job):
-        k, name, prm = job
-        rows = data if k is None else data.filter(F.col("fold") != k)
-        path = saved_at and f"{saved_at}/base_{name}" + ("" if k is None else f"_without_fold_{k}")
-        return job, fit_gbt(rows, prm, p.seed, path)
+    data = stored(assign_folds(filled, p.folds), "stack_rows")
 
-    with ThreadPoolExecutor(max_workers=max(1, p.parallelism)) as pool:
-        fitted = dict(((k, name), m) for (k, name, _), m in pool.map(run, jobs))
+    base = {"base_a": p.learner_a, "base_b": p.learner_b}
+    learners = base | {f"{name}_without_{k}": without_fold(own, k) for name, own in base.items() for k in range(p.folds)}
+    nodes = fit_boosters(data, feats, learners).toPandas()
+    forests = {name: Forest(own) for name, own in nodes.groupby("learner")}
 
-    parts = []
+    oof = None
     for k in range(p.folds):
-        held = data.filter(F.col("fold") == k)
-        s = score_with(fitted[(k, "a")], held, "oof_a")
-        s = score_with(fitted[(k, "b")], s, "oof_b")
-        parts.append(s.select("customer_id", "event_date", "label", "fold", "oof_a", "oof_b"))
-    oof = parts[0]
-    for part in parts[1:]:
-        oof = oof.unionByName(part)
-    oof = oof.persist(StorageLevel.MEMORY_AND_DISK)
-    n = oof.count()
+        part = data.filter(F.col("fold") == k).select(
+            "customer_id", "event_date", "label", "fold", probability(forests[f"base_a_without_{k}"], feats).alias("oof_a"),
+            probability(forests[f"base_b_without_{k}"], feats).alias("oof_b"))
+        oof = part if oof is None else oof.unionByName(part)
+    oof = stored(oof, "out_of_fold")
     meta_in = VectorAssembler(inputCols=["oof_a", "oof_b"], outputCol="meta_features").transform(oof)
-    lr = meta_regression(n, p.meta_c).fit(meta_in)
+    lr = meta_regression(oof.count(), p.meta_c).fit(meta_in)
     coef = lr.coefficients.toArray()
-    model = StackedModel(feats, medians, fitted[(None, "a")], fitted[(None, "b")],
+    model = StackedModel(feats, medians, forests["base_a"], forests["base_b"],
                          float(lr.intercept), float(coef[0]), float(coef[1]), version)
     return StackFit(model, oof)
 
 
 def fit_neural(train: DataFrame, features: Sequence[str], hidden: Sequence[int] = NEURAL_HIDDEN,
-               seed: int = 42, max_iter: int = 200):
+               seed: int = 42, rounds: Sequence[int] = NEURAL_ROUNDS) -> Callable[[DataFrame], DataFrame]:
     """Feed-forward network on standardised features (train means and std devs).
 
-    Returns a function that scores rows with ``p_nn``.
+    The number of optimiser rounds is the one with the best AUC on a fifth of the
+    training rows when fit on the others; more rounds fit noise. Returns a function that
+    scores rows with ``p_nn``.
     """
     medians = fit_medians(train, list(features))
-    df = assemble(apply_fill(train, medians), features, "raw_features")
+
+    def assembled(rows: DataFrame) -> DataFrame:
+        return assemble(apply_fill(rows, medians), features, "raw_features")
+
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True,
-                            withStd=True).fit(df)
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
-                                         layers=[len(features), *hidden, 2], seed=seed,
-                                         maxIter=max_iter, blockSize=128)
-    net = mlp.fit(scaler.transform(df))
+                            withStd=True).fit(assembled(train))
+    data = stored(scaler.transform(assembled(train)).select(
+        "features", F.col("label").cast("double").alias("label"),
+        (F.pmod(F.xxhash64("customer_id"), F.lit(5)) == 0).alias("validation")), "neural_rows")
+
+    def fit(rows: DataFrame, n: int):
+        return MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[len(features), *hidden, 2],
+                                              seed=seed, maxIter=n, blockSize=128).fit(rows)
+
+    auc = BinaryClassificationEvaluator(labelCol="label")
+    found = {n: auc.evaluate(fit(data.where("not validation"), n).transform(data.where("validation"))) for n in rounds}
+    net = fit(data, max(found, key=found.get))
 
     def score(rows: DataFrame) -> DataFrame:
-        r = scaler.transform(assemble(apply_fill(rows, medians), features, "raw_features"))
-        out = net.transform(r)
-        return out.withColumn("p_nn", positive_probability()).drop(
+        return net.transform(scaler.transform(assembled(rows))).withColumn("p_nn", positive_probability()).drop(
             "rawPrediction", "probability", "prediction", "features", "raw_features")
 
     return score

@@ -12,18 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.columns import confidence, risk_level, sha256_hex
 from riskloom.operators import explain, metrics, prepare
-from riskloom.operators.model import (StackedModel, StackParams, assemble, fit_base_learner, fit_neural,
-                                      fit_stack, score_with)
+from riskloom.operators.boosting import Forest, probability
+from riskloom.operators.model import StackedModel, StackParams, fit_base_learners, fit_neural, fit_stack
 from riskloom.session import job_path, output_root, stored
 from riskloom.sources import feature_store as fs
 from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, read_table
@@ -55,7 +52,7 @@ class ModelRun:
                                      read_table(spark, data_dir, FEATURE_ROWS),
                                      TRAIN_START, TRAIN_END)
         split = prepare.holdout_split(rows)
-        self.labelled = prepare.as_double_features(split, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+        self.labelled = stored(prepare.as_double_features(split, FEATURES), "labelled_rows")
         self.registry = f"{output_root(spark)}/models/{_registry_key(self.labelled, self.params)}"
         self.train = self.labelled.filter(F.col("split") == "train").drop("split")
         self.test = self.labelled.filter(F.col("split") == "test").drop("split")
@@ -76,7 +73,7 @@ class ModelRun:
                 self._model = StackedModel.load(self.spark, self.registry, self.version)
             except FileNotFoundError:
                 prepare.require_rows(self.train, "training rows")
-                fit = fit_stack(self.train, FEATURES, self.params, self.version, f"{self.registry}/learners")
+                fit = fit_stack(self.train, FEATURES, self.params, self.version)
                 fit.oof.write.mode("overwrite").parquet(f"{self.model_root}/oof")
                 (fit.model.predict(self.test).select("customer_id", "event_date", "risk_score")
                  .write.mode("overwrite").parquet(f"{self.model_root}/fitted_scores"))
@@ -84,13 +81,18 @@ class ModelRun:
                 self._model = StackedModel.load(self.spark, self.registry, self.version)
         return self._model
 
-    def base_learner(self, name: str) -> GBTClassificationModel:
-        """One base learner, ``a`` or ``b``, fitted on all training rows and registered on first use."""
-        prepare.require_rows(self.train, "training rows")
-        return fit_base_learner(self.train, FEATURES, self.params, name, self.learner_path(name))
+    def base_nodes(self) -> DataFrame:
+        """Node table of both base learners fitted on all training rows, registered on first use."""
+        path = f"{self.registry}/learners"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            prepare.require_rows(self.train, "training rows")
+            fit_base_learners(self.train, FEATURES, self.params).write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
 
-    def learner_path(self, name: str) -> str:
-        return f"{self.registry}/learners/base_{name}"
+    def base_learner(self, name: str) -> Forest:
+        return Forest(self.base_nodes().where(F.col("learner") == name).toPandas())
 
     def oof(self) -> DataFrame:
         self.model()
@@ -109,10 +111,9 @@ def _pairs(scored: DataFrame) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> dict:
     """AUC, KS, Gini and precision at the top decile of scored test rows (scalars)."""
-    pairs = _pairs(scored).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = stored(_pairs(scored), "scored_pairs")
     m = metrics._one_row(pairs).collect()[0]
     p10 = metrics.precision_at(pairs, 0.9).collect()[0]
-    pairs.unpersist()
     auc = m["auc_roc"]
     return {"auc_roc": auc, "ks_statistic": m["ks_statistic"],
             "gini": None if auc is None else 2 * auc - 1,
@@ -146,12 +147,9 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with both base learners' default probabilities."""
     run = ModelRun(spark, data_dir)
-    scored = assemble(run.filled_test(), FEATURES)
-    with ThreadPoolExecutor(2) as pool:
-        for name, learner in zip("ab", pool.map(run.base_learner, "ab")):
-            scored = score_with(learner, scored, f"p_{name}")
-    return scored.select(
-        "customer_id", "event_date", F.col("label").cast("int").alias("label"), "p_a", "p_b")
+    return run.filled_test().select(
+        "customer_id", "event_date", F.col("label").cast("int").alias("label"),
+        *[probability(run.base_learner(f"base_{name}"), FEATURES).alias(f"p_{name}") for name in "ab"])
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,17 +194,14 @@ def neural_base_learner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ranked by the first booster's share of split gain."""
-    run = ModelRun(spark, data_dir)
-    run.base_learner("a")
-    return explain.split_importance(spark, run.learner_path("a"), FEATURES)
+    nodes = ModelRun(spark, data_dir).base_nodes()
+    return explain.split_importance(nodes.where("learner = 'base_a'"), FEATURES)
 
 
 def shap_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree Shapley values of the first booster's log-odds for each test row and feature."""
     run = ModelRun(spark, data_dir)
-    learner = run.base_learner("a")
-    return explain.shap_long(run.filled_test(), FEATURES,
-                             run.learner_path("a"), explain.gbt_tree_weights(learner))
+    return explain.shap_long(run.filled_test(), FEATURES, run.base_learner("base_a"))
 
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,9 +271,7 @@ def prediction_log_rows(run: ModelRun, latest: DataFrame) -> DataFrame:
     scored = score_latest(run, latest)
     filled = prepare.apply_fill(latest, {f: model.medians.get(f) for f in FEATURES})
     contrib = explain.shap_long(filled.select("customer_id", "feature_timestamp", *FEATURES),
-                                FEATURES, explain.saved_model_path(run.registry, run.version),
-                                explain.gbt_tree_weights(model.base_a),
-                                keys=("customer_id", "feature_timestamp"))
+                                FEATURES, model.base_a, keys=("customer_id", "feature_timestamp"))
     top = explain.top_reasons(contrib, 5, keys=("customer_id", "feature_timestamp"))
     wide = top.groupBy("customer_id", "feature_timestamp").agg(
         *[F.max(F.when(F.col("rank") == k, F.col("feature_name"))).alias(f"top_feature_{k}")

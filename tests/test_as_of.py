@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from riskloom.operators.boosting import BoosterParams
 from riskloom.operators.model import StackParams
 from riskloom.plans import feature_jobs, model_jobs
 from riskloom.plans.temporal_jobs import load_transactions
@@ -32,7 +33,7 @@ def test_snapshot_uses_earlier_scores_and_ignores_later_rows(spark, small_dir):
 
 
 def test_back_test_ignores_rows_written_later(spark, small_dir):
-    quick = {"maxIter": 2, "maxDepth": 2}
+    quick = BoosterParams(trees=2, depth=2)
     run = model_jobs.ModelRun(spark, small_dir, StackParams(learner_a=quick, learner_b=quick))
     rows, events = (read_table(spark, small_dir, t) for t in (FEATURE_ROWS, DEFAULT_EVENTS))
     late = rows.withColumn("created_at", F.lit("2024-06-20").cast("timestamp_ntz")).withColumn(

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.operators import explain, metrics
-from riskloom.operators.model import StackedModel, StackParams, assign_folds, fit_base_learner, fit_stack
+from riskloom.operators.boosting import BoosterParams, probability
+from riskloom.operators.model import StackedModel, StackParams, assign_folds, fit_neural, fit_stack
 
 FEATS = [f"feature_{i}" for i in range(6)]
 
@@ -28,9 +30,8 @@ def fitted(spark, tmp_path_factory):
              *[None if (i + j) % 97 == 0 else float(x[i, j]) for j in range(6)]) for i in range(600)]
     df = spark.createDataFrame(rows, "customer_id string, event_date date, label int, "
                                + ", ".join(f"{f} double" for f in FEATS))
-    small = {"maxIter": 15, "stepSize": 0.3, "maxDepth": 3}
-    fit = fit_stack(df, FEATS, StackParams(learner_a={**small, "subsamplingRate": 0.8},
-                                           learner_b=dict(small), parallelism=4))
+    small = BoosterParams(trees=20, rate=0.3, depth=3, min_rows=10)
+    fit = fit_stack(df, FEATS, StackParams(learner_a=replace(small, row_share=0.8), learner_b=small))
     root = str(tmp_path_factory.mktemp("models"))
     fit.model.save(spark, root, "v9")
     return df, fit, root
@@ -71,13 +72,11 @@ def test_shap_values_add_up_to_log_odds(spark, fitted):
     df, fit, root = fitted
     model = fit.model
     filled = model.prepare(df)
-    contrib = explain.shap_long(filled.select("customer_id", "event_date", *FEATS), FEATS,
-                                explain.saved_model_path(root, "v9"),
-                                explain.gbt_tree_weights(model.base_a))
+    contrib = explain.shap_long(filled.select("customer_id", "event_date", *FEATS), FEATS, model.base_a)
     sums = contrib.groupBy("customer_id").agg(F.sum("contribution").alias("c"),
                                               F.first("base_value").alias("b"))
-    margin = model.base_a.transform(filled).select(
-        "customer_id", (2 * vector_to_array("rawPrediction")[1]).alias("logodds"))
+    margin = filled.select("customer_id", probability(model.base_a, FEATS).alias("p")).withColumn(
+        "logodds", F.log(F.col("p") / (1 - F.col("p"))))
     rows = sums.join(margin, "customer_id").collect()
     assert len(rows) == 600
     for r in rows:
@@ -88,22 +87,35 @@ def test_shap_values_add_up_to_log_odds(spark, fitted):
 
 
 def test_split_importance_sums_to_one(spark, fitted):
-    _, _, root = fitted
-    imp = explain.split_importance(spark, explain.saved_model_path(root, "v9"), FEATS).collect()
+    _, fit, _ = fitted
+    imp = explain.split_importance(spark.createDataFrame(fit.model.base_a.nodes), FEATS).collect()
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, abs_tol=1e-9)
     top = min(imp, key=lambda r: r["rank"])
     assert top["feature_name"] in ("feature_0", "feature_1")
 
 
-def test_interrupted_training_goes_on_with_saved_learners(spark, fitted, scratch_dir):
+def test_shap_values_equal_the_average_over_all_orders(fitted):
+    _, fit, _ = fitted
+    paths, _ = explain.leaf_paths(fit.model.base_a.nodes)
+    path = max(paths, key=lambda own: len(own.features))
+    n = len(path.features)
+    x = np.where(np.arange(n) % 2, np.minimum(path.high, 1e9), np.minimum(path.high, 1e9) + 1)  # every other condition met
+    row = np.zeros((1, 6))
+    row[0, list(path.features)] = x
+    met = [low < value <= high for low, value, high in zip(path.low, x, path.high)]
+
+    def worth(known):
+        return path.value * math.prod(float(met[j]) if j in known else path.share[j] for j in range(n))
+
+    orders = list(itertools.permutations(range(n)))
+    expected = [sum(worth({*order[:order.index(j) + 1]}) - worth({*order[:order.index(j)]}) for order in orders) / len(orders)
+                for j in range(n)]
+    found = explain.tree_shap(row, explain.leaf_tables([path]))[0, list(path.features)]
+    assert found == pytest.approx(expected)
+
+
+def test_neural_learner_separates_rows_it_has_not_seen(fitted):
     df, _, _ = fitted
-    params = StackParams(learner_a={"maxIter": 3, "maxDepth": 2})
-    path = f"{scratch_dir}/base_a"
-    first = fit_base_learner(df, FEATS, params, "a", path)
-    # Other parameters would give another learner; the saved one is taken up instead.
-    again = fit_base_learner(df, FEATS, StackParams(learner_a={"maxIter": 5, "maxDepth": 2}), "a", path)
-    assert first.getNumTrees == again.getNumTrees == 3
-    # A learner without its trees was not written completely and is fitted anew.
-    partial = f"{scratch_dir}/partial"
-    spark.createDataFrame([("{}",)], "value string").write.text(f"{partial}/metadata")
-    assert fit_base_learner(df, FEATS, params, "a", partial).getNumTrees == 3
+    held_out = F.pmod(F.hash("customer_id"), F.lit(3)) == 0
+    scored = fit_neural(df.where(~held_out), FEATS, hidden=[8], rounds=(5, 20))(df.where(held_out))
+    assert metrics._one_row(scored.select(F.col("p_nn").alias("s"), F.col("label").alias("y"))).first()["auc_roc"] > 0.75
