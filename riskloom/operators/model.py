@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators.boosting import BoosterParams, Forest, fit_boosters, probability, without_fold
+from riskloom.operators.metrics import rank_metrics
 from riskloom.operators.prepare import apply_fill, fit_medians
 from riskloom.session import stored
 
@@ -201,6 +202,26 @@ def fit_stack(train_rows: DataFrame, features: Sequence[str], params: StackParam
     return StackFit(model, oof)
 
 
+def cross_validated_auc(rows: DataFrame, features: Sequence[str], candidates: Mapping[str, BoosterParams],
+                        folds: int = N_FOLDS) -> DataFrame:
+    """AUC of each candidate on each fold when fit on the others: (learner, fold, n_pos, n_neg, auc_roc, ...).
+
+    ``rows`` has keys, ``label``, ``fold`` and features. Missing features take the median
+    of the rows that the learner is fit on.
+    """
+    scored = None
+    for k in range(folds):
+        others, held = rows.filter(F.col("fold") != k), rows.filter(F.col("fold") == k)
+        medians = fit_medians(others, features)
+        nodes = fit_boosters(apply_fill(others, medians), features, candidates).toPandas()
+        scores = [F.struct(F.lit(name).alias("learner"), probability(Forest(own), features).alias("s"))
+                  for name, own in nodes.groupby("learner")]
+        part = apply_fill(held, medians).select(
+            "fold", F.col("label").alias("y"), F.inline(F.array(*scores)))
+        scored = part if scored is None else scored.unionByName(part)
+    return rank_metrics(stored(scored, "candidate_scores"), ["learner", "fold"])
+
+
 def fit_neural(train: DataFrame, features: Sequence[str], hidden: Sequence[int] = NEURAL_HIDDEN,
                seed: int = 42, rounds: Sequence[int] = NEURAL_ROUNDS) -> Callable[[DataFrame], DataFrame]:
     """Feed-forward network on standardised features (train means and std devs).

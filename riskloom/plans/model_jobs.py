@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from riskloom.functions.columns import confidence, risk_level, sha256_hex
+from riskloom.functions.columns import confidence, hash_bucket_100, risk_level, sha256_hex
 from riskloom.operators import explain, metrics, prepare
 from riskloom.operators.boosting import Forest, probability
-from riskloom.operators.model import StackedModel, StackParams, fit_base_learners, fit_neural, fit_stack
+from riskloom.operators.model import (LEARNER_A, N_FOLDS, StackedModel, StackParams, cross_validated_auc, fit_base_learners,
+                                      fit_neural, fit_stack)
 from riskloom.session import job_path, output_root, stored
 from riskloom.sources import feature_store as fs
 from riskloom.sources.tables import DEFAULT_EVENTS, FEATURE_ROWS, read_table
@@ -31,6 +33,7 @@ MODEL_VERSION = "v1.1.0"
 TRAIN_START, TRAIN_END = "2024-03-01", "2024-06-01"
 BACK_TEST_AS_OF = "2024-06-15 00:00:00"
 FEATURES = fs.MODEL_FEATURES
+TUNING_TREES = 150
 
 
 def _registry_key(labelled: DataFrame, params: StackParams) -> str:
@@ -144,6 +147,28 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run.model_root}/metrics")
 
 
+def tune_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated AUC of boosters of several depths and rates on the training rows; the best is marked and saved.
+
+    All rows of a customer are in one fold, so that no learner is judged on customers it knows.
+    """
+    run = ModelRun(spark, data_dir)
+    prepare.require_rows(run.train, "training rows")
+    rows = stored(run.train.withColumn("fold", (hash_bucket_100("customer_id") % N_FOLDS).cast("int")), "tuning_rows")
+    settings = [(depth, rate) for depth in (4, 6, 8) for rate in (0.05, 0.1)]
+    candidates = {str(i): replace(LEARNER_A, trees=TUNING_TREES, depth=depth, rate=rate) for i, (depth, rate) in enumerate(settings)}
+    by_fold = cross_validated_auc(rows, FEATURES, candidates)
+    named = spark.createDataFrame([(str(i), *own) for i, own in enumerate(settings)],
+                                  "learner string, max_depth int, learning_rate double")
+    best_first = Window.orderBy(F.col("mean_auc").desc_nulls_last(), "max_depth", "learning_rate")
+    found = (named.join(by_fold, "learner").groupBy("max_depth", "learning_rate")
+             .agg(F.lit(rows.count()).alias("n_rows"), F.avg("auc_roc").alias("mean_auc"), F.min("auc_roc").alias("min_auc"))
+             .withColumn("is_best", F.row_number().over(best_first) == 1))
+    found = stored(found, "tuning_report")
+    found.where("is_best").write.mode("overwrite").parquet(f"{run.registry}/tuned_settings")
+    return found
+
+
 def base_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with both base learners' default probabilities."""
     run = ModelRun(spark, data_dir)
