@@ -26,7 +26,8 @@ Cost. Counts, flag ratios, distinct counts and merchant concentration are
 differences of running totals (``UNBOUNDED PRECEDING`` frames, updated
 incrementally, plus per-merchant lag, lead and range counts), so they cost
 O(1) per row however full the frame, and are exact integers. Sums, maxima and
-standard deviations use sliding frames.
+standard deviations use sliding frames, which read a row's whole frame. Customers
+with many rows are therefore handled apart, in short blocks (``block_frames``).
 
 Features that need the previous transaction's value (velocity changes) take
 it from the same bucket, or for a bucket's first row from the last row of the
@@ -45,11 +46,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import epoch_micros
+from riskloom.operators.block_frames import block_frames, std_of
+from riskloom.session import stored
 
 # Window length units: hours, days, weeks and "months" of 30 days.
 WINDOW_UNIT_SECONDS = {"h": 3600, "d": 86400, "w": 7 * 86400, "m": 30 * 86400}
 DEFAULT_WINDOWS = ("1h", "6h", "24h", "7d", "30d")
 DAY_SECONDS = 86400
+# Up to here a row's frame is read whole, which costs less than blocks with running totals.
+BUSY_ROWS = 10_000
 
 FAMILIES = ("count", "velocity", "amount", "volatility", "zscore", "calendar", "pattern",
             "amount_velocity", "distinct", "concentration")
@@ -188,6 +193,30 @@ def _frame_count(expr: str, c: _Cols, w_seconds: int) -> Column:
             - F.coalesce(_before(expr, c, w_seconds), F.lit(0))).cast("long")
 
 
+def split_busy_customers(txns: DataFrame, window_seconds: int, busy_rows: int,
+                         c: _Cols) -> tuple[DataFrame, DataFrame | None]:
+    """Customers with at most ``busy_rows`` rows in any stretch of ``window_seconds``, and the others if there are any.
+
+    There are fewer of the others than rows divided by ``busy_rows``, so their ids are a small table.
+    """
+    txns = stored(txns, "trailing_input")
+    stretch = F.floor(epoch_micros(c.time) / F.lit(window_seconds * 1_000_000))
+    busy = stored(txns.groupBy(c.customer, stretch).count().where(F.col("count") > busy_rows).select(c.customer).distinct(),
+                  "busy_customers")
+    if busy.isEmpty():
+        return txns, None
+    return txns.join(busy, c.customer, "left_anti"), txns.join(busy, c.customer, "left_semi")
+
+
+def _from_frame(name: str) -> Column:
+    """A helper column of ``trailing_features``, such as ``_sum_7d``, from the totals in ``_f_7d``."""
+    kind, window = name.removeprefix("_").split("_")
+    frame = F.col(f"_f_{window}")
+    some = frame["n"] > 0
+    return {"n": frame["rows"], "nv": frame["n"], "sum": F.when(some, frame["total"]), "amvsum": F.when(some, frame["total"]),
+            "max": frame["high"], "std": std_of(frame), "wkn": frame["weekend"], "ntn": frame["night"]}[kind]
+
+
 def calendar_columns(time_col: str = "txn_time") -> dict[str, Column]:
     """Calendar flags of a naive timestamp (no zone shift).
 
@@ -284,7 +313,7 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
                       distinct_category_windows: Iterable[str] = ("30d",),
                       concentration_windows: Iterable[str] = ("30d",),
                       amount_velocity_windows: Iterable[str] = ("7d", "30d"),
-                      bucket_seconds: int | None = None,
+                      bucket_seconds: int | None = None, busy_rows: int = BUSY_ROWS,
                       keep_columns: Iterable[str] = ()) -> DataFrame:
     """Trailing-window features per transaction, one row per input row.
 
@@ -307,6 +336,9 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
     * ``concentration``: ``merchant_concentration_{w}`` (Herfindahl index of
       merchant shares) and ``merchant_diversity_score``.
 
+    Customers with over ``busy_rows`` rows in a window are handled by ``block_frames``,
+    with the same results, unless the last two families are asked for.
+
     The input must already be clean (``clean_transactions``). Output keeps the
     id, customer, time and ``keep_columns``, then the features.
     """
@@ -335,8 +367,11 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
 
     all_windows = wins + merch_w + cat_w + conc_w + amv_w
     max_w = max(s for _, s in all_windows)
-    df = bucketed_frames(base, max_w, bucket_seconds, c)
     cal = calendar_columns(time_col)
+    busy = None
+    if fams & {"count", "velocity", "amount", "volatility", "pattern", "amount_velocity"} and not (merch_w or cat_w or conc_w):
+        base, busy = split_busy_customers(base, max_w, busy_rows, c)
+    df = bucketed_frames(base, max_w, bucket_seconds, c)
     if "pattern" in fams or "calendar" in fams:
         df = df.withColumn("_wk", cal["is_weekend"]).withColumn("_nt", cal["is_night"])
 
@@ -374,6 +409,12 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
         df = df.withColumns(helpers)
     df = df.withColumns(cols)
     own = df.filter(F.col("_own"))
+    if busy is not None:
+        flagged = busy.withColumns({"_us": epoch_micros(time_col), "_wk": cal["is_weekend"], "_nt": cal["is_night"]})
+        frames = block_frames(flagged, sorted({*wins, *amv_w}), customer_col=customer_col, id_col=id_col,
+                              value_col=amount_col if amount_col in needed else None)
+        own = own.select(*base.columns, "_pb", "_k", *cols).unionByName(
+            frames.select(*base.columns, "_pb", "_k", *[_from_frame(name).alias(name) for name in cols]))
 
     out_cols: dict[str, Column] = {}
     if "count" in fams:
@@ -466,7 +507,7 @@ def rolling_time_agg(txns: DataFrame, window: str | tuple[str, int] = "6h", agg:
                      min_periods: int = 1, *, customer_col: str = "customer_id",
                      time_col: str = "txn_time", id_col: str = "transaction_id",
                      value_col: str = "amount", bucket_seconds: int | None = None,
-                     out_col: str = "value") -> DataFrame:
+                     busy_rows: int = BUSY_ROWS, out_col: str = "value") -> DataFrame:
     """One trailing aggregate of ``value_col`` per row, null below ``min_periods`` values.
 
     ``agg`` is one of mean, sum, max, min, std (sample) or count; nulls are
@@ -478,41 +519,49 @@ def rolling_time_agg(txns: DataFrame, window: str | tuple[str, int] = "6h", agg:
         raise ValueError(f"aggregate {agg!r}: expected one of {sorted(aggs)}")
     name, s = parse_window(window)
     c = _Cols(customer_col, time_col, id_col, value_col, "", "")
-    base = txns.select(id_col, customer_col, time_col, value_col)
+    base, busy = split_busy_customers(txns.select(id_col, customer_col, time_col, value_col), s, busy_rows, c)
     df = bucketed_frames(base, s, bucket_seconds, c)
     v = _q(value_col)
     nv = _frame_count(f"count({v})", c, s)
     value = nv.cast("double") if agg == "count" else _sliding(f"{aggs[agg]}({v})", c, s)
     df = df.withColumn(out_col, F.when(nv >= F.lit(min_periods), value.cast("double")))
-    return df.filter(F.col("_own")).select(id_col, customer_col, time_col, out_col)
+    out = df.filter(F.col("_own")).select(id_col, customer_col, time_col, out_col)
+    if busy is None:
+        return out
+    flagged = busy.withColumns({"_us": epoch_micros(time_col), "_wk": F.lit(0), "_nt": F.lit(0)})
+    frame = F.col("_f_w")
+    value = {"mean": frame["mean"], "sum": frame["total"], "max": frame["high"], "min": frame["low"], "std": std_of(frame),
+             "count": frame["n"].cast("double")}[agg]
+    kept = F.when(frame["n"] >= min_periods, value if agg == "count" else F.when(frame["n"] > 0, value))
+    return out.unionByName(block_frames(flagged, [("w", s)], customer_col=customer_col, id_col=id_col, value_col=value_col)
+                           .select(id_col, customer_col, time_col, kept.alias(out_col)))
 
 
 def customer_summary(txns: DataFrame, windows: Iterable[str] = ("24h", "7d"), *,
                      customer_col: str = "customer_id", time_col: str = "txn_time",
-                     id_col: str = "transaction_id", amount_col: str = "amount",
-                     bucket_seconds: int | None = None) -> DataFrame:
+                     id_col: str = "transaction_id", amount_col: str = "amount") -> DataFrame:
     """Each customer's features at their latest transaction, plus account age.
 
     The latest row is the greatest time, the smallest id among ties; windows
     end there, not at a common date. ``account_age_days`` is the whole days
-    from the first to the last transaction. The per-customer pick is a
-    partially aggregated ``min_by``, so a hot customer costs one row per task.
+    from the first to the last transaction. Only the latest row's frames are
+    computed, as partially aggregated sums, so a hot customer costs one row per task.
     """
     wins = [parse_window(w) for w in windows]
-    feats = trailing_features(txns, wins, ("count", "amount"), customer_col=customer_col,
-                              time_col=time_col, id_col=id_col, amount_col=amount_col,
-                              bucket_seconds=bucket_seconds)
-    names = []
-    for name, _ in wins:
-        names += [f"txn_count_{name}"]
-    for name, _ in wins:
-        names += [f"total_amount_{name}", f"avg_amount_{name}", f"max_amount_{name}",
-                  f"std_amount_{name}"]
-    order = F.struct((-epoch_micros(time_col)).alias("t"), F.col(id_col).alias("i"))
-    picked = (feats.groupBy(customer_col)
-              .agg(F.min_by(F.struct(id_col, time_col, *names), order).alias("_r"),
-                   F.min(time_col).alias("_first"), F.max(time_col).alias("_last")))
-    return picked.select(
-        customer_col, F.col(f"_r.{id_col}").alias(id_col), F.col(f"_r.{time_col}").alias(time_col),
-        *[F.col(f"_r.{n}").alias(n) for n in names],
+    rows = txns.select(F.col(customer_col).alias("_c"), F.col(time_col).alias("_t"), F.col(id_col).alias("_i"),
+                       F.col(amount_col).alias("_a"))
+    order = F.struct((-epoch_micros("_t")).alias("t"), F.col("_i").alias("i"))
+    latest = rows.groupBy("_c").agg(F.min_by("_i", order).alias("_last_id"), F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    own = rows.join(latest, "_c").where((F.col("_t") < F.col("_last")) | (F.col("_i") == F.col("_last_id")))
+    sums = {}
+    for name, seconds in wins:
+        inside = epoch_micros("_t") > epoch_micros("_last") - F.lit(seconds * 1_000_000)
+        amount = F.when(inside, F.col("_a"))
+        sums |= {f"txn_count_{name}": F.count(F.when(inside, 1)), f"total_amount_{name}": F.sum(amount),
+                 f"avg_amount_{name}": F.avg(amount), f"max_amount_{name}": F.max(amount),
+                 f"std_amount_{name}": F.coalesce(F.stddev_samp(amount), F.lit(0.0))}
+    found = own.groupBy("_c", "_last_id", "_first", "_last").agg(*[value.alias(name) for name, value in sums.items()])
+    names = sorted(sums, key=lambda name: not name.startswith("txn_count"))
+    return found.select(
+        F.col("_c").alias(customer_col), F.col("_last_id").alias(id_col), F.col("_last").alias(time_col), *names,
         F.timestamp_diff("DAY", F.col("_first"), F.col("_last")).cast("long").alias("account_age_days"))

@@ -115,6 +115,32 @@ def test_bucket_size_does_not_change_velocity(spark, small_dir):
     np.testing.assert_allclose(pa.to_numpy(), pb.to_numpy(), rtol=1e-12)
 
 
+def test_busy_customers_get_the_same_features(spark, small_dir):
+    from riskloom.plans.temporal_jobs import load_transactions
+    txns = load_transactions(spark, small_dir, ["transaction_id", "customer_id", "txn_time", "amount"])
+    families = ["count", "velocity", "amount", "volatility", "pattern", "amount_velocity", "zscore", "calendar"]
+
+    def features(busy_rows):
+        found = temporal.trailing_features(txns, None, families, busy_rows=busy_rows).toPandas()
+        return found.set_index("transaction_id").sort_index().drop(columns=["customer_id", "txn_time"]).astype(float)
+
+    usual = features(10**9)
+    for busy_rows in (0, 20):  # all customers, and some of them
+        pd.testing.assert_frame_equal(features(busy_rows)[usual.columns], usual, rtol=1e-9, atol=1e-7)
+
+
+@pytest.mark.parametrize("agg", ["mean", "sum", "max", "min", "std", "count"])
+def test_busy_customers_get_the_same_aggregates(spark, agg):
+    # Made-up transactions with tied times, missing amounts and one amount that dwarfs the others.
+    rng = np.random.default_rng(3)
+    rows = [(f"t{i:03d}", "A", "m", "c", None if i % 9 == 0 else 1e12 if i == 50 else float(rng.integers(1, 9)),
+             dt.datetime(2024, 3, 1) + dt.timedelta(minutes=int(rng.integers(0, 100)) * 30)) for i in range(200)]
+    df = _txns(spark, rows)
+    usual, busy = (temporal.rolling_time_agg(df, "6h", agg, 2, busy_rows=limit).toPandas().set_index("transaction_id").sort_index()
+                   for limit in (10**9, 0))
+    pd.testing.assert_series_equal(busy["value"], usual["value"], rtol=1e-9)
+
+
 def test_clean_transactions_keeps_latest_landing(spark):
     t = dt.datetime
     raw = spark.createDataFrame(
