@@ -101,8 +101,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the store rows, by day of writing, into a fresh latest-features table."""
-    path = fresh_path(spark, "latest_features")
+    """Merge the store rows, by day of writing, into the folder's latest-features table; goes on after a stop."""
+    path = job_path(spark, data_dir, "latest_features")
     return fs.upsert_latest_features(spark, _rows(spark, data_dir), path, batches_per_commit=8)
 
 

@@ -154,12 +154,11 @@ def point_in_time_join(labels: DataFrame, rows: DataFrame,
                       *[F.col(f"_asof.{c}").alias(c) for c in feature_cols])
 
 
-def _read_state(spark: SparkSession, state_path: str) -> str | None:
+def _merged_batches(spark: SparkSession, state_path: str) -> dict[str, tuple[int, int]]:
     try:
-        rows = spark.read.json(state_path).collect()
+        return {row["batch"]: (row["n_rows"], row["digest"]) for row in spark.read.parquet(state_path).collect()}
     except AnalysisException:
-        return None
-    return rows[0]["last_batch"] if rows else None
+        return {}
 
 
 def upsert_latest_features(spark: SparkSession, rows: DataFrame, table_path: str,
@@ -171,9 +170,10 @@ def upsert_latest_features(spark: SparkSession, rows: DataFrame, table_path: str
     oldest first. The table is stored partitioned by a hash bucket of the
     customer id; a commit reads only the buckets its batches touch, merges,
     cuts the lineage with a checkpoint and replaces just those buckets (dynamic
-    partition overwrite). After each commit the last merged batch is recorded
-    beside the table, so a restarted job resumes after it; re-merging a batch
-    changes nothing. Returns the table.
+    partition overwrite). After each commit the merged batches are recorded
+    beside the table with a digest of their rows, so a restarted job resumes after
+    them, and merges a batch again if rows have come late for it. That changes
+    nothing else. Returns the table.
     """
     from riskloom.session import checkpoint_root
 
@@ -182,10 +182,11 @@ def upsert_latest_features(spark: SparkSession, rows: DataFrame, table_path: str
     bcol = batch_col if batch_col is not None else F.to_date("created_at")
     staged = rows.withColumn("_batch", bcol.cast("string")).withColumn(
         "_bucket", F.pmod(F.xxhash64("customer_id"), F.lit(n_buckets)).cast("int"))
-    batches = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect()
-                     if r["_batch"] is not None)
-    done = _read_state(spark, state_path)
-    todo = [b for b in batches if done is None or b > done]
+    digest = F.bit_xor(F.xxhash64(*sorted(rows.columns)))
+    found = {r["_batch"]: (r["n"], r["digest"]) for r in staged.where("_batch is not null").groupBy("_batch")
+             .agg(F.count("*").alias("n"), digest.alias("digest")).collect()}
+    done = _merged_batches(spark, state_path)
+    todo = sorted(batch for batch, seen in found.items() if done.get(batch) != seen)
     cols = [c for c in rows.columns]
     for i in range(0, len(todo), max(1, batches_per_commit)):
         group = todo[i:i + max(1, batches_per_commit)]
@@ -200,6 +201,7 @@ def upsert_latest_features(spark: SparkSession, rows: DataFrame, table_path: str
         merged = merged.checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(table_path))
-        spark.createDataFrame([(group[-1],)], "last_batch string").coalesce(1) \
-            .write.mode("overwrite").json(state_path)
+        done |= {name: found[name] for name in group}
+        (spark.createDataFrame([(name, *seen) for name, seen in done.items()], "batch string, n_rows long, digest long")
+         .coalesce(1).write.mode("overwrite").parquet(state_path))
     return spark.read.parquet(table_path).select(*cols)
