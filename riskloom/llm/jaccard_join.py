@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.parity_sketch import (SizeBands, aligned_sketches, block_keys, may_be_similar, shingle_set,
-                                         sketch_of_set)
+from riskloom.llm.parity_sketch import (SizeBands, aligned_sketches, block_keys, folded_sketch, may_be_similar,
+                                         shingle_set, sketch_of_set)
 from riskloom.llm.tables import id_and_bytes, stored
 
 SETS_PER_BLOCK = 1024
@@ -172,14 +172,24 @@ def _ruled_by_sketches(pairs: DataFrame, sketches: DataFrame, percent: int) -> D
 
 
 def _open_pairs(shared: DataFrame, sketches: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs with an equal block, in different components, that the sketches cannot rule out."""
+    """Pairs with an equal block, in different components, that the sketches cannot rule out.
+
+    A set goes with each of its shared keys, so it carries a folded sketch. Whole ones
+    are fetched for the pairs that are left.
+    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            folded = pa.array([folded_sketch(sketch.as_py()) for sketch in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], folded], names=["doc_id", "n_shingles", "sketch"])
+
+    folded = sketches.mapInArrow(fold, sketches.schema)
     placed = (shared.join(components, F.col("doc_id") == F.col("node"), "left")
               .select("key", "place", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.count("*").alias("size")).where("low != high").select("key", "size"))
     block = F.floor(F.col("place") / SETS_PER_BLOCK)
     others = F.sequence(F.lit(0), F.floor((F.col("size") - 1) / SETS_PER_BLOCK).cast("int"))
-    dealt = (placed.join(split, "key").join(sketches, "doc_id")
+    dealt = (placed.join(split, "key").join(folded, "doc_id")
              .withColumn("block", block.cast("int")).withColumn("other", F.explode(others))
              .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                      "block", "doc_id", "component", "n_shingles", "sketch"))
@@ -207,8 +217,9 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, components: DataFrame, p
             a, b = zip(*set(found)) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    return (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block")
-            .mapInArrow(compare, "a long, b long").distinct())
+    pairs = (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "block")
+             .mapInArrow(compare, "a long, b long").distinct())
+    return _ruled_by_sketches(pairs, sketches, percent)
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",

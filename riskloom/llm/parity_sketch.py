@@ -98,6 +98,12 @@ def sketch_of_set(shingles: np.ndarray) -> bytes:
     return blocks.tobytes()
 
 
+def folded_sketch(sketch: bytes) -> bytes:
+    """A quarter of the sketch, half a bit to one bit a shingle. Folding never makes two sketches differ in more bits."""
+    blocks = np.frombuffer(sketch, np.uint64)
+    return np.bitwise_xor.reduce(blocks.reshape(-1, max(4, len(blocks) // 4))).tobytes()
+
+
 def aligned_sketches(sketches: list[bytes]) -> np.ndarray:
     """Sketches as rows of the shortest one's length; halves of longer ones are XORed together."""
     n_words = min(map(len, sketches)) // 8
