@@ -311,7 +311,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, max_i
     out_w = a.groupBy("src").agg(F.sum("weight").alias("W"))
     trans = (a.join(out_w, "src").filter(F.col("W") > 0)
              .select("src", "dst", (F.col("weight") / F.col("W")).alias("p")))
-    trans = trans.persist(StorageLevel.MEMORY_AND_DISK)
+    # Dealt once by the column that every round joins on, so only the ranks are shuffled.
+    trans = trans.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist(StorageLevel.MEMORY_AND_DISK)
     base = vk.persist(StorageLevel.MEMORY_AND_DISK)
     teleport = F.lit(1.0 / n)
     d2 = damping * damping

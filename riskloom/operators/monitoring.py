@@ -228,7 +228,7 @@ def label_drift(labels: DataFrame, baseline: tuple[str, str], current: tuple[str
 def drift_report(rows: DataFrame, baseline: tuple[str, str], current: tuple[str, str],
                  metric_date: str, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Per feature: current-period summary, PSI and KS against the baseline, drift flag."""
-    vals = period_values(dedup_rows(rows), baseline, current, features).persist()
+    vals = stored(period_values(dedup_rows(rows), baseline, current, features), "period_values")
     cur = summarise(vals.filter(F.col("period") == "current"), ["feature_name"])
     out = (with_all_features(cur, features).join(psi(vals), "feature_name", "left")
            .join(ks_distance(vals), "feature_name", "left"))

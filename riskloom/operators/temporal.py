@@ -41,7 +41,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -470,9 +469,9 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
     carry: list[str] = []
     if fams & {"velocity", "zscore", "amount_velocity"}:
         # The previous-row and whole-history steps branch off the windowed rows;
-        # keeping them (memory, spilling to disk) stops each branch from
-        # re-reading and re-windowing the transactions.
-        own = own.persist(StorageLevel.MEMORY_AND_DISK)
+        # storing them stops each branch from re-reading and re-windowing the
+        # transactions.
+        own = stored(own, "windowed_rows")
     if "velocity" in fams:
         carry += [f"_n_{name}" for name, _ in wins]
     if amv_w:

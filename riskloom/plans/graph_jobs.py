@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from riskloom.operators import graph as g
 from riskloom.plans.temporal_jobs import load_transactions
+from riskloom.session import stored
 from riskloom.sources.tables import MERCHANTS, SCORE_LOG, read_table
 from riskloom.sources.transactions import CLEAN_TXNS_SQL
 
@@ -16,14 +16,14 @@ GRAPH_COLUMNS = ["customer_id", "merchant_id", "amount", "txn_time"]
 
 
 class CustomerMerchantGraph:
-    """Vertices and kept edges of one data folder, built once and cached."""
+    """Vertices and kept edges of one data folder, built once and stored."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self.txns = load_transactions(spark, data_dir, GRAPH_COLUMNS)
         self.aggregates = g.edge_aggregates(self.txns)
-        self.vertices = g.graph_vertices(self.txns).persist(StorageLevel.MEMORY_AND_DISK)
-        self.edges = g.weighted_edges(self.aggregates).persist(StorageLevel.MEMORY_AND_DISK)
+        self.vertices = stored(g.graph_vertices(self.txns), "graph_vertices")
+        self.edges = stored(g.weighted_edges(self.aggregates), "graph_edges")
         self._n: int | None = None
 
     @property

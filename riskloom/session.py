@@ -48,12 +48,15 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
-    When the setting is absent the session's warehouse folder is used, which on
-    a cluster is shared storage as well. The folder is registered with the
-    SparkContext so that ``DataFrame.checkpoint()`` writes there.
+    When the setting is absent, a local session uses its warehouse folder; on a
+    cluster, whose executors may not see that folder, it is an error. The folder is
+    registered with the SparkContext so that ``DataFrame.checkpoint()`` writes there.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         root = warehouse.rstrip("/") + "/_checkpoints"
     sc = spark.sparkContext
