@@ -18,6 +18,9 @@ from riskloom.llm.tables import read_documents
 from riskloom.llm.token_counts import document_token_counts
 from riskloom.sources.tables import read_table
 
+#: Up to so many ids (some tens of MB) are sent to every executor.
+BROADCAST_IDS = 1_000_000
+
 
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -27,6 +30,8 @@ def tokenizer_path(name: str) -> str:
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents that were labelled as good, as reference texts."""
     good = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where("quality = 1").select("doc_id")
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)  # else the texts would be shuffled
     return read_documents(spark, data_dir).join(good, "doc_id", "left_semi")
 
 

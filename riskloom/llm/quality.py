@@ -1,12 +1,13 @@
 """Quality rules: simple text statistics and language-model perplexity.
 
-The language model predicts each word from the two before it, with interpolated
+The language model predicts each character from the four before it, with interpolated
 modified Kneser-Ney smoothing. Spark counts the n-grams of the reference texts per
-language and computes the model as a table, which grows with the reference and is
-never held in one place. In back-off form, the log probability of a text is a sum of
-one value per n-gram, with 0 for n-grams that the model lacks. So texts send the
-hashes of their n-grams to the hash range that holds the values, sorted by hash, and
-only sums per text come back.
+language and computes the model as a table of sorted hash arrays, one per range of
+hashes, which grows with the reference and is never held in one place. In back-off
+form, the log probability of a text is a sum of one value per n-gram, with 0 for
+n-grams that the model lacks. Texts are packed into slices; each slice asks the hash
+ranges once for each of its different n-grams and adds up the answers itself, so
+frequent n-grams cost no more than rare ones.
 
 Each text is judged by a model of the other half of the reference texts (halves are
 dealt by a hash of the text), so no text is judged by a model that has seen it. A
@@ -15,26 +16,26 @@ document is rejected when its perplexity lies outside its language's band.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from riskloom.llm.tables import stored
 
-ORDER = 3
-SLICE_BYTES = 1 << 21
+ORDER = 5
+SLICE_BYTES = 1 << 24
+BLOCK_CHARS = 1 << 21
 RANGE_ROWS = 1 << 21
 NOISE_SYMBOLS = b"#*$%&|<>"
-#: Letters of scripts written without spaces; each counts as a word.
-UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
-TEXT_START, TEXT_END = np.uint64(1), np.uint64(2)
+TEXT_START, TEXT_END = "\x02", "\x03"
 PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                  0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
-WORDS = [f"w{k}" for k in range(ORDER)]
+CHARS = [f"c{k}" for k in range(ORDER)]
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def chained_hash(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
@@ -49,193 +50,135 @@ def chained_hash(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in a row, and the number of words of each text."""
-    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
-        texts = pc.replace_substring_regex(texts, f"({UNSPACED})", r" \1 ")
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
-    coded = words.flatten().dictionary_encode()
-    names = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(names, categorize=False)[coded.indices.to_numpy()] if len(names) else np.zeros(0, np.uint64)
-    filled = coded.indices.to_numpy() != (coded.dictionary.index("").as_py() if len(names) else -1)
-    lengths = np.diff(words.offsets.to_numpy())
-    of_text = np.repeat(np.arange(len(texts)), lengths)
-    return hashes[filled], np.bincount(of_text[filled], minlength=len(texts))
+def model_seed(model: int) -> np.ndarray:
+    """What the keys of a model's n-grams start from."""
+    return chained_hash(np.array([model], np.int64).view(np.uint64), np.full(1, 42, np.uint64))
+
+
+def numbered(codes: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in order, all below ``bound``, and the place of each code among them."""
+    if bound > 4 * len(codes) + (1 << 22):
+        return np.unique(codes, return_inverse=True)
+    place = np.zeros(bound, np.int32)
+    place[codes] = 1
+    different = np.flatnonzero(place)
+    place[different] = np.arange(len(different))
+    return different, place[codes]
 
 
 class Grams:
-    """The n-grams of some texts: ``keys[k]`` has the hash of the k + 1 words up to each position.
+    """The different n-grams, up to ``ORDER`` characters long, in a run of characters.
 
-    Each text stands between ``ORDER - 1`` start marks and an end mark. ``text`` and
-    ``place`` tell which text a position belongs to and where in it.
+    ``levels[k]`` has, for each n-gram of k + 1 characters, its key, whether it ends in a
+    start mark, and the number of the n-gram without its first character. ``ids`` has the
+    number of the longest n-gram up to each character, ``at`` one place of each of these.
+    The run counts as if its first character also stood before it.
     """
 
-    def __init__(self, texts: pa.Array, models: np.ndarray):
-        words, self.lengths = split_words(texts)
-        sizes = self.lengths + ORDER
-        first = np.cumsum(sizes) - sizes
-        self.text = np.repeat(np.arange(len(texts)), sizes)
-        self.place = np.arange(len(self.text)) - first[self.text]
-        self.words = np.full(len(self.text), TEXT_START)
-        self.words[self.place == sizes[self.text] - 1] = TEXT_END
-        self.words[(self.place >= ORDER - 1) & (self.place < sizes[self.text] - 1)] = words
-        seed = chained_hash(models.view(np.uint64), np.full(len(models), 42, np.uint64))[self.text]
-        self.keys = [chained_hash(self.words, seed)]
-        for _ in range(ORDER - 1):
-            self.keys.append(chained_hash(self.words, np.concatenate([seed[:1], self.keys[-1][:-1]])))
-
-
-def in_slices(batch: pa.RecordBatch, text_at: int) -> Iterator[pa.RecordBatch]:
-    """Runs of rows whose texts have about SLICE_BYTES together."""
-    ends = np.cumsum(pc.binary_length(batch.column(text_at)).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(ends):
-        before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-        yield batch.slice(start, end - start)
-        start = end
+    def __init__(self, chars: np.ndarray, model: int):
+        symbols, symbol = numbered(chars, 0x110000)
+        keys, self.levels = model_seed(model), []
+        self.ids = np.zeros(len(chars), np.int32)
+        for _ in range(ORDER):
+            before = np.concatenate([self.ids[:1], self.ids[:-1]]).astype(np.int64)
+            different, ids = numbered(before * len(symbols) + symbol, len(keys) * len(symbols))
+            last = symbols[different % len(symbols)]
+            keys = chained_hash(last.astype(np.uint64), keys[different // len(symbols)])
+            self.at = np.zeros(len(different), np.int64)
+            self.at[ids] = np.arange(len(chars))
+            self.levels.append((keys, last == ord(TEXT_START), self.ids[self.at]))
+            self.ids = ids
+
+    def values(self, known: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """What each character adds to the log likelihood, from the values of the ``known`` keys, which include all."""
+        total = np.zeros(1)
+        for keys, is_start, shorter in self.levels:
+            total = np.where(is_start, 0.0, value[np.searchsorted(known, keys)]) + total[shorter]
+        return total[self.ids]
+
+
+def marked_chars(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts in a row, with marks before and after each, and where each ends."""
+    marked = [TEXT_START * (ORDER - 1) + text + TEXT_END for text in texts.to_pylist()]
+    return np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32), np.cumsum(list(map(len, marked)))
+
+
+def in_blocks(chars: np.ndarray, model: int) -> Iterator[tuple[int, int, Grams]]:
+    """Start of each block, number of characters before it that are included for context, and its n-grams."""
+    for start in range(0, len(chars), BLOCK_CHARS):
+        context = min(start, ORDER - 1)
+        yield start, context, Grams(chars[start - context:start + BLOCK_CHARS], model)
+
+
+def by_model(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each model, which the first column names."""
+    for model in pc.unique(batch.column(0)).to_pylist():
+        yield model, batch.filter(pc.equal(batch.column(0), model))
 
 
 def count_grams(rows: DataFrame) -> DataFrame:
-    """Occurrences of each longest n-gram in the texts of each model: ``model``, its words, ``n``."""
-    names = ["model", *WORDS, "n"]
+    """Occurrences of each longest n-gram in the texts of each model: ``model``, its characters, ``n``."""
+    names = ["model", *CHARS, "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
-            for part in in_slices(batch, 1):
-                models = part.column(0).to_numpy()
-                grams = Grams(part.column(1), models)
-                ends = np.flatnonzero((grams.place >= ORDER - 1) & (grams.lengths[grams.text] > 0))
-                _, at, n = np.unique(grams.keys[-1][ends], return_index=True, return_counts=True)
-                at = ends[at]
-                words = [grams.words[at - back].view(np.int64) for back in range(ORDER - 1, -1, -1)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (models[grams.text[at]], *words, n))), names=names)
+            for model, part in by_model(batch):
+                chars, _ = marked_chars(part.column(1))
+                for start, context, grams in in_blocks(chars, model):
+                    n = np.bincount(grams.ids[context:], minlength=len(grams.at))
+                    own = chars[start - context:start + BLOCK_CHARS]
+                    found = np.flatnonzero((n > 0) & ~grams.levels[-1][1])
+                    columns = [own[np.maximum(grams.at[found] - back, 0)].astype(np.int64) for back in range(ORDER - 1, -1, -1)]
+                    yield pa.RecordBatch.from_arrays(
+                        list(map(pa.array, (np.full(len(found), model), *columns, n[found]))), names=names)
 
-    return (rows.select("model", "text").mapInArrow(count, ", ".join(f"{name} long" for name in names))
-            .groupBy("model", *WORDS).agg(F.sum("n").alias("n")))
+    return (rows.where("text != ''").select("model", "text")
+            .mapInArrow(count, ", ".join(f"{name} long" for name in names))
+            .groupBy("model", *CHARS).agg(F.sum("n").alias("n")))
 
 
 def fit_kneser_ney(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Interpolated modified Kneser-Ney estimates from the counts of the longest n-grams.
 
     Returns (``key``, ``value``) and (``model``, ``log_unknown``). An n-gram's key is the
-    ``xxhash64`` of its model and words. Its values add up to the log of how much more
-    likely its last word is after the others than by backing off, plus the log of its
-    weight when longer n-grams back off to it. ``log_unknown`` is for any word.
+    ``xxhash64`` of its model and characters. Its values add up to the log of how much more
+    likely its last character is after the others than by backing off, plus the log of its
+    weight when longer n-grams back off to it. ``log_unknown`` is for any character.
     """
     levels = [stored(counts, "ngram_counts")]
-    for length in range(ORDER - 1, 0, -1):  # shorter n-grams count the different words seen before them
-        levels.append(stored(levels[-1].groupBy("model", *WORDS[-length:]).agg(F.count(F.lit(1)).alias("n")),
+    for length in range(ORDER - 1, 0, -1):  # shorter n-grams count the different characters seen before them
+        levels.append(stored(levels[-1].groupBy("model", *CHARS[-length:]).agg(F.count(F.lit(1)).alias("n")),
                              "ngram_counts"))
     values, lower, unknown = [], None, None
     for level in reversed(levels):
-        words = [name for name in level.columns if name in WORDS]
+        chars = [name for name in level.columns if name in CHARS]
         seen = [F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"n{k}") for k in (1, 2, 3, 4)]
         y = F.expr("n1 / (n1 + 2 * n2)")
         steps = [F.least(F.greatest(k - (k + 1) * y * F.col(f"n{k + 1}") / F.col(f"n{k}"), F.lit(0.05)), F.lit(0.95 * k))
                  .alias(f"d{k}") for k in (1, 2, 3)]
         discounts = stored(level.groupBy("model").agg(*seen).select("model", *steps), "discounts")
         level = level.join(F.broadcast(discounts), "model").select(
-            "model", *words, "n", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2"))
+            "model", *chars, "n", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2"))
             .otherwise(F.col("d3")).alias("discount"))
-        context = stored(level.groupBy("model", *words[:-1]).agg(
+        context = stored(level.groupBy("model", *chars[:-1]).agg(
             F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("weight"),
-            F.count(F.lit(1)).alias("n_words")), "ngram_contexts")
+            F.count(F.lit(1)).alias("n_next")), "ngram_contexts")
         if lower is None:
-            unknown = context.select("model", F.log(F.col("weight") / (F.col("n_words") + 1)).alias("log_unknown"))
-            level = level.join(F.broadcast(context), "model").withColumn("p_lower", 1 / (F.col("n_words") + 1))
+            unknown = context.select("model", F.log(F.col("weight") / (F.col("n_next") + 1)).alias("log_unknown"))
+            level = level.join(F.broadcast(context), "model").withColumn("p_lower", 1 / (F.col("n_next") + 1))
         else:
-            values.append(context.select(F.xxhash64("model", *words[:-1]).alias("key"), F.log("weight").alias("value")))
-            level = level.join(context, ["model", *words[:-1]]).join(lower, ["model", *words[1:]])
+            values.append(context.select(F.xxhash64("model", *chars[:-1]).alias("key"), F.log("weight").alias("value")))
+            level = level.join(context, ["model", *chars[:-1]]).join(lower, ["model", *chars[1:]])
         own, rest = (F.col("n") - F.col("discount")) / F.col("total"), F.col("weight") * F.col("p_lower")
-        level = level.select("model", *words, (own + rest).alias("p"), F.log1p(own / rest).alias("value"))
-        if len(words) < ORDER:
+        level = level.select("model", *chars, (own + rest).alias("p"), F.log1p(own / rest).alias("value"))
+        if len(chars) < ORDER:
             level = stored(level, "ngram_values")
-            lower = level.select("model", *words, F.col("p").alias("p_lower"))
-        values.append(level.select(F.xxhash64("model", *words).alias("key"), "value"))
+            lower = level.select("model", *chars, F.col("p").alias("p_lower"))
+        values.append(level.select(F.xxhash64("model", *chars).alias("key"), "value"))
     table = values[0]
     for more in values[1:]:
         table = table.unionByName(more)
-    return stored(table, "language_models"), unknown
-
-
-def log_likelihoods(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Per ``text_key``: the summed values of its n-grams (``gain``), and its words and end marks (``n``).
-
-    Texts without words are left out. Equal texts are summed together, in both columns.
-    """
-    spark = rows.sparkSession
-    n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), values.count() // RANGE_ROWS + 1)
-    bounds = np.array([(k << 64) // n_ranges for k in range(1, n_ranges)], np.uint64)
-    names = ["part", "is_text", "keys", "items", "text_keys"]
-    schema = "part int, is_text int, keys binary, items binary, text_keys binary"
-
-    def dealt(keys, items, text_keys):
-        """One row for each hash range, with its keys in order."""
-        order = np.argsort(keys)
-        keys, items = keys[order], items[order]
-        cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
-        filled = [k for k in range(n_ranges) if cuts[k] < cuts[k + 1]]
-        n = len(filled)
-        return pa.RecordBatch.from_arrays([
-            pa.array(filled, pa.int32()), pa.array([int(text_keys is not None)] * n, pa.int32()),
-            pa.array([keys[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()),
-            pa.array([items[cuts[k]:cuts[k + 1]].tobytes() for k in filled], pa.binary()),
-            pa.array([text_keys] * n, pa.binary())], names=names)
-
-    def model_rows(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
-            size += len(batch)
-            if size > SLICE_BYTES:
-                yield dealt(*map(np.concatenate, zip(*waiting)), None)
-                waiting, size = [], 0
-        if waiting:
-            yield dealt(*map(np.concatenate, zip(*waiting)), None)
-
-    def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            for part in in_slices(batch, 1):
-                grams = Grams(part.column(1), part.column(0).to_numpy())
-                filled = grams.lengths[grams.text] > 0
-                # Shorter n-grams also count where only start marks end, as they begin the first word's context.
-                at = [np.flatnonzero(filled & (grams.place >= ORDER - 1 - (k < ORDER - 1))) for k in range(ORDER)]
-                items = [2 * grams.text[own] for own in at]
-                items[0] += grams.place[at[0]] >= ORDER - 1  # odd: counts as a predicted word
-                yield dealt(np.concatenate([keys[own] for keys, own in zip(grams.keys, at)]),
-                            np.concatenate(items).astype(np.int32),
-                            part.column(2).to_numpy().tobytes())
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        current, waiting, keys, sums = None, [], None, None
-        for batch in batches:
-            for part, is_text, own, items, text_keys in zip(*batch.columns):
-                if part.as_py() != current:
-                    current, waiting, keys = part.as_py(), [], None
-                own = np.frombuffer(own.as_buffer(), np.uint64)
-                if not is_text.as_py():
-                    waiting.append((own, np.frombuffer(items.as_buffer(), np.float64)))
-                    continue
-                if keys is None:
-                    known, value = map(np.concatenate, zip(*waiting)) if waiting else (np.zeros(1, np.uint64), np.zeros(1))
-                    order, waiting = np.argsort(known), []
-                    keys, first = np.unique(known[order], return_index=True)
-                    sums = np.add.reduceat(value[order], first)
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                texts = np.frombuffer(text_keys.as_buffer(), np.int64)
-                items = np.frombuffer(items.as_buffer(), np.int32)
-                gain = np.bincount(items >> 1, np.where(keys[at] == own, sums[at], 0.0), len(texts))
-                n = np.bincount(items[items % 2 == 1] >> 1, minlength=len(texts))
-                hit = np.flatnonzero((gain != 0) | (n > 0))
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (texts[hit], gain[hit], n[hit]))),
-                                                 names=["text_key", "gain", "n"])
-
-    dealt_rows = (values.mapInArrow(model_rows, schema)
-                  .unionByName(rows.select("model", "text", "text_key").mapInArrow(text_rows, schema))
-                  .repartitionById(n_ranges, F.col("part")).sortWithinPartitions("part", "is_text"))
-    return (dealt_rows.mapInArrow(look_up, "text_key long, gain double, n long")
-            .groupBy("text_key").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n")))
+    return table, unknown
 
 
 def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
@@ -259,13 +202,163 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     return n, chars, noise, len(lines) - len(set(lines)), in_repeat
 
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+def range_bounds(n_ranges: int) -> np.ndarray:
+    return np.array([(k << 64) // n_ranges for k in range(1, n_ranges)], np.uint64)
+
+
+def sorted_arrays(values: DataFrame) -> tuple[DataFrame, int]:
+    """The model as one row per range of keys (``part``, ``keys``, ``items``), sorted by key, and the number of ranges."""
+    values = stored(values, "language_model_values")
+    n_ranges = max(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), values.count() // RANGE_ROWS + 1)
+    bounds = range_bounds(n_ranges)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.searchsorted(bounds, batch.column(0).to_numpy().view(np.uint64), "right")
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), *batch.columns], names=["part", "key", "value"])
+
+    def packed(part: int, waiting: list) -> pa.RecordBatch:
+        keys, value = map(np.concatenate, zip(*waiting))
+        keys, which = np.unique(keys, return_inverse=True)
+        items = np.bincount(which, value).astype(np.float32)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([keys.tobytes()], pa.binary()),
+                                           pa.array([items.tobytes()], pa.binary())], names=["part", "keys", "items"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        current, waiting = None, []
+        for batch in batches:
+            for part, rows in by_model(batch):
+                if part != current and waiting:
+                    yield packed(current, waiting)
+                    waiting = []
+                current = part
+                waiting.append((rows.column(1).to_numpy().view(np.uint64), rows.column(2).to_numpy()))
+        if waiting:
+            yield packed(current, waiting)
+
+    arrays = (values.mapInArrow(place, "part int, key long, value double").repartitionById(n_ranges, F.col("part"))
+              .sortWithinPartitions("part").mapInArrow(pack, "part int, keys binary, items binary"))
+    return stored(arrays, "language_models"), n_ranges
+
+
+def in_slices(rows: DataFrame) -> DataFrame:
+    """Rows (``model``, ``text`` and others) packed into slices of one model and about SLICE_BYTES of text.
+
+    A slice's number is a hash of its content.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        waiting: dict[int, list[pa.RecordBatch]] = {}
+        sizes: dict[int, int] = {}
+
+        def packed(model: int) -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            table = pa.Table.from_batches(waiting.pop(model)).combine_chunks()
+            del sizes[model]
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_table(table)
+            body = sink.getvalue().to_pybytes()
+            number = int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([model]), pa.array([body], pa.binary())],
+                                              names=["slice", "model", "body"])
+
+        for batch in batches:
+            for model, part in by_model(batch):
+                waiting.setdefault(model, []).append(part)
+                sizes[model] = sizes.get(model, 0) + pc.sum(pc.binary_length(part.column(1))).as_py()
+                if sizes[model] >= SLICE_BYTES:
+                    yield packed(model)
+            while sum(sizes.values()) >= 4 * SLICE_BYTES:
+                yield packed(max(sizes, key=sizes.get))
+        for model in list(waiting):
+            yield packed(model)
+
+    return rows.mapInArrow(pack, "slice long, model long, body binary")
+
+
+def slice_grams(model: int, body: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray, list, np.ndarray]:
+    """A slice's rows, characters and text ends, the n-grams of its blocks, and all their keys in order."""
+    table = pa.ipc.open_stream(body).read_all()
+    chars, ends = marked_chars(table.column(1).combine_chunks())
+    blocks = list(in_blocks(chars, model))
+    keys = np.unique(np.concatenate([np.unique(keys) for *_, grams in blocks for keys, *_ in grams.levels]))
+    return table, chars, ends, blocks, keys
+
+
+def judge_texts(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Statistics of each text and the sum of its n-grams' values.
+
+    ``rows`` has ``model``, ``text`` and other columns, which stay; ``text`` gives way to
+    the statistics, ``gain`` (the sum) and ``n`` (its characters and end mark, null for an empty text).
+    """
+    arrays, n_ranges = sorted_arrays(values)
+    bounds = range_bounds(n_ranges)
+    # Both uses below read this one exchange.
+    slices = in_slices(rows).repartition("slice")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for number, model, body in zip(*batch.columns):
+                keys = slice_grams(model.as_py(), body.as_buffer())[-1]
+                parts = np.split(keys, np.searchsorted(keys, bounds))
+                filled = [k for k, part in enumerate(parts) if len(part)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(filled, pa.int32()), pa.array([parts[k].tobytes() for k in filled], pa.binary()),
+                     pa.array([None] * len(filled), pa.binary()), pa.array([number.as_py()] * len(filled), pa.int64())],
+                    names=["part", "keys", "items", "slice"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        current, known, value = None, np.zeros(1, np.uint64), np.zeros(1, np.float32)
+        for batch in batches:
+            for part, keys, items, number in zip(*batch.columns):
+                keys = np.frombuffer(keys.as_buffer(), np.uint64)
+                if items.is_valid:
+                    current, known, value = part.as_py(), keys, np.frombuffer(items.as_buffer(), np.float32)
+                    continue
+                if part.as_py() != current:  # a range that the model has nothing in
+                    current, known, value = part.as_py(), np.zeros(1, np.uint64), np.zeros(1, np.float32)
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                found = np.where(known[at] == keys, value[at], np.float32(0))
+                yield pa.RecordBatch.from_arrays([pa.array([number.as_py()]), pa.array([part.as_py()], pa.int32()),
+                                                  pa.array([found.tobytes()], pa.binary())], names=["slice", "part", "found"])
+
+    asked = slices.mapInArrow(ask, "part int, keys binary, items binary, slice long")
+    answers = (asked.unionByName(arrays.withColumn("slice", F.lit(None).cast("long")))
+               .repartitionById(n_ranges, F.col("part")).sortWithinPartitions("part", F.col("slice").asc_nulls_first())
+               .mapInArrow(answer, "slice long, part int, found binary")
+               .groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("part", "found"))).alias("found")))
+
+    kept = [field for field in rows.schema if field.name != "text"]
+    schema = T.StructType([*kept, *[T.StructField(name, T.LongType()) for name in STATISTICS],
+                           T.StructField("gain", T.DoubleType()), T.StructField("n", T.LongType())])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            for model, body, found in zip(*batch.columns):
+                table, chars, ends, blocks, keys = slice_grams(model.as_py(), body.as_buffer())
+                value = np.frombuffer(b"".join(part["found"] for part in found.as_py()), np.float32)
+                gain, key = np.zeros(len(ends)), model_seed(model.as_py())
+                for _ in range(ORDER - 1):  # the start marks are the first character's context
+                    key = chained_hash(np.full(1, ord(TEXT_START), np.uint64), key)
+                    gain += value[np.searchsorted(keys, key[0])]
+                for start, context, grams in blocks:
+                    own = grams.values(keys, value)[context:]
+                    first, last = np.searchsorted(ends, [start, start + len(own) - 1], "right")
+                    cuts = np.diff(np.minimum(ends[first:last + 1], start + len(own)), prepend=start)
+                    gain[first:last + 1] += np.bincount(np.repeat(np.arange(len(cuts)), cuts), own, len(cuts))
+                n = np.diff(ends, prepend=0) - (ORDER - 1)
+                texts = table.column(1).cast(pa.binary()).to_pylist()
+                statistics = [pa.array(column, pa.int64()) for column in zip(*map(text_statistics, texts))]
+                out = pa.table([*(table.column(field.name) for field in kept), *statistics, pa.array(gain),
+                                pa.array(n, pa.int64(), mask=n == 1)], names=schema.names)
+                yield from out.combine_chunks().to_batches()
+
+    return slices.join(answers, "slice").select("model", "body", "found").mapInArrow(judge, schema)
 
 
 def quality_verdicts(docs: DataFrame, reference: DataFrame, *, id_col: str = "doc_id",
                      text_col: str = "text", lang_col: str = "lang", min_words: int = 50,
                      max_repeat_share: float = 0.5, tail: float = 0.005, slack: float = 1.1) -> DataFrame:
-    """Judge every whole text by statistics and by its perplexity.
+    """Judge every whole text by statistics and by its perplexity per character.
 
     ``reference`` holds trusted texts with the same columns; all of them are counted.
     A language's band runs from the ``tail`` quantile of the perplexities of its reference
@@ -276,45 +369,32 @@ def quality_verdicts(docs: DataFrame, reference: DataFrame, *, id_col: str = "do
     Null and empty texts have no words and fail. A null language is one of its own.
     Where a language has no reference texts in the other half, perplexity is null and
     the statistics alone decide. Repeated rows are judged alike; other columns are ignored.
+    An empty table gives an empty result.
     """
-    def keyed(table: DataFrame, *more, other_half: bool = False) -> DataFrame:
+    def keyed(table: DataFrame, doc_id, *, is_doc: bool, other_half: bool = False) -> DataFrame:
         text = F.make_valid_utf8(F.coalesce(table[text_col], F.lit("")))
-        rows = table.select(*more, F.coalesce(table[lang_col], F.lit("")).alias("lang"), text.alias("text"))
+        rows = table.select(F.coalesce(table[lang_col], F.lit("")).alias("lang"), text.alias("text"), doc_id.alias("doc_id"))
         rows = rows.withColumn("text_key", F.xxhash64("lang", "text"))
-        return rows.withColumn("model", F.xxhash64("lang", F.pmod(F.col("text_key") + int(other_half), F.lit(2))))
-
-    rows, trusted = keyed(docs, docs[id_col].alias("doc_id")), keyed(reference)
-    values, unknown = fit_kneser_ney(count_grams(keyed(reference, other_half=True)))
-    names = ["model", "text", "text_key"]
-    judged = rows.select(names)
-    if not trusted.join(rows.select("text_key"), "text_key", "left_anti").select("text_key").isEmpty():
-        judged = judged.unionByName(trusted.select(names))
-    likelihoods = stored(log_likelihoods(judged, values), "log_likelihoods")
-    unknown = F.broadcast(stored(unknown, "unknown_words"))
+        model = F.xxhash64("lang", F.pmod(F.col("text_key") + int(other_half), F.lit(2)))
+        return rows.select(model.alias("model"), "text", "doc_id", "lang", "text_key", F.lit(is_doc).alias("is_doc"))
+
+    rows = keyed(docs, docs[id_col], is_doc=True)
+    trusted = keyed(reference, F.lit(None).cast(docs.schema[id_col].dataType), is_doc=False)
+    values, unknown = fit_kneser_ney(count_grams(keyed(reference, F.lit(None), is_doc=False, other_half=True)))
+    trusted_keys = stored(trusted.select("text_key").distinct(), "reference_texts")
+    missing = stored(trusted_keys.join(rows.select("text_key"), "text_key", "left_anti"), "reference_texts")
+    judged = rows
+    if not missing.isEmpty():
+        judged = rows.unionByName(trusted.join(missing, "text_key", "left_semi"))
     perplexity = F.exp(-(F.col("log_unknown") + F.col("gain") / F.col("n"))).alias("perplexity")
-
-    def with_perplexity(table: DataFrame) -> DataFrame:
-        return (table.join(likelihoods, "text_key", "left").join(unknown, "model", "left")
-                .select(*[name for name in table.columns if name not in ("text_key", "model")], perplexity))
-
-    schema = T.StructType([*(rows.schema[name] for name in ("doc_id", "lang", "text_key", "model")),
-                           *[T.StructField(name, T.LongType()) for name in STATISTICS]])
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_statistics(text.as_py()) for text in batch.column(4)]
-            columns = [pa.array(column, pa.int64()) for column in zip(*found)] if found else [
-                pa.array([], pa.int64()) for _ in STATISTICS]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], names=schema.names)
+    judged = stored(judge_texts(judged, values), "judged_texts").join(stored(unknown, "unknown_characters"), "model", "left")
+    judged = judged.select("doc_id", "lang", "text_key", "is_doc", *STATISTICS, perplexity)
 
     # Shorter texts fail anyway, and their averages scatter too widely to set a band.
-    long_enough = likelihoods.where(F.col("n") > min_words).select("text_key")
-    bands = (with_perplexity(trusted.select("lang", "text_key", "model").join(long_enough, "text_key", "left_semi"))
-             .groupBy("lang")
+    bands = (judged.where(F.col("n_words") >= min_words).join(trusted_keys, "text_key", "left_semi").groupBy("lang")
              .agg((F.percentile_approx("perplexity", tail, 10_000) / slack).alias("low"),
                   (F.percentile_approx("perplexity", 1 - tail, 10_000) * slack).alias("high")))
-    measured = rows.select("doc_id", "lang", "text_key", "model", F.col("text").cast("binary")).mapInArrow(measure, schema)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words"))
     inside = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(True))
-    return (with_perplexity(measured).join(stored(bands, "perplexity_bands"), "lang", "left")
+    return (judged.where("is_doc").join(stored(bands, "perplexity_bands"), "lang", "left")
             .select("doc_id", *STATISTICS, failed.alias("base_failed"), (~failed & inside).alias("kept"), "perplexity"))
