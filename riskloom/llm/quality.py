@@ -202,6 +202,18 @@ def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     return n, chars, noise, len(lines) - len(set(lines)), in_repeat
 
 
+def short_keys(keys: np.ndarray) -> bytes:
+    """The first 48 bits of sorted keys, as steps in byte planes, which Spark's compression halves.
+
+    A missing n-gram passes for a known one with a chance of the model's size / 2**48.
+    """
+    return np.diff(keys >> np.uint64(16), prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_short_keys(body: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(body, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def range_bounds(n_ranges: int) -> np.ndarray:
     return np.array([(k << 64) // n_ranges for k in range(1, n_ranges)], np.uint64)
 
@@ -302,7 +314,7 @@ def judge_texts(rows: DataFrame, values: DataFrame) -> DataFrame:
                 parts = np.split(keys, np.searchsorted(keys, bounds))
                 filled = [k for k, part in enumerate(parts) if len(part)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(filled, pa.int32()), pa.array([parts[k].tobytes() for k in filled], pa.binary()),
+                    [pa.array(filled, pa.int32()), pa.array([short_keys(parts[k]) for k in filled], pa.binary()),
                      pa.array([None] * len(filled), pa.binary()), pa.array([number.as_py()] * len(filled), pa.int64())],
                     names=["part", "keys", "items", "slice"])
 
@@ -310,10 +322,11 @@ def judge_texts(rows: DataFrame, values: DataFrame) -> DataFrame:
         current, known, value = None, np.zeros(1, np.uint64), np.zeros(1, np.float32)
         for batch in batches:
             for part, keys, items, number in zip(*batch.columns):
-                keys = np.frombuffer(keys.as_buffer(), np.uint64)
                 if items.is_valid:
-                    current, known, value = part.as_py(), keys, np.frombuffer(items.as_buffer(), np.float32)
+                    known = np.frombuffer(keys.as_buffer(), np.uint64) >> np.uint64(16)
+                    current, value = part.as_py(), np.frombuffer(items.as_buffer(), np.float32)
                     continue
+                keys = from_short_keys(keys.as_buffer())
                 if part.as_py() != current:  # a range that the model has nothing in
                     current, known, value = part.as_py(), np.zeros(1, np.uint64), np.zeros(1, np.float32)
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -352,7 +365,8 @@ def judge_texts(rows: DataFrame, values: DataFrame) -> DataFrame:
                                 pa.array(n, pa.int64(), mask=n == 1)], names=schema.names)
                 yield from out.combine_chunks().to_batches()
 
-    return slices.join(answers, "slice").select("model", "body", "found").mapInArrow(judge, schema)
+    # An inner join would filter one side first, and Spark would pack and send the slices twice.
+    return slices.join(answers, "slice", "left").select("model", "body", "found").mapInArrow(judge, schema)
 
 
 def quality_verdicts(docs: DataFrame, reference: DataFrame, *, id_col: str = "doc_id",

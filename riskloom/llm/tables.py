@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from riskloom.session import fresh_path
 from riskloom.sources.tables import read_table
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -22,9 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder in shared storage and read it back.
 
     This cuts the lineage, so a lost executor costs one re-read, and it gives
-    later joins the table's real size to choose their strategy by.
+    later joins the table's real size to choose their strategy by. Nothing needs the
+    shuffle files of the write afterwards, so they are removed at once.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
