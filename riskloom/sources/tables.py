@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CARD_TXNS = "card_txns"
 TXN_MESSAGES = "txn_messages"
+OFFLINE_MESSAGES = "offline_messages"
 MERCHANTS = "merchants"
 BORROWERS = "borrowers"
 FEATURE_ROWS = "feature_rows"

@@ -11,8 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["card_txns", "txn_messages", "merchants", "borrowers", "feature_rows",
-          "default_events", "score_log"]
+TABLES = ["card_txns", "txn_messages", "offline_messages", "merchants", "borrowers",
+          "feature_rows", "default_events", "score_log"]
 
 
 def data_dir(sf: str) -> str:
