@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import graph as g
+from riskloom.operators import meetings
 from riskloom.plans.temporal_jobs import load_transactions
 from riskloom.session import stored
 from riskloom.sources.tables import MERCHANTS, SCORE_LOG, read_table
@@ -163,6 +164,12 @@ def graph_feature_table(gr: CustomerMerchantGraph) -> DataFrame:
     return out
 
 
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of customers who repeatedly paid within 30 minutes of one another at the same merchants."""
+    txns = load_transactions(spark, data_dir, ["customer_id", "merchant_id", "txn_time", "is_online"])
+    return meetings.linked_customers(txns.where(~F.col("is_online") & F.col("merchant_id").isNotNull()))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 GRAPH_SQL = CLEAN_TXNS_SQL + """
@@ -301,3 +308,23 @@ def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted Louvain community of each customer at resolution 1."""
     gr = CustomerMerchantGraph(spark, data_dir)
     return g.customer_communities(gr.vertices, gr.edges, resolution=1.0)
+
+LINKED_CUSTOMERS_SQL = CLEAN_TXNS_SQL + """
+, t AS (
+  SELECT *, txn_time::DATE AS day FROM tx WHERE NOT is_online AND merchant_id IS NOT NULL
+), n AS (
+  SELECT merchant_id, day, txn_time, customer_id, lag(customer_id) OVER w AS other,
+         lag(txn_time) OVER w AS other_time
+  FROM t WINDOW w AS (PARTITION BY merchant_id ORDER BY txn_time, transaction_id)
+), m AS (
+  SELECT DISTINCT least(customer_id, other) AS customer_a, greatest(customer_id, other) AS customer_b, merchant_id, day
+  FROM n WHERE customer_id <> other AND other_time::DATE = day AND txn_time - other_time <= INTERVAL 30 MINUTE
+), d AS (
+  SELECT customer_id, count(DISTINCT (merchant_id, day)) AS days FROM t GROUP BY 1
+)
+SELECT customer_a, customer_b, count(*) AS n_meetings, count(DISTINCT merchant_id) AS n_merchants,
+       min(day) AS first_met, max(day) AS last_met,
+       count(*) / least(any_value(a.days), any_value(b.days)) AS overlap
+FROM m JOIN d a ON a.customer_id = customer_a JOIN d b ON b.customer_id = customer_b
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
