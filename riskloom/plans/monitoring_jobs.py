@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import monitoring as mon
+from riskloom.operators import serving
+from riskloom.plans.metric_jobs import PAIRS_SQL
 from riskloom.plans.temporal_jobs import load_transactions
 from riskloom.session import job_path
 from riskloom.sources import feature_store as fs
@@ -92,6 +94,15 @@ def merchant_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, MERCHANTS))
 
 
+def serving_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily throughput, latency, feature age and 30-day AUC of the scoring service per model version."""
+    scores = read_table(spark, data_dir, SCORE_LOG, ["prediction_id", "customer_id", "prediction_timestamp",
+                                                     "risk_score", "model_version", "created_at"])
+    rows = read_table(spark, data_dir, FEATURE_ROWS, ["customer_id", "feature_timestamp", "created_at"])
+    events = read_table(spark, data_dir, DEFAULT_EVENTS, ["customer_id", "event_date", "is_default"])
+    return serving.serving_dashboard(scores, rows, events)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DEDUP = """
@@ -232,3 +243,36 @@ SELECT r.merchant_id, merchant_name, merchant_category, risk_score, n_customers,
   total_spend, defaulter_spend, defaulter_spend / NULLIF(total_spend, 0) AS defaulter_spend_share
 FROM r LEFT JOIN merchants m ON m.merchant_id = r.merchant_id
 """
+
+SERVING_DASHBOARD_SQL = PAIRS_SQL + """
+, p AS (
+  SELECT s.prediction_id, s.model_version, s.prediction_timestamp AS scored_at, s.prediction_timestamp::DATE AS metric_date,
+         epoch_us(s.created_at) / 1000.0 - epoch_us(s.prediction_timestamp) / 1000.0 AS latency,
+         (epoch_us(s.prediction_timestamp) - epoch_us(max(f.feature_timestamp))) / 3600000000.0 AS age
+  FROM score_log s LEFT JOIN feature_rows f ON f.customer_id = s.customer_id
+   AND f.feature_timestamp <= s.prediction_timestamp AND f.created_at <= s.prediction_timestamp
+  GROUP BY s.prediction_id, s.model_version, s.prediction_timestamp, s.created_at
+), day AS (
+  SELECT model_version, metric_date, count(*) AS n_predictions,
+         quantile_cont(latency, 0.5) AS p50_latency_ms, quantile_cont(latency, 0.95) AS p95_latency_ms,
+         quantile_cont(latency, 0.99) AS p99_latency_ms, quantile_cont(age, 0.5) AS median_feature_age_hours,
+         avg((age IS NULL OR age > 24)::INT) AS stale_share
+  FROM p GROUP BY ALL
+), peak AS (
+  SELECT model_version, metric_date, max(n) AS peak_per_second
+  FROM (SELECT model_version, metric_date, date_trunc('second', scored_at), count(*) AS n FROM p GROUP BY ALL) GROUP BY ALL
+), ranked AS (
+  SELECT d.model_version, d.metric_date, sp.y,
+         rank() OVER (PARTITION BY d.model_version, d.metric_date ORDER BY sp.s)
+         + (count(*) OVER (PARTITION BY d.model_version, d.metric_date, sp.s) - 1) / 2.0 AS place
+  FROM day d JOIN sp ON sp.model_version = d.model_version
+   AND sp.prediction_timestamp::DATE BETWEEN d.metric_date - 29 AND d.metric_date
+), auc AS (
+  SELECT model_version, metric_date, sum(y) AS pos, count(*) - sum(y) AS neg, sum(place) FILTER (y = 1) AS places
+  FROM ranked GROUP BY ALL
+)
+SELECT model_version, metric_date, n_predictions, peak_per_second, p50_latency_ms, p95_latency_ms, p99_latency_ms,
+       median_feature_age_hours, stale_share,
+       CASE WHEN pos > 0 AND neg > 0 THEN (places - pos * (pos + 1) / 2) / (pos * neg) END AS rolling_auc_30d
+FROM day JOIN peak USING (model_version, metric_date) LEFT JOIN auc USING (model_version, metric_date)
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import prepare
+from riskloom.operators.statement_names import with_recovered_merchants
 from riskloom.session import fresh_path, job_path
 from riskloom.sources import feature_store as fs
-from riskloom.sources.tables import (CARD_TXNS, DEFAULT_EVENTS, FEATURE_ROWS, read_table)
+from riskloom.sources.tables import (CARD_TXNS, DEFAULT_EVENTS, FEATURE_ROWS, MERCHANTS, read_table)
 from riskloom.sources.transactions import TXN_COLUMNS, ingest_transactions as _ingest
 
 log = logging.getLogger(__name__)
@@ -162,6 +163,16 @@ def date_split(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "event_date", "split")
 
 
+def recover_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the transactions with recovered merchant ids; return those whose id was missing or unlisted."""
+    path = job_path(spark, data_dir, "recovered_transactions")
+    (with_recovered_merchants(read_table(spark, data_dir, CARD_TXNS, TXN_COLUMNS), read_table(spark, data_dir, MERCHANTS))
+     .write.mode("overwrite").parquet(path))
+    return (spark.read.parquet(path).where(~F.col("is_listed"))
+            .select("transaction_id", "stated_merchant_id", "statement_name",
+                    F.col("recovered_merchant_id").alias("merchant_id"), "n_matches", "match_share"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FEATS = ", ".join(fs.FEATURE_COLUMNS)
@@ -287,3 +298,20 @@ FROM labels
 WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-05-01'
    OR event_date IN (DATE '2024-06-01', DATE '2024-07-01')
 """
+
+RECOVER_MERCHANTS_SQL = r"""
+WITH t AS (
+  SELECT transaction_id, NULLIF(upper(regexp_replace(merchant_id, '^\s+|\s+$', '', 'g')), '') AS stated,
+         array_to_string(list_filter(regexp_split_to_array(upper(coalesce(descriptor, '')), '\s+'),
+                                     lambda w: w <> '' AND w <> 'REF' AND NOT regexp_matches(w, '[0-9]')), ' ') AS name
+  FROM card_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1
+), votes AS (
+  SELECT name, stated AS merchant_id, count(*) AS n, sum(count(*)) OVER (PARTITION BY name) AS total
+  FROM t WHERE stated IN (SELECT merchant_id FROM merchants) AND name <> '' GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, merchant_id) = 1
+)
+SELECT transaction_id, stated AS stated_merchant_id, name AS statement_name, merchant_id,
+       coalesce(total, 0)::BIGINT AS n_matches, n / total AS match_share
+FROM t LEFT JOIN votes USING (name)
+WHERE stated IS NULL OR stated NOT IN (SELECT merchant_id FROM merchants)
+"""
