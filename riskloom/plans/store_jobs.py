@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import prepare
+from riskloom.operators.erasure import customers_in_row, erase_from_table
 from riskloom.operators.statement_names import with_recovered_merchants
 from riskloom.session import fresh_path, job_path
 from riskloom.sources import feature_store as fs
-from riskloom.sources.tables import (CARD_TXNS, DEFAULT_EVENTS, FEATURE_ROWS, MERCHANTS, read_table)
+from riskloom.sources.tables import (BORROWERS, CARD_TXNS, DEFAULT_EVENTS, FEATURE_ROWS, MERCHANTS,
+                                     OFFLINE_MESSAGES, SCORE_LOG, TXN_MESSAGES, read_table)
 from riskloom.sources.transactions import TXN_COLUMNS, ingest_transactions as _ingest
 
 log = logging.getLogger(__name__)
 
+ERASED_CUSTOMERS = ("C00000104729", "C00010000003", "C00010000010")
+CUSTOMER_TABLES = (CARD_TXNS, BORROWERS, FEATURE_ROWS, DEFAULT_EVENTS, SCORE_LOG)
+MESSAGE_TABLES = (TXN_MESSAGES, OFFLINE_MESSAGES)
+
 TRAIN_START, TRAIN_END = "2024-03-01", "2024-06-01"
 
 # The one read path into the transactions: a customer and an inclusive date
@@ -173,6 +180,17 @@ def recover_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("recovered_merchant_id").alias("merchant_id"), "n_matches", "match_share"))
 
 
+def erase_customers(spark: SparkSession, data_dir: str, customers: tuple[str, ...] = ERASED_CUSTOMERS) -> DataFrame:
+    """Write every table without the given customers and report what was removed, one row per table."""
+    root = job_path(spark, data_dir, "erased_customers")
+    by_id, by_message = customers_in_row(customers), customers_in_row(customers, "msg_key", "payload")
+    listed = {name: by_id for name in CUSTOMER_TABLES} | {name: by_message for name in MESSAGE_TABLES}
+    reports = [erase_from_table(read_table(spark, data_dir, name), found, f"{root}/{name}.parquet")
+               .withColumn("table_name", F.lit(name)) for name, found in listed.items()]
+    return reduce(DataFrame.unionByName, reports).select(
+        "table_name", "n_rows", "n_erased", (F.col("n_rows") - F.col("n_erased")).alias("n_kept"), "n_customers_found")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FEATS = ", ".join(fs.FEATURE_COLUMNS)
@@ -315,3 +333,17 @@ SELECT transaction_id, stated AS stated_merchant_id, name AS statement_name, mer
 FROM t LEFT JOIN votes USING (name)
 WHERE stated IS NULL OR stated NOT IN (SELECT merchant_id FROM merchants)
 """
+
+_ERASED_ROWS_SQL = """
+SELECT '{table}' AS table_name, count(DISTINCT t.row) AS n_rows, count(DISTINCT t.row) FILTER (id IS NOT NULL) AS n_erased,
+       n_rows - n_erased AS n_kept, count(DISTINCT id) AS n_customers_found
+FROM (SELECT *, row_number() OVER () AS row FROM {table}) t LEFT JOIN erased ON {match}
+"""
+_SAME_ID_SQL = r"upper(regexp_replace({column}, '^\s+|\s+$', '', 'g')) = id"
+
+ERASE_CUSTOMERS_SQL = (
+    "WITH erased AS (SELECT unnest([" + ", ".join(f"'{c}'" for c in ERASED_CUSTOMERS) + "]) AS id)"
+    + "UNION ALL".join(
+        [_ERASED_ROWS_SQL.format(table=t, match=_SAME_ID_SQL.format(column="customer_id")) for t in CUSTOMER_TABLES]
+        + [_ERASED_ROWS_SQL.format(table=t, match=_SAME_ID_SQL.format(column="msg_key") + " OR contains(upper(payload), id)")
+           for t in MESSAGE_TABLES]))
