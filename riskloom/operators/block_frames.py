@@ -4,7 +4,7 @@ A customer's time is cut into short blocks, and every window is a whole number o
 blocks. The frame of a row then has three parts:
 
 * the rows of its own block up to it;
-* the whole blocks in between, from a table with one row per block;
+* the whole blocks in between, added up in a table with one row per block;
 * the rows of the block in which the frame starts, without those at or before its start.
 
 For the last part each row is also sent one window length ahead, where it leaves the
@@ -17,7 +17,7 @@ frame leave no rounding error behind.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +27,20 @@ BLOCK_SECONDS = 3600
 FIELDS = ("rows", "weekend", "night", "n", "total", "mean", "m2", "low", "high")
 
 
-def _totals(value: Column, weekend: Column, night: Column, counted: Column, over: Window | None = None) -> Column:
-    """Totals of the ``counted`` rows, of a group or of a running frame."""
-    value = F.when(counted, value)
-    parts = [F.count(F.when(counted, 1)), F.sum(F.when(counted, weekend)), F.sum(F.when(counted, night)), F.count(value),
-             F.sum(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value)]
-    rows, n_weekend, n_night, n, total, mean, variance, low, high = (part.over(over) if over is not None else part for part in parts)
+def _totals(value: Column | None, weekend: Column | None, night: Column | None, counted: Column,
+            over: Window | None = None) -> Column:
+    """Totals of the ``counted`` rows, of a group or of a running frame. What is None is not added up."""
+    def add_up(how: Callable[[Column], Column], what: Column | None, kind: str = "double") -> Column:
+        if what is None:
+            return F.lit(None).cast(kind)
+        found = how(F.when(counted, what))
+        return found if over is None else found.over(over)
+
     zero = F.lit(0).cast("long")
+    rows = add_up(F.count, F.lit(1))
+    n_weekend, n_night = add_up(F.sum, weekend, "long"), add_up(F.sum, night, "long")
+    n = add_up(F.count, value) if value is not None else zero
+    total, mean, variance, low, high = (add_up(how, value) for how in (F.sum, F.avg, F.var_pop, F.min, F.max))
     return F.struct(
         rows.alias("rows"), F.coalesce(n_weekend, zero).alias("weekend"), F.coalesce(n_night, zero).alias("night"), n.alias("n"),
         F.coalesce(total, F.lit(0.0)).alias("total"), F.coalesce(mean, F.lit(0.0)).alias("mean"),
@@ -51,6 +58,12 @@ def _joined(a: Column, b: Column) -> Column:
                     F.least(a["low"], b["low"]).alias("low"), F.greatest(a["high"], b["high"]).alias("high"))
 
 
+def _nothing() -> Column:
+    """Totals of no rows."""
+    kinds = dict.fromkeys(FIELDS, "double") | dict.fromkeys(("rows", "weekend", "night", "n"), "long")
+    return F.struct(*[F.lit(None if name in ("low", "high") else 0).cast(kind).alias(name) for name, kind in kinds.items()])
+
+
 def std_of(frame: Column) -> Column:
     """Sample standard deviation of a frame, null below two values."""
     return F.when(frame["n"] > 1, F.sqrt(frame["m2"] / (frame["n"] - 1)))
@@ -60,8 +73,8 @@ def block_frames(rows: DataFrame, windows: Sequence[tuple[str, int]], *, custome
                  value_col: str | None) -> DataFrame:
     """Add ``_f_{name}``, the totals of the row's frame, for each window ``(name, seconds)``.
 
-    ``rows`` has ``_us`` (time in microseconds) and 0/1 flags ``_wk`` and ``_nt``. Also
-    added are ``_pb``, the row's block, and ``_k``, its place in the customer's order.
+    ``rows`` has ``_us`` (time in microseconds) and, where weekend and night rows are to be
+    counted, 0/1 flags ``_wk`` and ``_nt``. Also added are ``_pb``, the row's block, and ``_k``, its place in the customer's order.
     """
     block = math.gcd(BLOCK_SECONDS, *(seconds for _, seconds in windows))
     value = F.col(value_col).cast("double") if value_col else F.lit(None).cast("double")
@@ -69,8 +82,9 @@ def block_frames(rows: DataFrame, windows: Sequence[tuple[str, int]], *, custome
     us = F.col("_us")
     ahead = F.explode(F.array(*[F.struct(F.lit(i).alias("leaves"), F.lit(seconds * 1_000_000).alias("by"))
                                 for i, (_, seconds) in enumerate(windows)]))
-    leaving = (rows.select(customer_col, "_us", "_wk", "_nt", "_v", ahead.alias("_a"))
-               .select(customer_col, (us + F.col("_a.by")).alias("_us"), "_wk", "_nt", "_v", F.col("_a.leaves").alias("_leaves")))
+    flags = [name for name in ("_wk", "_nt") if name in rows.columns]
+    leaving = (rows.select(customer_col, "_us", *flags, "_v", ahead.alias("_a"))
+               .select(customer_col, (us + F.col("_a.by")).alias("_us"), *flags, "_v", F.col("_a.leaves").alias("_leaves")))
     events = rows.unionByName(leaving, allowMissingColumns=True).withColumn(
         "_pb", F.floor(us / F.lit(block * 1_000_000)).cast("long"))
 
@@ -78,7 +92,7 @@ def block_frames(rows: DataFrame, windows: Sequence[tuple[str, int]], *, custome
     until = in_block.orderBy("_us", F.col("_leaves").asc_nulls_first(), id_col).rowsBetween(Window.unboundedPreceding, 0)
     # Latest first; at equal times own rows come first, since a row that leaves just then no longer counts for them.
     after = in_block.orderBy(F.col("_us").desc(), F.col("_leaves").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    values = (F.col("_v"), F.col("_wk"), F.col("_nt"))
+    values = (F.col("_v") if value_col else None, *(F.col(name) if name in flags else None for name in ("_wk", "_nt")))
     own = F.col("_leaves").isNull()
     events = events.withColumns(
         {"_start_" + name: _totals(*values, F.coalesce(F.col("_leaves") == i, F.lit(False)), after)
@@ -91,13 +105,14 @@ def block_frames(rows: DataFrame, windows: Sequence[tuple[str, int]], *, custome
     for name, seconds in windows:
         between = Window.partitionBy(customer_col).orderBy("_pb").rangeBetween(1 - seconds // block, -1)
         if seconds > block:
-            middle["_middle_" + name] = F.collect_list("_b").over(between)
+            # One total per block: the rows that join it must not carry the hundreds of blocks in their frames.
+            middle["_middle_" + name] = F.aggregate(F.collect_list("_b").over(between), _nothing(), _joined)
     blocks = blocks.withColumns(middle).drop("_b")
     out = events.join(blocks, [customer_col, "_pb"])
     frames = {}
     for name, _ in windows:
         ends = _joined(F.col("_start_" + name), F.col("_end"))
-        frames["_f_" + name] = F.aggregate("_middle_" + name, ends, _joined) if "_middle_" + name in middle else ends
+        frames["_f_" + name] = _joined(F.col("_middle_" + name), ends) if "_middle_" + name in middle else ends
     key = us.cast("decimal(28,9)") + F.col("_seq").cast("decimal(28,9)") * F.lit(1e-9).cast("decimal(10,9)")
     return out.withColumns({**frames, "_k": key.cast("decimal(28,9)")}).drop(
         "_v", "_leaves", "_end", "_seq", *middle, *["_start_" + name for name, _ in windows])

@@ -394,26 +394,31 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
                 cols[f"_wkn_{name}"] = _frame_count("sum(`_wk`)", c, s)
                 cols[f"_ntn_{name}"] = _frame_count("sum(`_nt`)", c, s)
     helpers: dict[str, Column] = {}
+    running: dict[str, Column] = {}
     for name, s in merch_w:
         helpers.update(_distinct_in_frame(c, merchant_col, s))
-        cols[f"unique_merchants_{name}"] = _distinct_count(c, merchant_col, s)
+        running[f"unique_merchants_{name}"] = _distinct_count(c, merchant_col, s)
     for name, s in cat_w:
         helpers.update(_distinct_in_frame(c, category_col, s))
-        cols[f"unique_categories_{name}"] = _distinct_count(c, category_col, s)
+        running[f"unique_categories_{name}"] = _distinct_count(c, category_col, s)
     for name, s in conc_w:
         helpers.update(_square_counts_in_frame(c, merchant_col, s))
-        cols[f"_msq_{name}"] = _square_count_sum(c, merchant_col, s)
-        cols[f"_mn_{name}"] = _frame_count(f"count({_q(merchant_col)})", c, s)
+        running[f"_msq_{name}"] = _square_count_sum(c, merchant_col, s)
+        running[f"_mn_{name}"] = _frame_count(f"count({_q(merchant_col)})", c, s)
     if helpers:
         df = df.withColumns(helpers)
-    df = df.withColumns(cols)
+    df = df.withColumns(cols | running)
     own = df.filter(F.col("_own"))
     if busy is not None:
-        flagged = busy.withColumns({"_us": epoch_micros(time_col), "_wk": cal["is_weekend"], "_nt": cal["is_night"]})
+        if running:
+            busy = (bucketed_frames(busy, max_w, bucket_seconds, c).withColumns(helpers).withColumns(running)
+                    .filter(F.col("_own")).select(*base.columns, *running))
+        flags = {"_wk": cal["is_weekend"], "_nt": cal["is_night"]} if "pattern" in fams else {}
+        flagged = busy.withColumns({"_us": epoch_micros(time_col), **flags})
         frames = block_frames(flagged, sorted({*wins, *amv_w}), customer_col=customer_col, id_col=id_col,
                               value_col=amount_col if amount_col in needed else None)
-        own = own.select(*base.columns, "_pb", "_k", *cols).unionByName(
-            frames.select(*base.columns, "_pb", "_k", *[_from_frame(name).alias(name) for name in cols]))
+        own = own.select(*base.columns, "_pb", "_k", *cols, *running).unionByName(
+            frames.select(*base.columns, "_pb", "_k", *running, *[_from_frame(name).alias(name) for name in cols]))
 
     out_cols: dict[str, Column] = {}
     if "count" in fams:
@@ -527,12 +532,12 @@ def rolling_time_agg(txns: DataFrame, window: str | tuple[str, int] = "6h", agg:
     out = df.filter(F.col("_own")).select(id_col, customer_col, time_col, out_col)
     if busy is None:
         return out
-    flagged = busy.withColumns({"_us": epoch_micros(time_col), "_wk": F.lit(0), "_nt": F.lit(0)})
+    timed = busy.withColumn("_us", epoch_micros(time_col))
     frame = F.col("_f_w")
     value = {"mean": frame["mean"], "sum": frame["total"], "max": frame["high"], "min": frame["low"], "std": std_of(frame),
              "count": frame["n"].cast("double")}[agg]
     kept = F.when(frame["n"] >= min_periods, value if agg == "count" else F.when(frame["n"] > 0, value))
-    return out.unionByName(block_frames(flagged, [("w", s)], customer_col=customer_col, id_col=id_col, value_col=value_col)
+    return out.unionByName(block_frames(timed, [("w", s)], customer_col=customer_col, id_col=id_col, value_col=value_col)
                            .select(id_col, customer_col, time_col, kept.alias(out_col)))
 
 

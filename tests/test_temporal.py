@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import epoch_micros
 from riskloom.operators import temporal
+from riskloom.operators.block_frames import block_frames
 from riskloom.sources.transactions import clean_transactions
 
 SCHEMA = ("transaction_id string, customer_id string, merchant_id string, "
@@ -129,6 +131,17 @@ def test_busy_customers_get_the_same_features(spark, small_dir):
         pd.testing.assert_frame_equal(features(busy_rows)[usual.columns], usual, rtol=1e-9, atol=1e-7)
 
 
+def test_rows_of_busy_customers_carry_no_lists(spark):
+    # Made-up transactions. A list of the hours in a 30-day frame would make every row hundreds of times larger.
+    rows = _txns(spark, [(f"t{i}", "A", "m", "c", 1.0, dt.datetime(2024, 3, 1) + dt.timedelta(hours=i)) for i in range(50)])
+    out = block_frames(rows.withColumn("_us", epoch_micros("txn_time")), [("30d", 30 * 86400)], customer_col="customer_id",
+                       id_col="transaction_id", value_col="amount")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[:plan.index("Join ")]
+    assert "aggregate(" not in above_join and "collect_list(" not in above_join
+    assert sorted(row["_f_30d"]["rows"] for row in out.collect()) == list(range(1, 51))
+
+
 @pytest.mark.parametrize("agg", ["mean", "sum", "max", "min", "std", "count"])
 def test_busy_customers_get_the_same_aggregates(spark, agg):
     # Made-up transactions with tied times, missing amounts and one amount that dwarfs the others.
