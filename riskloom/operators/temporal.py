@@ -335,8 +335,8 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
     * ``concentration``: ``merchant_concentration_{w}`` (Herfindahl index of
       merchant shares) and ``merchant_diversity_score``.
 
-    Customers with over ``busy_rows`` rows in a window are handled by ``block_frames``,
-    with the same results, unless the last two families are asked for.
+    Counts, ratios and amounts of customers with over ``busy_rows`` rows in a window come
+    from ``block_frames``, with the same results.
 
     The input must already be clean (``clean_transactions``). Output keeps the
     id, customer, time and ``keep_columns``, then the features.
@@ -368,7 +368,7 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
     max_w = max(s for _, s in all_windows)
     cal = calendar_columns(time_col)
     busy = None
-    if fams & {"count", "velocity", "amount", "volatility", "pattern", "amount_velocity"} and not (merch_w or cat_w or conc_w):
+    if fams & {"count", "velocity", "amount", "volatility", "pattern", "amount_velocity"}:
         base, busy = split_busy_customers(base, max_w, busy_rows, c)
     df = bucketed_frames(base, max_w, bucket_seconds, c)
     if "pattern" in fams or "calendar" in fams:
@@ -411,8 +411,9 @@ def trailing_features(txns: DataFrame, windows: Iterable[str | tuple[str, int]]
     own = df.filter(F.col("_own"))
     if busy is not None:
         if running:
-            busy = (bucketed_frames(busy, max_w, bucket_seconds, c).withColumns(helpers).withColumns(running)
-                    .filter(F.col("_own")).select(*base.columns, *running))
+            # Stored, since the blocks read these rows several times.
+            busy = stored(bucketed_frames(busy, max_w, bucket_seconds, c).withColumns(helpers).withColumns(running)
+                          .filter(F.col("_own")).select(*base.columns, *running), "busy_rows")
         flags = {"_wk": cal["is_weekend"], "_nt": cal["is_night"]} if "pattern" in fams else {}
         flagged = busy.withColumns({"_us": epoch_micros(time_col), **flags})
         frames = block_frames(flagged, sorted({*wins, *amv_w}), customer_col=customer_col, id_col=id_col,

@@ -131,6 +131,15 @@ def test_busy_customers_get_the_same_features(spark, small_dir):
         pd.testing.assert_frame_equal(features(busy_rows)[usual.columns], usual, rtol=1e-9, atol=1e-7)
 
 
+def test_busy_customers_get_the_same_merchant_counts_beside_amounts(spark, small_dir):
+    from riskloom.plans.temporal_jobs import load_transactions
+    txns = load_transactions(spark, small_dir, ["transaction_id", "customer_id", "txn_time", "amount", "merchant_id", "merchant_category"])
+    usual, busy = (temporal.trailing_features(txns, ["7d"], ["amount", "distinct", "concentration"], busy_rows=limit)
+                   .toPandas().set_index("transaction_id").sort_index().drop(columns=["customer_id", "txn_time"]).astype(float)
+                   for limit in (10**9, 20))
+    pd.testing.assert_frame_equal(busy[usual.columns], usual, rtol=1e-9, atol=1e-7)
+
+
 def test_rows_of_busy_customers_carry_no_lists(spark):
     # Made-up transactions. A list of the hours in a 30-day frame would make every row hundreds of times larger.
     rows = _txns(spark, [(f"t{i}", "A", "m", "c", 1.0, dt.datetime(2024, 3, 1) + dt.timedelta(hours=i)) for i in range(50)])
