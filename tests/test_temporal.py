@@ -7,12 +7,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import epoch_micros
 from riskloom.operators import temporal
 from riskloom.operators.block_frames import block_frames
+from riskloom.operators.frame_totals import range_totals, single_totals
 from riskloom.sources.transactions import clean_transactions
 
 SCHEMA = ("transaction_id string, customer_id string, merchant_id string, "
@@ -151,6 +153,39 @@ def test_rows_of_busy_customers_carry_no_lists(spark):
     assert sorted(row["_f_30d"]["rows"] for row in out.collect()) == list(range(1, 51))
 
 
+@pytest.mark.parametrize("families", [["amount"], ["volatility"], ["pattern"], ["count"], ["velocity"]])
+def test_no_frame_is_read_whole(spark, families):
+    # Made-up transactions. With sliding windows the work grows with the rows times the rows in their frames.
+    rows = _txns(spark, [(f"t{i}", "A", "m", "c", 1.0, dt.datetime(2024, 3, 1) + dt.timedelta(hours=i)) for i in range(50)])
+    plan = temporal.trailing_features(rows, ["30d"], families)._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RangeFrame" not in plan
+
+
+def test_frames_reach_over_batches(spark, small_dir):
+    from riskloom.plans.temporal_jobs import load_transactions
+    txns = load_transactions(spark, small_dir, ["transaction_id", "customer_id", "txn_time", "amount"])
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, found = spark.conf.get(size), []
+    try:
+        for rows in (usual, "7"):
+            spark.conf.set(size, rows)
+            found.append(temporal.trailing_features(txns, ["24h", "30d"], ["velocity", "amount", "pattern", "amount_velocity"])
+                         .toPandas().set_index("transaction_id").sort_index())
+    finally:
+        spark.conf.set(size, usual)
+    pd.testing.assert_frame_equal(*found, rtol=1e-9)
+
+
+def test_range_totals_lose_nothing_to_large_values():
+    values = np.array([1e15, 1.0, 2.0, np.nan, 4.0, 7.0])
+    low, high = np.array([0, 1, 1, 3, 6]), np.array([2, 3, 6, 4, 6])
+    found, = range_totals(single_totals(pa.array(values, from_pandas=True)), [(low, high)])
+    for i, (a, b) in enumerate(zip(low, high)):
+        own = values[a:b][~np.isnan(values[a:b])]
+        want = [len(own), own.sum(), ((own - own.mean()) ** 2).sum() if len(own) else 0, min(own, default=np.inf), max(own, default=-np.inf)]
+        np.testing.assert_allclose(found[:, i], want, rtol=1e-12)
+
+
 @pytest.mark.parametrize("agg", ["mean", "sum", "max", "min", "std", "count"])
 def test_busy_customers_get_the_same_aggregates(spark, agg):
     # Made-up transactions with tied times, missing amounts and one amount that dwarfs the others.
