@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.frame_totals import HIGH, LOW, M2, N, TOTAL, merged, range_totals, single_totals
+from riskloom.operators.frame_totals import HIGH, LOST, LOW, M2, N, TOTAL, merged, range_totals, single_totals
 
 BLOCK_SECONDS = 3600
 #: Totals of a part: rows, weekend and night rows, and number, sum, mean, squared deviations and range of the values.
@@ -76,7 +76,7 @@ def _open_parts(rows: pa.Table, n_windows: int) -> list[pa.Array]:
     # A row that leaves just then no longer counts.
     low = [first + np.searchsorted(us[first:last], us[:n_own], "right") for first, last in zip(edges, until)]
     lows, highs = np.concatenate([np.zeros(n_own, int), *low]), np.concatenate([high, np.repeat(until, n_own)])
-    totals = range_totals(single_totals(rows["_v"].combine_chunks()), [(lows, highs)])[0].reshape(5, n_windows + 1, n_own)
+    totals = range_totals(single_totals(rows["_v"].combine_chunks()), [(lows, highs)])[0].reshape(6, n_windows + 1, n_own)
     counted = [np.concatenate([[0], np.cumsum(rows[name].to_numpy())]).astype(np.int64) if name in rows.column_names
                else np.zeros(len(rows) + 1, np.int64) for name in ("_wk", "_nt")]
     return [_as_struct([last - start + high, *(own[high] + own[last] - own[start] for own in counted)], merged(totals[:, i + 1], totals[:, 0]))
@@ -85,7 +85,7 @@ def _open_parts(rows: pa.Table, n_windows: int) -> list[pa.Array]:
 
 def _as_struct(counts: Sequence[np.ndarray], totals: np.ndarray) -> pa.Array:
     n = totals[N]
-    values = [*counts, n.astype(np.int64), totals[TOTAL], totals[TOTAL] / np.maximum(n, 1), totals[M2]]
+    values = [*counts, n.astype(np.int64), totals[TOTAL] + totals[LOST], totals[TOTAL] / np.maximum(n, 1), totals[M2]]
     return pa.StructArray.from_arrays([*map(pa.array, values), *(pa.array(totals[i], mask=n < 1) for i in (LOW, HIGH))], FIELDS)
 
 
@@ -97,7 +97,7 @@ def _between(blocks: pa.Table, lengths: Sequence[int]) -> list[pa.Array]:
     counted = [np.concatenate([[0], np.cumsum(blocks[name].to_numpy())]) for name in ("rows", "weekend", "night")]
     starts = [np.searchsorted(at, at - length + 1) for length in lengths]
     return [_as_struct([own[until] - own[start] for own in counted], totals)
-            for start, totals in zip(starts, range_totals(np.stack([n, total, m2, low, high]), [(start, until) for start in starts]))]
+            for start, totals in zip(starts, range_totals(np.stack([n, total, m2, low, high, np.zeros(len(n))]), [(start, until) for start in starts]))]
 
 
 def block_frames(rows: DataFrame, windows: Sequence[tuple[str, int]], *, customer_col: str, id_col: str,

@@ -15,29 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 
-#: Totals of a range, one row each: number, sum, squared deviations, smallest and largest of the values.
-N, TOTAL, M2, LOW, HIGH = range(5)
+#: Totals of a range, one row each: number, sum, squared deviations, smallest and largest of the values, and what
+#: rounding took from the sum. With that, the same values give the same sum wherever their frame starts.
+N, TOTAL, M2, LOW, HIGH, LOST = range(6)
 COUNTS = ("n", "nv", "wkn", "ntn")
 
 
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Totals of two parts together, each (5, rows)."""
-    n = a[N] + b[N]
+    """Totals of two parts together, each (6, rows)."""
+    n, total = a[N] + b[N], a[TOTAL] + b[TOTAL]
+    added = total - a[TOTAL]
+    lost = (a[TOTAL] - (total - added)) + (b[TOTAL] - added)
     gap = b[TOTAL] / np.maximum(b[N], 1) - a[TOTAL] / np.maximum(a[N], 1)
-    return np.stack([n, a[TOTAL] + b[TOTAL], a[M2] + b[M2] + gap * gap * (a[N] * b[N] / np.maximum(n, 1)),
-                     np.fmin(a[LOW], b[LOW]), np.maximum(a[HIGH], b[HIGH])])
+    return np.stack([n, total, a[M2] + b[M2] + gap * gap * (a[N] * b[N] / np.maximum(n, 1)),
+                     np.fmin(a[LOW], b[LOW]), np.maximum(a[HIGH], b[HIGH]),
+                     a[LOST] + b[LOST] + np.where(np.isfinite(total), lost, 0)])
 
 
 def single_totals(values: pa.Array) -> np.ndarray:
-    """Totals (5, rows) of each value alone; a null counts for nothing."""
+    """Totals (6, rows) of each value alone; a null counts for nothing."""
     there = values.is_valid().to_numpy(zero_copy_only=False)
     value = values.fill_null(0.0).to_numpy(zero_copy_only=False)
-    return np.stack([there.astype(float), value, np.zeros(len(value)), np.where(there, value, np.inf), np.where(there, value, -np.inf)])
+    return np.stack([there.astype(float), value, np.zeros(len(value)), np.where(there, value, np.inf), np.where(there, value, -np.inf),
+                     np.zeros(len(value))])
 
 
 def range_totals(part: np.ndarray, ranges: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     """Totals of the parts from ``low`` up to but without ``high``, for each pair in ``ranges``."""
-    found = [np.stack([np.zeros(len(low))] * 3 + [np.full(len(low), np.inf), np.full(len(low), -np.inf)]) for low, _ in ranges]
+    found = [np.stack([np.zeros(len(low))] * 3 + [np.full(len(low), np.inf), np.full(len(low), -np.inf), np.zeros(len(low))]) for low, _ in ranges]
     at, length = [low.copy() for low, _ in ranges], [high - low for low, high in ranges]
     longest, step = max((int(own.max(initial=0)) for own in length), default=0), 1
     with np.errstate(invalid="ignore", over="ignore"):
@@ -56,7 +61,7 @@ def column_of(kind: str, totals: np.ndarray) -> pa.Array:
     n = totals[N]
     if kind == "std":
         return pa.array(np.sqrt(totals[M2] / np.maximum(n - 1, 1)), mask=n < 2)
-    return pa.array(totals[HIGH if kind == "max" else TOTAL], mask=n < 1)
+    return pa.array(totals[HIGH] if kind == "max" else totals[TOTAL] + totals[LOST], mask=n < 1)
 
 
 def running_frames(rows: DataFrame, wanted: Sequence[str], windows: dict[str, int], previous: Sequence[str], *,

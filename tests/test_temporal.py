@@ -183,7 +183,17 @@ def test_range_totals_lose_nothing_to_large_values():
     for i, (a, b) in enumerate(zip(low, high)):
         own = values[a:b][~np.isnan(values[a:b])]
         want = [len(own), own.sum(), ((own - own.mean()) ** 2).sum() if len(own) else 0, min(own, default=np.inf), max(own, default=-np.inf)]
-        np.testing.assert_allclose(found[:, i], want, rtol=1e-12)
+        np.testing.assert_allclose(found[:5, i], want, rtol=1e-12)
+
+
+def test_the_same_amounts_give_the_same_total(spark):
+    # Made-up transactions. A missing amount changes no total, so the change is 0 and not what rounding leaves.
+    rng = np.random.default_rng(4)
+    rows = _txns(spark, [(f"t{i:03d}", "A", "m", "c", None if i % 2 else float(rng.integers(1, 99999)) / 100,
+                          dt.datetime(2024, 3, 1) + dt.timedelta(minutes=i)) for i in range(300)])
+    found = temporal.trailing_features(rows, ["7d"], ["amount_velocity"], amount_velocity_windows=["7d"]).toPandas()
+    odd = found["transaction_id"].str[1:].astype(int) % 2 == 1
+    assert (found.loc[odd, "amount_velocity_change_7d"] == 0).all()
 
 
 @pytest.mark.parametrize("agg", ["mean", "sum", "max", "min", "std", "count"])
