@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.operators import boosting
 from riskloom.operators.boosting import BINS, BoosterParams, Forest, best_splits, fit_boosters, node_sums, probability
 
 FEATS = ["a", "b", "c"]
@@ -32,6 +33,22 @@ def test_both_ways_give_the_same_trees(rows):
     assert alone.groupby("learner")["tree"].max().to_dict() == {"deep": 3, "part": 3, "shallow": 12}
 
 
+def test_full_blocks_add_up_exactly():
+    # As many made-up rows as a block holds, all of the greatest curvature, so that sums are as large as they get.
+    n_rows, params = boosting.ROWS_PER_BLOCK, BoosterParams(feature_share=1.0, row_share=0.7)
+    rng = np.random.default_rng(2)
+    bins, draw = rng.integers(0, 2, (2, n_rows)).astype(np.uint8), rng.integers(0, 2**62, n_rows)
+    none = np.zeros((0, n_rows))
+    block = boosting._Block(-1, bins, np.zeros(n_rows, np.int8), draw, none, none, none)
+    tree = boosting.Tree()
+    tree.split(np.array([[1, 0, 1.0, *[0.0] * 6]]))
+    ready = boosting._with_slopes([params], [0.0], {}, 5)(block)
+    (_, found), = boosting._level_sums([params], {0: tree}, 5, 1, 2)([ready, ready])
+    slot = np.where(boosting.drawn(draw, 5, 0.7), bins[1].astype(int), -1)
+    plain = node_sums(bins.T, slot, np.full(n_rows, 2.0**19), np.full(n_rows, 2.0**18), 2)
+    np.testing.assert_array_equal(found, 2 * plain)
+
+
 def test_best_split_is_the_best(rows):
     rng = np.random.default_rng(1)
     bins, slope = rng.integers(0, BINS, (300, 2)).astype(np.uint8), rng.integers(-9, 9, 300) * 2.0**20
