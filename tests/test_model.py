@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import threading
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import explain, metrics
+from riskloom.operators import explain, metrics, model
 from riskloom.operators.boosting import BoosterParams, probability
 from riskloom.operators.model import StackedModel, StackParams, assign_folds, fit_neural, fit_stack
 
@@ -37,6 +38,21 @@ def fitted(spark, tmp_path_factory):
     return df, fit, root
 
 
+def test_folds_are_fit_side_by_side(fitted, monkeypatch):
+    df, _, _ = fitted
+    rows = df.withColumn("fold", F.pmod(F.xxhash64("customer_id"), F.lit(3)).cast("int"))
+    all_started, fit_one = threading.Barrier(3, timeout=60), model.fit_boosters
+
+    def fit_when_all_started(*args):
+        all_started.wait()
+        return fit_one(*args)
+
+    monkeypatch.setattr(model, "fit_boosters", fit_when_all_started)
+    found = model.cross_validated_auc(rows, FEATS, {"x": BoosterParams(trees=20, rate=0.3, depth=3, min_rows=10)}, folds=3).collect()
+    assert sorted(row["fold"] for row in found) == [0, 1, 2]
+    assert min(row["auc_roc"] for row in found) > 0.7
+
+
 def test_out_of_fold_scores_separate_classes(spark, fitted):
     df, fit, _ = fitted
     oof = fit.oof
