@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
 
 from riskloom.operators import graph as g
+from riskloom.operators.shortest_paths import passing_paths
 
 SIX = [("C001", "M001", 100.0), ("C001", "M002", 200.0), ("C001", "M001", 150.0),
        ("C002", "M001", 300.0), ("C002", "M003", 50.0), ("C003", "M002", 75.0)]
@@ -91,6 +93,37 @@ def test_betweenness_sampled_with_every_source_is_exact(six):
         assert math.isclose(exact[k], sampled[k], abs_tol=1e-9)
 
 
+def test_shortest_paths_are_the_same_in_one_block_and_across_blocks(spark):
+    rng = random.Random(5)
+    pairs = {(f"C{rng.randrange(40)}", f"M{rng.randrange(25)}") for _ in range(90)} | {("C90", "M90")}
+    near = {}
+    for one, other in pairs:
+        near.setdefault(one, set()).add(other)
+        near.setdefault(other, set()).add(one)
+    names = [*near, "alone"]
+    want = dict.fromkeys(names, 0.0)
+    for source in near:
+        level, paths, order = {source: 0}, {source: 1}, [source]
+        for v in order:
+            for w in near[v]:
+                if w not in level:
+                    level[w], paths[w] = level[v] + 1, 0
+                    order.append(w)
+                if level[w] == level[v] + 1:
+                    paths[w] += paths[v]
+        passed = dict.fromkeys(order, 0.0)
+        for w in reversed(order[1:]):
+            want[w] += passed[w]
+            for v in near[w]:
+                if level[v] == level[w] - 1:
+                    passed[v] += paths[v] / paths[w] * (1 + passed[w])
+    vertices = spark.createDataFrame([(v,) for v in names], "v string")
+    arcs = spark.createDataFrame([arc for one, other in pairs for arc in ((one, other), (other, one))], "src string, dst string")
+    for size in (1000, 20):
+        got = {row["v"]: row["total"] for row in passing_paths(vertices, arcs, vertices, vertices_per_block=size).collect()}
+        assert got == pytest.approx(want)
+
+
 def test_ego_network_of_unknown_customer_is_empty(six):
     _, edges, _, _ = six
     assert g.ego_network(edges, "NOBODY").count() == 0
