@@ -2,8 +2,8 @@
 
 Features are cut into quantile bins once. All learners then grow level by level from
 sums of slopes per node, feature and bin. Where the rows fit one task, each learner is a
-task of its own (a Spark job per level would cost more than the level). Beyond that, all
-learners grow together: each part of the rows, kept in memory, adds up its sums for every
+task of its own (with up to thousands of levels in a row, the start of a Spark job per level
+would take longer than the levels themselves). Beyond that, all learners grow together: each part of the rows, kept in memory, adds up its sums for every
 learner, Spark merges them per node, and only the chosen splits reach the driver.
 
 Slopes are whole numbers, so sums do not depend on how rows are dealt to tasks, and both
@@ -27,6 +27,8 @@ from riskloom.session import checkpoint_root, stored
 
 BINS = 32
 UNIT = 2.0 ** 20
+#: A learner with more rows is fit by many tasks.
+ROWS_PER_LEARNER = 2 ** 22
 ROWS_PER_TASK = 200_000
 ROWS_PER_BLOCK = 2 ** 15
 SLOTS_PER_SUM = 16
@@ -84,12 +86,6 @@ class Tree:
             opened += [child, child + 1]
         self.open = opened
 
-    def step(self, bins: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The child that each row goes to, or its own node where that is a leaf."""
-        feature = np.array(self.feature)[at]
-        below = bins[np.arange(len(at)), feature] <= np.array(self.bin)[at]
-        return np.where(feature < 0, at, np.where(below, np.array(self.left)[at], np.array(self.right)[at]))
-
     def values(self, params: BoosterParams) -> np.ndarray:
         slope, curve, _ = np.array(self.sums).T
         return np.where(np.array(self.feature) < 0, -params.rate * slope / (curve + params.l2 * UNIT), 0.0)
@@ -107,13 +103,18 @@ def drawn(draw: np.ndarray, tree: int, share: float) -> np.ndarray:
 
 
 def node_sums(bins: np.ndarray, slot: np.ndarray, slope: np.ndarray, curve: np.ndarray, n_slots: int) -> np.ndarray:
-    """Slope, curvature and rows by (slot, feature, bin); rows with slot -1 do not count."""
+    """Slope, curvature and rows by (slot, feature, bin), for up to ``ROWS_PER_BLOCK`` rows; those with slot -1 do not count."""
     rows = np.flatnonzero(slot >= 0)
-    n_features = bins.shape[1]
-    cell = ((slot[rows, None] * n_features + np.arange(n_features)) * BINS + bins[rows]).ravel()
-    size = n_slots * n_features * BINS
-    sums = [np.bincount(cell, np.repeat(weight[rows], n_features), size) for weight in (slope, curve)]
-    return np.stack([*sums, np.bincount(cell, minlength=size)], axis=1).reshape(n_slots, n_features, BINS, 3)
+    first, slope, curve = slot[rows] * BINS, slope[rows], curve[rows] + COUNT_UNIT
+    sums = np.empty((n_slots, bins.shape[1], BINS, 3))
+    for j in range(bins.shape[1]):
+        cell = first + bins[:, j].take(rows)
+        both = np.bincount(cell, curve, n_slots * BINS).reshape(n_slots, BINS)
+        count = np.floor(both / COUNT_UNIT)
+        sums[:, j, :, 0] = np.bincount(cell, slope, n_slots * BINS).reshape(n_slots, BINS)
+        sums[:, j, :, 1] = both - count * COUNT_UNIT
+        sums[:, j, :, 2] = count
+    return sums
 
 
 def offered(params: BoosterParams, tree: int, n_features: int) -> np.ndarray:
@@ -142,27 +143,62 @@ def best_splits(sums: np.ndarray, params: BoosterParams, tree: int) -> np.ndarra
     return np.column_stack([np.where(most > 1e-9, feature, -1), cut, most, left[slot, feature, cut], whole])
 
 
+def for_all_features(sums: np.ndarray, kept: np.ndarray, n_features: int) -> np.ndarray:
+    """Sums over the ``kept`` features as ``best_splits`` takes them. It passes over the others, which need some sums."""
+    place = np.zeros(n_features, int)
+    place[kept] = np.arange(len(kept))
+    return sums[:, place]
+
+
 def grow_alone(bins: np.ndarray, label: np.ndarray, draw: np.ndarray, params: BoosterParams, start: float) -> Iterator[Tree]:
-    """All trees of one learner whose rows are at hand."""
-    margin = np.full(len(label), start)
+    """All trees of one learner whose rows are at hand, with a line of ``bins`` per feature.
+
+    Rows are gone through in blocks small enough to stay in the processor's cache.
+    """
+    blocks = [slice(i, i + ROWS_PER_BLOCK) for i in range(0, len(label), ROWS_PER_BLOCK)]
+    lines = [np.ascontiguousarray(bins[:, block]) for block in blocks]
+    margin, at = np.full(len(label), start), np.zeros(len(label), int)
+    slope, curve, used = np.zeros(len(label)), np.zeros(len(label)), np.zeros(len(label), bool)
     for number in range(params.trees):
-        slope, curve = slopes(margin, label)
-        used = drawn(draw, number, params.row_share)
-        tree, at = Tree(), np.zeros(len(label), int)
+        kept = np.sort(offered(params, number, len(bins)))
+        for block in blocks:
+            slope[block], curve[block] = slopes(margin[block], label[block])
+            used[block] = drawn(draw[block], number, params.row_share)
+        tree, at[:], sums = Tree(), 0, None
         for _ in range(params.depth):
-            slot = np.where(used, tree.slots()[at], -1)
-            tree.split(best_splits(node_sums(bins, slot, slope, curve, len(tree.open)), params, number))
+            # Of two new nodes, the smaller is added up; the other has the rest of their parent's sums.
+            counted, smaller = np.array([0]), None
+            if sums is not None:
+                pairs = np.reshape(tree.open, (-1, 2))
+                smaller = np.array(tree.sums)[pairs, 2].argmin(axis=1)
+                counted = pairs[np.arange(len(pairs)), smaller]
+            slots = np.full(len(tree.feature), -1)
+            slots[counted] = np.arange(len(counted))
+            found = np.zeros((len(counted), len(kept), BINS, 3))
+            for block, own in zip(blocks, lines):
+                slot = np.where(used[block], slots[at[block]], -1)
+                found += node_sums(own[kept].T, slot, slope[block], curve[block], len(counted))
+            if smaller is not None:
+                left = (smaller == 0)[:, None, None, None]
+                rest = sums[splits[:, 0] >= 0] - found
+                found = np.stack([np.where(left, found, rest), np.where(left, rest, found)], axis=1).reshape(-1, *found.shape[1:])
+            sums = found
+            splits = best_splits(for_all_features(sums, kept, len(bins)), params, number)
+            tree.split(splits)
             if not tree.open:
                 break
-            at = tree.step(bins, at)
+            steps = _Steps.of(tree, 1)
+            for block, own in zip(blocks, lines):
+                at[block] = steps.leaves(own, at[block])
         margin += tree.values(params)[at]
         yield tree
 
 
-def _rows_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Bins, label, draw and fold of each row."""
-    bins = np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-    return bins, *(batch.column(name).to_numpy(zero_copy_only=False) for name in ("label", "draw", "fold"))
+def _rows_of(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Bins, a line per feature, with label, draw and fold of each row."""
+    batches = [batch for batch in table.to_batches() if batch.num_rows]
+    bins = [np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(batch.num_rows, -1).T for batch in batches]
+    return np.concatenate(bins, axis=1), *(table.column(name).to_numpy() for name in ("label", "draw", "fold"))
 
 
 def _in_fit(fold: np.ndarray, params: BoosterParams) -> np.ndarray:
@@ -207,7 +243,7 @@ def binned(rows: DataFrame, features: Sequence[str], cuts: np.ndarray, keys: Seq
 
 
 def fit_boosters(rows: DataFrame, features: Sequence[str], learners: Mapping[str, BoosterParams], *,
-                 keys: Sequence[str] = ("customer_id", "event_date"), rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                 keys: Sequence[str] = ("customer_id", "event_date"), rows_per_task: int = ROWS_PER_LEARNER) -> DataFrame:
     """Fit all ``learners`` on ``rows`` (keys, 0/1 ``label``, features without nulls, ``fold`` if one leaves any out).
 
     The result is a table of their nodes. A row goes left where its feature is at most
@@ -225,16 +261,17 @@ def fit_boosters(rows: DataFrame, features: Sequence[str], learners: Mapping[str
     if n_rows > rows_per_task:
         return _fit_together(data, learners, starts, cuts, n_rows)
 
+    names = list(learners)
+
     def fit(key: tuple, table: pa.Table) -> pa.Table:
-        name = key[0].as_py()
-        bins, label, draw, fold = _rows_of(table.combine_chunks().to_batches()[0])
+        name = names[key[0].as_py()]
+        bins, label, draw, fold = _rows_of(table)
         own = _in_fit(fold, learners[name])
-        trees = list(grow_alone(bins[own], label[own], draw[own], learners[name], starts[name]))
+        trees = list(grow_alone(bins[:, own], label[own], draw[own], learners[name], starts[name]))
         return pa.Table.from_pandas(_node_rows(name, trees, learners[name], cuts, starts[name]), preserve_index=False)
 
-    named = data.withColumn("learner", F.explode(F.array(*map(F.lit, learners))))
-    # More parts than learners, so that few of them share one.
-    return named.repartition(8 * len(learners), "learner").groupBy("learner").applyInArrow(fit, NODE_SCHEMA)
+    numbered = data.withColumn("number", F.explode(F.array(*map(F.lit, range(len(names))))))
+    return numbered.repartitionById(len(names), F.col("number")).groupBy("number").applyInArrow(fit, NODE_SCHEMA)
 
 
 class _Block(NamedTuple):
@@ -262,10 +299,11 @@ class _Steps(NamedTuple):
         return _Steps(np.maximum(feature, 0), np.where(feature < 0, BINS, tree.bin).astype(np.uint8),
                       np.where(feature < 0, node, tree.left), depth)
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
+    def leaves(self, bins: np.ndarray, at: np.ndarray | None = None) -> np.ndarray:
+        """Where rows end up, from the root or from the nodes that they are ``at``."""
         n_rows = bins.shape[1]
         flat, row, first = bins.ravel(), np.arange(n_rows), self.feature * n_rows
-        at = np.zeros(n_rows, int)
+        at = np.zeros(n_rows, int) if at is None else at
         for _ in range(self.depth):
             at = self.left.take(at) + (flat.take(first.take(at) + row) > self.cut.take(at))
         return at
@@ -386,10 +424,8 @@ def _level_sums(all_params: Sequence[BoosterParams], growing: Mapping[int, Tree]
 def _chosen(all_params: Sequence[BoosterParams], number: int, n_features: int) -> Callable[[tuple], tuple]:
     def choose(part: tuple) -> tuple:
         (i, start), sums = part
-        # Features that the tree may not use need some sums, which ``best_splits`` passes over.
-        place = np.zeros(n_features, int)
-        place[np.sort(offered(all_params[i], number, n_features))] = np.arange(sums.shape[1])
-        return (i, start), best_splits(sums[:, place], all_params[i], number)
+        kept = np.sort(offered(all_params[i], number, n_features))
+        return (i, start), best_splits(for_all_features(sums, kept, n_features), all_params[i], number)
 
     return choose
 

@@ -49,6 +49,27 @@ def test_full_blocks_add_up_exactly():
     np.testing.assert_array_equal(found, 2 * plain)
 
 
+def test_one_task_goes_through_its_rows_in_blocks(monkeypatch):
+    # Made-up rows that fill several blocks; the trees are those of a single block.
+    rng = np.random.default_rng(4)
+    bins, label, draw = rng.integers(0, BINS, (3, 2500)).astype(np.uint8), rng.integers(0, 2, 2500), rng.integers(0, 2**62, 2500)
+    params = BoosterParams(trees=4, depth=5, row_share=0.8, min_rows=5)
+    whole = list(boosting.grow_alone(bins, label, draw, params, 0.0))
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 700)
+    for one, other in zip(whole, boosting.grow_alone(bins, label, draw, params, 0.0), strict=True):
+        assert (one.feature, one.bin, one.left, one.gain) == (other.feature, other.bin, other.left, other.gain)
+        np.testing.assert_array_equal(one.sums, other.sums)
+
+
+def test_learners_of_a_million_rows_need_no_job_per_level(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_fit_together", lambda *_: pytest.fail("a job per level"))
+    cuts = np.tile(np.linspace(-2, 2, BINS - 1), (1, 1))
+    monkeypatch.setattr(boosting, "bin_cuts", lambda *_: cuts)
+    many = rows.sparkSession.range(1_000_000).selectExpr(
+        "id customer_id", "1 event_date", "cast(id % 7 = 0 as int) label", "randn(3) a")
+    assert fit_boosters(many, ["a"], {"x": BoosterParams(trees=1, depth=2)}).count() > 1
+
+
 def test_best_split_is_the_best(rows):
     rng = np.random.default_rng(1)
     bins, slope = rng.integers(0, BINS, (300, 2)).astype(np.uint8), rng.integers(-9, 9, 300) * 2.0**20
