@@ -87,7 +87,7 @@ class Grams:
             self.at = np.zeros(len(different), np.int64)
             self.at[ids] = np.arange(len(chars))
             self.levels.append((keys, last == ord(TEXT_START), self.ids[self.at]))
-            self.ids = ids
+            self.ids = ids.astype(np.int32, copy=False)
 
     def values(self, known: np.ndarray, value: np.ndarray) -> np.ndarray:
         """What each character adds to the log likelihood, from the values of the ``known`` keys, which include all."""
@@ -97,17 +97,32 @@ class Grams:
         return total[self.ids]
 
 
-def marked_chars(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all texts in a row, with marks before and after each, and where each ends."""
-    marked = [TEXT_START * (ORDER - 1) + text + TEXT_END for text in texts.to_pylist()]
-    return np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32), np.cumsum(list(map(len, marked)))
+def marked_runs(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The characters of all texts in a row, with marks before and after each, BLOCK_CHARS at a time."""
+    waiting, size = [], 0
+    for text in texts:
+        waiting.append(np.frombuffer((TEXT_START * (ORDER - 1) + text.as_py() + TEXT_END).encode("utf-32-le"), np.uint32))
+        size += len(waiting[-1])
+        if size >= BLOCK_CHARS:
+            chars, rest = np.concatenate(waiting), size % BLOCK_CHARS
+            yield from np.split(chars[:size - rest], size // BLOCK_CHARS)
+            waiting, size = [chars[size - rest:].copy()], rest
+    if size:
+        yield np.concatenate(waiting)
 
 
-def in_blocks(chars: np.ndarray, model: int) -> Iterator[tuple[int, int, Grams]]:
-    """Start of each block, number of characters before it that are included for context, and its n-grams."""
-    for start in range(0, len(chars), BLOCK_CHARS):
-        context = min(start, ORDER - 1)
-        yield start, context, Grams(chars[start - context:start + BLOCK_CHARS], model)
+def text_ends(texts: pa.Array) -> np.ndarray:
+    """Where each text ends among the characters of ``marked_runs``."""
+    return np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + ORDER)
+
+
+def in_blocks(texts: pa.Array, model: int) -> Iterator[tuple[int, np.ndarray, Grams]]:
+    """Number of characters before each block that are included for context, all its characters, and its n-grams."""
+    before = np.zeros(0, np.uint32)
+    for run in marked_runs(texts):
+        chars = np.concatenate([before, run])
+        yield len(before), chars, Grams(chars, model)
+        before = chars[1 - ORDER:].copy()
 
 
 def by_model(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -123,10 +138,8 @@ def count_grams(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             for model, part in by_model(batch):
-                chars, _ = marked_chars(part.column(1))
-                for start, context, grams in in_blocks(chars, model):
+                for context, own, grams in in_blocks(part.column(1), model):
                     n = np.bincount(grams.ids[context:], minlength=len(grams.at))
-                    own = chars[start - context:start + BLOCK_CHARS]
                     found = np.flatnonzero((n > 0) & ~grams.levels[-1][1])
                     columns = [own[np.maximum(grams.at[found] - back, 0)].astype(np.int64) for back in range(ORDER - 1, -1, -1)]
                     yield pa.RecordBatch.from_arrays(
@@ -287,13 +300,12 @@ def in_slices(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pack, "slice long, model long, body binary")
 
 
-def slice_grams(model: int, body: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray, list, np.ndarray]:
-    """A slice's rows, characters and text ends, the n-grams of its blocks, and all their keys in order."""
-    table = pa.ipc.open_stream(body).read_all()
-    chars, ends = marked_chars(table.column(1).combine_chunks())
-    blocks = list(in_blocks(chars, model))
-    keys = np.unique(np.concatenate([np.unique(keys) for *_, grams in blocks for keys, *_ in grams.levels]))
-    return table, chars, ends, blocks, keys
+def slice_grams(model: int, body: bytes) -> tuple[pa.Table, list[tuple[int, Grams]], np.ndarray]:
+    """A slice's rows, the context and n-grams of its blocks, and all their keys in order."""
+    table = pa.ipc.open_stream(body).read_all().combine_chunks()
+    blocks = [(context, grams) for context, _, grams in in_blocks(table.column(1).combine_chunks(), model)]
+    keys = np.unique(np.concatenate([np.unique(keys) for _, grams in blocks for keys, *_ in grams.levels]))
+    return table, blocks, keys
 
 
 def judge_texts(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -347,17 +359,20 @@ def judge_texts(rows: DataFrame, values: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
             for model, body, found in zip(*batch.columns):
-                table, chars, ends, blocks, keys = slice_grams(model.as_py(), body.as_buffer())
+                table, blocks, keys = slice_grams(model.as_py(), body.as_buffer())
+                ends, start = text_ends(table.column(1).combine_chunks()), 0
                 value = np.frombuffer(b"".join(part["found"] for part in found.as_py()), np.float32)
                 gain, key = np.zeros(len(ends)), model_seed(model.as_py())
                 for _ in range(ORDER - 1):  # the start marks are the first character's context
                     key = chained_hash(np.full(1, ord(TEXT_START), np.uint64), key)
                     gain += value[np.searchsorted(keys, key[0])]
-                for start, context, grams in blocks:
+                for context, grams in blocks:
                     own = grams.values(keys, value)[context:]
                     first, last = np.searchsorted(ends, [start, start + len(own) - 1], "right")
                     cuts = np.diff(np.minimum(ends[first:last + 1], start + len(own)), prepend=start)
                     gain[first:last + 1] += np.bincount(np.repeat(np.arange(len(cuts)), cuts), own, len(cuts))
+                    start += len(own)
+                del blocks, grams
                 n = np.diff(ends, prepend=0) - (ORDER - 1)
                 texts = table.column(1).cast(pa.binary()).to_pylist()
                 statistics = [pa.array(column, pa.int64()) for column in zip(*map(text_statistics, texts))]
